@@ -453,7 +453,7 @@ def table_storage_stats(spark, data_dir):
     run_ingest(spark, read_table(spark, data_dir, "cdc_messages"), store)
     names = ("dim_customers", "dim_products", "fact_orders", "order_status_history",
              "fact_order_items", "fact_payments", "fact_inventory_events")
-    return monitoring.storage_stats({n: store.read(n) for n in names})
+    return monitoring.storage_stats({n: store.files(n) for n in names})
 
 
 def ingest_lag(spark, data_dir, group: str = "analytics-ingest"):

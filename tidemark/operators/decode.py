@@ -116,7 +116,10 @@ def envelope(records: DataFrame) -> DataFrame:
     """
     msg = F.col("message")
     j = F.from_json(msg, MESSAGE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    df = records.withColumn("table_name", table_name(F.col("topic"))).withColumn("_j", j)
+    # The parse is produced by a one-element generator: filters on its fields (such as keeping the
+    # good records) stay above it instead of being pushed below with the parse inlined, so each
+    # record is parsed exactly once.
+    df = records.withColumn("table_name", table_name(F.col("topic"))).withColumn("_j", F.explode(F.array(j)))
 
     bare = F.struct(*[F.col("_j")[f.name].alias(f.name) for f in _ENVELOPE_FIELDS])
     env = F.when(F.col("_j.payload").isNotNull(), F.col("_j.payload")).otherwise(bare)

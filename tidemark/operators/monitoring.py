@@ -285,18 +285,17 @@ def recent_errors(dead: DataFrame, dead_letters: DataFrame, n: int = 20) -> Data
     )
 
 
-def storage_stats(tables: dict[str, DataFrame]) -> DataFrame:
+def storage_stats(files: dict[str, DataFrame]) -> DataFrame:
     """Rows, data files and readable size per stored table, largest first.
 
-    Sizes come from the scan's file metadata, so no listing runs on the driver.
+    Input: per table, one row per stored row with its ``file_path`` and ``file_size`` (a scan's
+    file metadata), so no file listing runs on the driver.
     """
     from tidemark.functions import readable_size
 
     parts = []
-    for name, df in tables.items():
-        per_file = df.select("_metadata.file_path", "_metadata.file_size").groupBy("file_path").agg(
-            F.count(F.lit(1)).alias("rows"), F.max("file_size").alias("size")
-        )
+    for name, df in files.items():
+        per_file = df.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"), F.max("file_size").alias("size"))
         parts.append(per_file.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),

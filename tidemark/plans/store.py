@@ -92,6 +92,12 @@ class Store:
         df = self.spark.read.parquet(self.path(name))
         return df.join(F.broadcast(self.committed()), "batch_id", "left_semi")
 
+    def files(self, name: str) -> DataFrame:
+        """Per stored row, the data file holding it and the file's size (committed batches only)."""
+        df = self.spark.read.parquet(self.path(name)).select(
+            "batch_id", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"))
+        return df.join(F.broadcast(self.committed()), "batch_id", "left_semi")
+
     def read_data(self, name: str) -> DataFrame | None:
         df = self.read(name)
         if df is None:

@@ -90,8 +90,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the Parquet files under ``path`` with the declared schema of ``name``."""
+    """Streaming read of Parquet files with the declared schema of ``name``.
+
+    ``path`` is a folder that files land in, or a single Parquet file (or folder-style table such
+    as ``<dir>/cdc_messages.parquet``) to replay as a stream.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = path.rstrip("/")
+    if path.endswith(".parquet"):
+        # A single table: the file source anchors partition discovery at a non-glob path, which
+        # must be a folder, so the table is named through a one-name glob instead.
+        folder, _, leaf = path.rpartition("/")
+        path = f"{folder}/{{{leaf}}}"
     return reader.parquet(path)
