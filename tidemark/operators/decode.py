@@ -54,7 +54,7 @@ MESSAGE = T.StructType(
 )
 
 RAW_KEY = ("topic", "partition", "offset")
-FIRST_RECEIVED = (F.col("received_at"), F.col("partition"), F.col("offset"))
+FIRST_RECEIVED = ("received_at", "partition", "offset")
 
 
 def table_name(topic: Column) -> Column:
@@ -220,8 +220,10 @@ def _typed(image: Column, name: str, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def data_columns(spec: TableSpec, image: Column = F.col("image"), key: Column = F.col("row_id")) -> list[Column]:
+def data_columns(spec: TableSpec, image: Column | None = None, key: Column | None = None) -> list[Column]:
     """Typed data columns of a decoded row of ``spec``, key first."""
+    image = F.col("image") if image is None else image
+    key = F.col("row_id") if key is None else key
     cols = [key.alias(spec.key)]
     kinds = dict(spec.fields)
     for name in spec.data_columns[1:]:
