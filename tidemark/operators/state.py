@@ -16,24 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import EPOCH, ts_lit, zero_money
+from tidemark.functions import ts_lit
 from tidemark.specs import SNAPSHOT_TIME, SNAPSHOT_VERSION
 
 RANK = ("_version", "is_deleted", "event_time")
 
 
-def _default(dtype: str) -> Column:
-    if dtype.startswith("decimal"):
-        return zero_money(int(dtype[8:].split(",")[0]))
-    if dtype in ("bigint", "int", "smallint", "tinyint"):
-        return F.lit(0).cast(dtype)
-    if dtype == "timestamp":
-        return ts_lit(EPOCH)
-    if dtype == "string":
-        return F.lit("")
-    return F.lit(None).cast(dtype)
-
-
 def resolve(
     log: DataFrame,
     key: str,
@@ -46,8 +34,8 @@ def resolve(
 
     ``keep`` lists the winner's ranking/meta columns to return after the data columns.
     """
-    dtypes = dict(log.dtypes)
-    meta = [c for c in ("_version", "is_deleted", "event_time", "op") if c in dtypes]
+    cols = set(log.columns)
+    meta = [c for c in ("_version", "is_deleted", "event_time", "op") if c in cols]
     winner = F.max(F.struct(*[F.col(c) for c in RANK], *[F.col(c) for c in meta if c not in RANK],
                             *[F.col(c) for c in data_cols])).alias("_w")
     aggs = [winner]
@@ -60,10 +48,12 @@ def resolve(
         grouped = grouped.filter(F.col("_w.is_deleted") == 0)
         data = [F.col(f"_w.{c}").alias(c) for c in data_cols]
     else:
+        # A deleted key carries the data of its last live version. With no live version left, the
+        # winner's own columns stand in: defaults for a key-only delete, or the data a compacted
+        # delete marker already carries, which keeps compaction idempotent.
         deleted = F.col("_w.is_deleted") == 1
         data = [
-            F.when(deleted, F.coalesce(F.col(f"_nd.{c}"), _default(dtypes[c])))
-            .otherwise(F.col(f"_w.{c}")).alias(c)
+            F.when(deleted & F.col("_nd").isNotNull(), F.col(f"_nd.{c}")).otherwise(F.col(f"_w.{c}")).alias(c)
             for c in data_cols
         ]
     return grouped.select(F.col(key), *data, *[F.col(f"_w.{c}").alias(c) for c in keep], *extra_aggs)
