@@ -425,9 +425,10 @@ def topic_message_rates(spark, data_dir):
 
 
 def unknown_field_report(spark, data_dir):
-    log = _log(spark, data_dir)
-    records = log.envelopes.filter(F.col("outcome") == "good").dropDuplicates(list(decode.RAW_KEY))
-    return monitoring.unknown_field_report(records)
+    prepare(spark)
+    raw = decode.route(read_table(spark, data_dir, "cdc_messages"))
+    env = decode.envelope(raw, keep_message=True)
+    return monitoring.unknown_field_report(decode.parsed_changes(env).dropDuplicates(list(decode.RAW_KEY)))
 
 
 def most_changed_keys(spark, data_dir, n: int = 20):

@@ -109,11 +109,27 @@ def _key_only(table: Column, image: Column) -> Column:
     return expr
 
 
-def envelope(records: DataFrame) -> DataFrame:
+def spread(records: DataFrame) -> DataFrame:
+    """Spread records over every core when the source has fewer splits than cores.
+
+    JSON parsing is the heaviest step of decoding. A small source (a few large row groups) can
+    yield fewer input splits than cores; a round-robin repartition then lets every core parse.
+    Large inputs already have many more splits than cores and are left as they are.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
+def envelope(records: DataFrame, keep_message: bool = False) -> DataFrame:
     """Parse every record once and classify it as 'good', 'dead' (with a reason) or 'skipped'.
 
-    Input columns: topic, partition, offset, received_at, message (msg_key optional).
+    Input columns: topic, partition, offset, received_at, message (msg_key optional). The raw
+    message is kept only on records that are not decodable, which is all the dead-letter table
+    needs; decoded records carry the parsed row image instead (``keep_message`` keeps it on all).
     """
+    records = spread(records)
     msg = F.col("message")
     j = F.from_json(msg, MESSAGE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     # The parse is produced by a one-element generator: filters on its fields (such as keeping the
@@ -154,7 +170,9 @@ def envelope(records: DataFrame) -> DataFrame:
     ts_ms = F.col("_env.ts_ms")
     use_lsn = lsn.isNotNull() & (lsn != 0)
     return df.select(
-        "topic", "partition", "offset", "received_at", "message", "table_name",
+        "topic", "partition", "offset", "received_at",
+        (msg if keep_message else F.when(outcome != "good", msg)).alias("message"),
+        "table_name",
         reason.alias("reason"),
         outcome.alias("outcome"),
         "op",

@@ -2,7 +2,7 @@
 
 The same function runs as a one-shot batch job and inside a streaming ``foreachBatch``. Per batch:
 
-1. Parse every record once; persist the parsed batch, which every target reads.
+1. Parse every record once; keep the distinct changes, which every decoded target reads.
 2. Quarantine undecodable records (dead letters not stored by an earlier batch).
 3. Drop repeated changes: first within the batch, then against the change keys already stored by
    earlier batches (an anti-join; the current batch is excluded so a retry keeps its own rows).
@@ -46,31 +46,32 @@ def _earlier(store: Store, name: str, batch_id: int) -> DataFrame | None:
 def ingest_batch(spark: SparkSession, records: DataFrame, store: Store, batch_id: int,
                  include: Iterable[str] = DEFAULT_INCLUDE) -> None:
     """Decode one batch of raw records and write all targets under ``batch_id``."""
+    # Parsed once: the envelope is kept until the dead letters and the distinct changes are built
+    # from it; the distinct changes are kept for the ten decoded writers.
     env = decode.envelope(decode.route(records, include)).persist(StorageLevel.MEMORY_AND_DISK)
+    dead = decode.dead_letter(env).dropDuplicates(list(decode.RAW_KEY))
+    prior_dead = _earlier(store, "dead_letter", batch_id)
+    if prior_dead is not None:
+        dead = dead.join(prior_dead.select(*decode.RAW_KEY), list(decode.RAW_KEY), "left_anti")
+
+    changes = decode.distinct_changes(decode.parsed_changes(env))
+    prior = _earlier(store, "change_keys", batch_id)
+    if prior is not None:
+        changes = changes.join(prior.select(*CHANGE_KEY), CHANGE_KEY, "left_anti")
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dead = decode.dead_letter(env).dropDuplicates(list(decode.RAW_KEY))
-        prior_dead = _earlier(store, "dead_letter", batch_id)
-        if prior_dead is not None:
-            dead = dead.join(prior_dead.select(*decode.RAW_KEY), list(decode.RAW_KEY), "left_anti")
-
-        changes = decode.distinct_changes(decode.parsed_changes(env))
-        prior = _earlier(store, "change_keys", batch_id)
-        if prior is not None:
-            changes = changes.join(prior.select(*CHANGE_KEY), CHANGE_KEY, "left_anti")
-        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _write_targets(spark, store, batch_id, changes, dead)
-        finally:
-            changes.unpersist()
+        store.write_batch(dead, "dead_letter", batch_id)
+        store.write_batch(changes.select(*CHANGE_KEY), "change_keys", batch_id)
+        env.unpersist()
+        _write_targets(spark, store, batch_id, changes)
     finally:
         env.unpersist()
+        changes.unpersist()
     store.commit(batch_id)
 
 
-def _write_targets(spark: SparkSession, store: Store, batch_id: int, changes: DataFrame, dead: DataFrame) -> None:
-    store.write_batch(changes.select(*CHANGE_KEY), "change_keys", batch_id)
-    store.write_batch(dead, "dead_letter", batch_id)
-
+def _write_targets(spark: SparkSession, store: Store, batch_id: int, changes: DataFrame) -> None:
+    """Write the decoded tables, history, ledger and rollup partials of one batch."""
     log = ShopLog(spark, changes=changes)
     tables = {}
     for spec in SHOP_TABLES.values():

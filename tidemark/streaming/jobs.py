@@ -78,7 +78,8 @@ def stream_resume_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     store, checkpoint = _fresh(spark, "stream-resume")
     raw = spark.read.schema(_raw_schema()).parquet(_source(data_dir))
     env = decode.envelope(decode.route(raw))
-    _write_targets(spark, store, 0, decode.distinct_changes(decode.parsed_changes(env)), decode.dead_letter(env))
+    store.write_batch(decode.dead_letter(env), "dead_letter", 0)
+    _write_targets(spark, store, 0, decode.distinct_changes(decode.parsed_changes(env)))
     run_until_caught_up(spark, _source(data_dir), store, checkpoint)
     run_until_caught_up(spark, _source(data_dir), store, checkpoint)
     return target_counts(spark, store)
