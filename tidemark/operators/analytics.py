@@ -89,14 +89,20 @@ def order_conversion(live_orders: DataFrame) -> DataFrame:
 
 def customer_lifetime_value(live_orders: DataFrame, customers: DataFrame, n: int = 20) -> DataFrame:
     """Highest value of live paid-state orders per customer name and country."""
-    paid = live_orders.filter(F.col("status").isin(*PAID_STATES)).select("customer_id", "total_amount")
+    # Orders are summed per customer id before the join, so a shared guest account joins as one
+    # row instead of sending all its orders to one task; each id has one name, so this is exact.
+    per_customer = (
+        live_orders.filter(F.col("status").isin(*PAID_STATES))
+        .groupBy("customer_id")
+        .agg(F.sum("total_amount").alias("value"), F.count(F.lit(1)).alias("orders"))
+    )
     names = customers.select(F.col("id").alias("customer_id"), "full_name", "country")
     return (
-        paid.join(names, "customer_id")
+        per_customer.join(names, "customer_id")
         .groupBy(F.col("full_name").alias("customer"), "country")
         .agg(
-            F.sum("total_amount").cast("decimal(18,2)").alias("lifetime_value"),
-            F.count(F.lit(1)).alias("total_orders"),
+            F.sum("value").cast("decimal(18,2)").alias("lifetime_value"),
+            F.sum("orders").cast("bigint").alias("total_orders"),
         )
         .orderBy(F.desc("lifetime_value"), "customer", "country")
         .limit(n)
@@ -108,13 +114,19 @@ def inventory_movement(ledger: DataFrame, products: DataFrame, as_of, n: int = 2
     today = ledger.filter((F.to_date("created_at") == _today(as_of)) & (F.col("created_at") <= ts_lit(as_of)))
     names = products.select(F.col("id").alias("product_id"), "name")
     qty = F.col("change_qty").cast("bigint")
+    # Summed per product id first: a flash-sale product joins as one row, not as all its events.
+    per_product = today.groupBy("product_id").agg(
+        F.coalesce(F.sum(F.when(F.col("reason") == "sale", qty)), F.lit(0)).alias("sold"),
+        F.coalesce(F.sum(F.when(F.col("reason") == "restock", qty)), F.lit(0)).alias("restocked"),
+        F.sum(qty).alias("net_change"),
+    )
     return (
-        today.join(names, "product_id")
+        per_product.join(names, "product_id")
         .groupBy(F.col("name").alias("product"))
         .agg(
-            F.coalesce(F.sum(F.when(F.col("reason") == "sale", qty)), F.lit(0)).cast("bigint").alias("sold"),
-            F.coalesce(F.sum(F.when(F.col("reason") == "restock", qty)), F.lit(0)).cast("bigint").alias("restocked"),
-            F.sum(qty).cast("bigint").alias("net_change"),
+            F.sum("sold").cast("bigint").alias("sold"),
+            F.sum("restocked").cast("bigint").alias("restocked"),
+            F.sum("net_change").cast("bigint").alias("net_change"),
         )
         .orderBy("sold", "product")
         .limit(n)
@@ -403,3 +415,24 @@ def approx_customers_daily(sketches: DataFrame, order_log: DataFrame) -> DataFra
     )
     return days.unionByName(total).orderBy(F.col("day").asc_nulls_last())
 
+
+
+def _live_at_sql(as_of: str) -> str:
+    from tidemark.operators.state import _latest_orders_sql
+
+    return _latest_orders_sql(f"WHERE event_time <= TIMESTAMP '{as_of}'")
+
+
+# DuckDB SQL for the order funnel and the active-order count at 2026-11-17 18:00 UTC.
+ORDER_FUNNEL_SQL = f"""
+WITH live AS ({_live_at_sql('2026-11-17 18:00:00')})
+SELECT status, count(*) AS orders,
+    CASE status WHEN 'pending' THEN 1 WHEN 'paid' THEN 2 WHEN 'shipped' THEN 3
+                WHEN 'delivered' THEN 4 WHEN 'cancelled' THEN 5 ELSE 6 END AS sort_order
+FROM live GROUP BY status ORDER BY sort_order, status
+"""
+
+ACTIVE_ORDERS_SQL = f"""
+WITH live AS ({_live_at_sql('2026-11-17 18:00:00')})
+SELECT count(*) AS latest_orders FROM live
+"""

@@ -69,3 +69,26 @@ def insert_if_absent(catalog: DataFrame, feed: DataFrame) -> DataFrame:
         F.lit("catalog").alias("origin"),
     )
     return target.unionByName(new_catalog_rows(catalog, feed)).orderBy("sku")
+
+
+# DuckDB SQL for the rejected merchant-feed lines over a view named catalog_feed.
+FEED_REJECTS_SQL = r"""
+WITH lines AS (
+    SELECT DISTINCT ON (feed_file, line_no) * FROM catalog_feed
+), checked AS (
+    SELECT *, regexp_replace(price, '^\s+|\s+$', '', 'g') AS p FROM lines
+)
+SELECT feed_file, line_no, sku, price,
+    CASE WHEN sku IS NULL OR regexp_full_match(sku, '\s*') THEN 'missing_sku'
+         WHEN price IS NULL OR regexp_full_match(price, '\s*') THEN 'missing_price'
+         WHEN NOT regexp_full_match(p, '-?\d+(\.\d{1,2})?') THEN 'bad_price'
+         WHEN CAST(p AS DECIMAL(18, 2)) < 0 THEN 'negative_price'
+         WHEN category IS NULL OR regexp_full_match(category, '\s*') THEN 'missing_category'
+         WHEN stock_qty IS NULL THEN 'missing_stock'
+         WHEN stock_qty < 0 THEN 'negative_stock' END AS reason
+FROM checked
+WHERE sku IS NULL OR regexp_full_match(sku, '\s*') OR price IS NULL OR regexp_full_match(price, '\s*')
+   OR NOT regexp_full_match(p, '-?\d+(\.\d{1,2})?') OR CAST(p AS DECIMAL(18, 2)) < 0
+   OR category IS NULL OR regexp_full_match(category, '\s*') OR stock_qty IS NULL OR stock_qty < 0
+ORDER BY feed_file, line_no
+"""

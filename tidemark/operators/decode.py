@@ -319,3 +319,64 @@ def encode_orders(fact_orders: DataFrame) -> DataFrame:
         "order_id", "_version", "op",
         F.to_json(F.struct(payload.alias("payload")), {"ignoreNullFields": "false"}).alias("message"),
     )
+
+
+# DuckDB SQL stating the decoded order fact over a view named cdc_messages: a second, independent
+# statement of the decoding rules, used to test the DataFrame plan. Times are naive UTC.
+ORDER_CHANGES_SQL = r"""
+WITH raw AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", message, received_at
+    FROM cdc_messages WHERE topic = 'shop.public.orders'
+), checked AS (
+    SELECT *,
+        CASE WHEN message IS NULL OR regexp_full_match(message, '\s*') THEN 'empty_message'
+             WHEN NOT json_valid(message) OR json_type(message::JSON) <> 'OBJECT' THEN 'corrupt_json' END AS pre
+    FROM raw
+), env AS (
+    SELECT *,
+        CASE WHEN json_type(message::JSON, '$.payload') = 'OBJECT' THEN json_extract(message, '$.payload')
+             ELSE message::JSON END AS e
+    FROM checked WHERE pre IS NULL
+), img AS (
+    SELECT *, json_extract_string(e, '$.op') AS op,
+        CASE WHEN json_extract_string(e, '$.op') = 'd' THEN json_extract(e, '$.before')
+             ELSE json_extract(e, '$.after') END AS im
+    FROM env
+), good AS (
+    SELECT *,
+        TRY_CAST(json_extract_string(e, '$.source.lsn') AS BIGINT) AS lsn,
+        TRY_CAST(json_extract_string(e, '$.ts_ms') AS BIGINT) AS ts_ms
+    FROM img
+    WHERE op IN ('c', 'u', 'd', 'r')
+      AND json_type(im) = 'OBJECT'
+      AND json_type(im, '$.id') IN ('UBIGINT', 'BIGINT')
+      AND (json_extract_string(im, '$.created_at') IS NULL OR (
+           regexp_full_match(json_extract_string(im, '$.created_at'), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+           AND TRY_CAST(json_extract_string(im, '$.created_at') AS TIMESTAMPTZ) IS NOT NULL))
+      AND (json_extract_string(im, '$.updated_at') IS NULL OR (
+           regexp_full_match(json_extract_string(im, '$.updated_at'), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+           AND TRY_CAST(json_extract_string(im, '$.updated_at') AS TIMESTAMPTZ) IS NOT NULL))
+), versioned AS (
+    SELECT *,
+        CAST(json_extract_string(im, '$.id') AS BIGINT) AS order_id,
+        CASE WHEN lsn IS NOT NULL AND lsn <> 0 THEN lsn ELSE ts_ms END AS _version
+    FROM good
+), first_copy AS (
+    SELECT * FROM versioned
+    QUALIFY row_number() OVER (PARTITION BY order_id, _version, op ORDER BY received_at, "partition", "offset") = 1
+)
+SELECT
+    order_id,
+    coalesce(TRY_CAST(json_extract_string(im, '$.customer_id') AS BIGINT), 0) AS customer_id,
+    coalesce(json_extract_string(im, '$.status'), '') AS status,
+    coalesce(TRY_CAST(json_extract_string(im, '$.total_amount') AS DECIMAL(12, 2)), 0) AS total_amount,
+    coalesce(date_trunc('millisecond', TRY_CAST(json_extract_string(im, '$.created_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'),
+             TIMESTAMP '1970-01-01 00:00:00') AS created_at,
+    coalesce(date_trunc('millisecond', TRY_CAST(json_extract_string(im, '$.updated_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'),
+             TIMESTAMP '1970-01-01 00:00:00') AS updated_at,
+    _version,
+    CASE WHEN op = 'd' THEN 1 ELSE 0 END AS is_deleted,
+    epoch_ms(ts_ms) AS event_time,
+    op
+FROM first_copy
+"""

@@ -253,7 +253,9 @@ def ingest_lag(raw: DataFrame, offsets: DataFrame, group: str = "analytics-inges
         .select("topic", "partition", F.col("c.committed_offset").alias("current_offset"))
     )
     distinct_offsets = raw.select("topic", "partition", "offset").distinct()
-    with_pos = distinct_offsets.join(commits, ["topic", "partition"], "left").withColumn(
+    # One row per topic partition: bounded by the topics' partition counts, not by the data, so it
+    # is broadcast; joining it by shuffle would put each partition's offsets in one task.
+    with_pos = distinct_offsets.join(F.broadcast(commits), ["topic", "partition"], "left").withColumn(
         "current_offset", F.coalesce("current_offset", F.lit(0).cast("bigint"))
     )
     return (
@@ -308,3 +310,60 @@ def storage_stats(files: dict[str, DataFrame]) -> DataFrame:
     return out.orderBy(F.desc("bytes"), "table_name").select(
         "table_name", "rows", "active_parts", readable_size(F.col("bytes")).alias("size_on_disk")
     )
+
+
+# DuckDB SQL for the monitoring reports that read raw tables directly. Times are naive UTC.
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS distinct_offsets,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+FROM cdc_messages GROUP BY topic, "partition" ORDER BY topic, "partition"
+"""
+
+TOPIC_MESSAGE_RATES_SQL = """
+WITH records AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", message, received_at
+    FROM cdc_messages
+)
+SELECT topic, date_trunc('minute', received_at AT TIME ZONE 'UTC') AS minute, count(*) AS records,
+       coalesce(sum(strlen(message)), 0) AS bytes
+FROM records GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH per_offset AS (
+    SELECT topic, "partition", "offset", count(*) AS copies, any_value(message) AS message
+    FROM cdc_messages GROUP BY 1, 2, 3
+)
+SELECT topic, sum(copies) AS records, count(*) AS distinct_records, sum(copies) - count(*) AS reread,
+       count(*) FILTER (WHERE message IS NOT NULL AND message <> '')
+         - count(DISTINCT message) FILTER (WHERE message IS NOT NULL AND message <> '') AS resent
+FROM per_offset GROUP BY topic ORDER BY topic
+"""
+
+INGEST_LAG_SQL = """
+WITH commits AS (
+    SELECT topic, "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS current_offset
+    FROM consumer_offsets WHERE group_id = 'analytics-ingest' GROUP BY 1, 2
+), offsets AS (
+    SELECT DISTINCT topic, "partition", "offset" FROM cdc_messages
+)
+SELECT o.topic, o."partition", coalesce(c.current_offset, 0) AS current_offset, max(o."offset") + 1 AS end_offset,
+       max(o."offset") + 1 - coalesce(c.current_offset, 0) AS lag,
+       count(*) FILTER (WHERE o."offset" < coalesce(c.current_offset, 0)) AS num_messages_read
+FROM offsets o LEFT JOIN commits c USING (topic, "partition")
+GROUP BY o.topic, o."partition", c.current_offset ORDER BY 1, 2
+"""
+
+CONNECTOR_ERROR_SUMMARY_SQL = """
+WITH records AS (
+    SELECT DISTINCT ON ("partition", "offset") * FROM dead_letters
+)
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       list_filter(headers, lambda h: h.key = '__connect.errors.topic')[1].value AS source_topic,
+       list_filter(headers, lambda h: h.key = '__connect.errors.exception.class.name')[1].value AS error_class,
+       count(*) AS errors,
+       count(*) FILTER (WHERE coalesce(len(list_filter(headers, lambda h: h.key = '__connect.errors.exception.stacktrace')), 0) > 0)
+         AS with_stacktrace
+FROM records GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""

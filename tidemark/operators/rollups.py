@@ -94,3 +94,19 @@ def sum_or_zero(col: str, dtype: str = "bigint"):
     if dtype.startswith("decimal"):
         return F.coalesce(F.sum(col).cast(dtype), zero_money(18))
     return F.coalesce(F.sum(col).cast(dtype), F.lit(0).cast(dtype))
+
+
+def _revenue_sql() -> str:
+    from tidemark.operators.decode import ORDER_CHANGES_SQL
+
+    return f"""
+WITH fact_orders AS ({ORDER_CHANGES_SQL})
+SELECT date_trunc('minute', created_at) AS minute, count(*) AS order_count,
+       CAST(sum(total_amount) AS DECIMAL(18, 2)) AS revenue
+FROM fact_orders WHERE status = 'paid' AND is_deleted = 0
+GROUP BY 1 ORDER BY 1
+"""
+
+
+# DuckDB SQL for the per-minute revenue rollup over cdc_messages.
+REVENUE_PER_MINUTE_SQL = _revenue_sql()

@@ -166,3 +166,24 @@ def customer_history(accounts: DataFrame, dim_customers: DataFrame) -> DataFrame
             F.col("valid_to").isNull().alias("is_current"),
         )
     )
+
+
+def _latest_orders_sql(cut: str = "") -> str:
+    from tidemark.operators.decode import ORDER_CHANGES_SQL
+
+    return f"""
+WITH fact_orders AS ({ORDER_CHANGES_SQL}),
+log AS (SELECT * FROM fact_orders {cut}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id
+        ORDER BY _version DESC, is_deleted DESC, event_time DESC, customer_id DESC, status DESC,
+                 total_amount DESC, created_at DESC, updated_at DESC) AS rn
+    FROM log
+)
+SELECT order_id, customer_id, status, total_amount, created_at, updated_at, _version, is_deleted
+FROM ranked WHERE rn = 1 AND is_deleted = 0
+"""
+
+
+# DuckDB SQL for the live orders (latest non-deleted version per order) over cdc_messages.
+LATEST_ORDERS_SQL = _latest_orders_sql()
