@@ -54,14 +54,19 @@ def ingest_batch(spark: SparkSession, records: DataFrame, store: Store, batch_id
     if prior_dead is not None:
         dead = dead.join(prior_dead.select(*decode.RAW_KEY), list(decode.RAW_KEY), "left_anti")
 
-    changes = decode.distinct_changes(decode.parsed_changes(env))
+    parsed = decode.parsed_changes(env)
+    changes = decode.distinct_changes(parsed)
     prior = _earlier(store, "change_keys", batch_id)
     if prior is not None:
+        # Only stored keys inside this batch's version range can repeat one of its changes; the
+        # keys are stored sorted by version, so the range filter skips most row groups.
+        low, high = parsed.agg(F.min("_version"), F.max("_version")).first()
+        prior = prior.filter(F.col("_version").between(low, high)) if low is not None else prior.limit(0)
         changes = changes.join(prior.select(*CHANGE_KEY), CHANGE_KEY, "left_anti")
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_batch(dead, "dead_letter", batch_id)
-        store.write_batch(changes.select(*CHANGE_KEY), "change_keys", batch_id)
+        store.write_batch(changes.select(*CHANGE_KEY), "change_keys", batch_id, sort_by=["_version"])
         env.unpersist()
         _write_targets(spark, store, batch_id, changes)
     finally:
@@ -85,6 +90,8 @@ def _write_targets(spark: SparkSession, store: Store, batch_id: int, changes: Da
     ledger = decode.inventory_ledger(changes)
     prior_events = _earlier(store, "fact_inventory_events", batch_id)
     if prior_events is not None:
+        low, high = ledger.agg(F.min("event_id"), F.max("event_id")).first()
+        prior_events = prior_events.filter(F.col("event_id").between(low, high)) if low is not None else prior_events.limit(0)
         ledger = ledger.join(prior_events.select("event_id"), "event_id", "left_anti")
     store.write_batch(ledger, "fact_inventory_events", batch_id, month_of="created_at", sort_by=["event_id"])
 
