@@ -436,3 +436,68 @@ ACTIVE_ORDERS_SQL = f"""
 WITH live AS ({_live_at_sql('2026-11-17 18:00:00')})
 SELECT count(*) AS latest_orders FROM live
 """
+
+_AS_OF_SQL = "TIMESTAMP '2026-11-17 18:00:00'"
+
+
+def _cut_log_sql(source: str) -> str:
+    from tidemark.operators import decode
+
+    return f"SELECT * FROM ({getattr(decode, source)}) WHERE event_time <= {_AS_OF_SQL}"
+
+
+# DuckDB SQL for dashboard queries at 2026-11-17 18:00 UTC with their default parameters.
+LIVE_ORDERS_SQL = f"""
+WITH live AS ({_live_at_sql('2026-11-17 18:00:00')})
+SELECT order_id, status, total_amount AS amount, created_at FROM live
+ORDER BY created_at DESC, order_id DESC LIMIT 25
+"""
+
+ORDER_CONVERSION_SQL = f"""
+WITH live AS ({_live_at_sql('2026-11-17 18:00:00')})
+SELECT count(*) FILTER (WHERE status = 'paid') AS paid_orders, count(*) AS total_orders,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE round_even(count(*) FILTER (WHERE status = 'paid') * 100.0 / count(*), 2) END AS conversion_pct
+FROM live
+"""
+
+MULTI_WINDOW_METRICS_SQL = f"""
+WITH live AS ({_live_at_sql('2026-11-17 18:00:00')}),
+paid AS (SELECT * FROM live WHERE status IN ('paid', 'shipped', 'delivered'))
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{label}' AS "window", count(*) FILTER (WHERE created_at >= {_AS_OF_SQL} - INTERVAL {span}) AS orders,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE created_at >= {_AS_OF_SQL} - INTERVAL {span}), 0)
+            AS DECIMAL(18, 2)) AS revenue FROM paid"""
+    for label, span in (("5 minutes", "5 MINUTE"), ("15 minutes", "15 MINUTE"), ("1 hour", "1 HOUR"))
+)
+
+_REVENUE_ROLLUP_SQL = f"""
+SELECT date_trunc('minute', created_at) AS minute, count(*) AS order_count,
+       CAST(sum(total_amount) AS DECIMAL(18, 2)) AS revenue
+FROM ({_cut_log_sql('ORDER_CHANGES_SQL')}) WHERE status = 'paid' AND is_deleted = 0 GROUP BY 1
+"""
+
+REVENUE_TODAY_SQL = f"""
+SELECT CAST(coalesce(sum(revenue), 0) AS DECIMAL(18, 2)) AS revenue_today,
+       CAST(coalesce(sum(order_count), 0) AS BIGINT) AS orders_today
+FROM ({_REVENUE_ROLLUP_SQL}) WHERE CAST(minute AS DATE) = DATE '2026-11-17'
+"""
+
+REVENUE_RECENT_MINUTES_SQL = f"""
+SELECT * FROM ({_REVENUE_ROLLUP_SQL}) ORDER BY minute DESC LIMIT 15
+"""
+
+PAYMENT_SUCCESS_HOURLY_SQL = f"""
+WITH rollup AS (
+    SELECT date_trunc('hour', created_at) AS hour, status, count(*) AS payment_count
+    FROM ({_cut_log_sql('FACT_PAYMENTS_SQL')}) WHERE is_deleted = 0 GROUP BY 1, 2
+), per_hour AS (
+    SELECT hour, coalesce(sum(payment_count) FILTER (WHERE status = 'success'), 0) AS success,
+           coalesce(sum(payment_count) FILTER (WHERE status = 'failed'), 0) AS failed
+    FROM rollup GROUP BY hour
+)
+SELECT hour, CAST(success AS BIGINT) AS success, CAST(failed AS BIGINT) AS failed,
+       CASE WHEN success + failed = 0 THEN NULL ELSE round_even(success * 100.0 / (success + failed), 2) END
+         AS success_rate_pct
+FROM per_hour ORDER BY hour DESC LIMIT 24
+"""

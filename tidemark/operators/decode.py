@@ -321,12 +321,23 @@ def encode_orders(fact_orders: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB SQL stating the decoded order fact over a view named cdc_messages: a second, independent
-# statement of the decoding rules, used to test the DataFrame plan. Times are naive UTC.
-ORDER_CHANGES_SQL = r"""
+# DuckDB SQL stating the decoding rules over a view named cdc_messages: a second, independent
+# statement of them, used to test the DataFrame plans. Times are naive UTC.
+_SQL_ISO = r"'\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})'"
+
+
+def _sql_ts_ok(field: str) -> str:
+    v = f"json_extract_string(im, '$.{field}')"
+    return f"({v} IS NULL OR (regexp_full_match({v}, {_SQL_ISO}) AND TRY_CAST({v} AS TIMESTAMPTZ) IS NOT NULL))"
+
+
+def classified_sql(tables: Iterable[str] = DEFAULT_INCLUDE) -> str:
+    """Every record of the tables' topics, once per (topic, partition, offset), with its outcome."""
+    topics = ", ".join(f"'{TOPIC_PREFIX}{t}'" for t in tables)
+    return rf"""
 WITH raw AS (
     SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", message, received_at
-    FROM cdc_messages WHERE topic = 'shop.public.orders'
+    FROM cdc_messages WHERE topic IN ({topics})
 ), checked AS (
     SELECT *,
         CASE WHEN message IS NULL OR regexp_full_match(message, '\s*') THEN 'empty_message'
@@ -334,49 +345,96 @@ WITH raw AS (
     FROM raw
 ), env AS (
     SELECT *,
-        CASE WHEN json_type(message::JSON, '$.payload') = 'OBJECT' THEN json_extract(message, '$.payload')
-             ELSE message::JSON END AS e
-    FROM checked WHERE pre IS NULL
+        CASE WHEN pre IS NULL AND json_type(message::JSON, '$.payload') = 'OBJECT' THEN json_extract(message, '$.payload')
+             WHEN pre IS NULL THEN message::JSON END AS e
+    FROM checked
 ), img AS (
     SELECT *, json_extract_string(e, '$.op') AS op,
         CASE WHEN json_extract_string(e, '$.op') = 'd' THEN json_extract(e, '$.before')
              ELSE json_extract(e, '$.after') END AS im
     FROM env
-), good AS (
-    SELECT *,
-        TRY_CAST(json_extract_string(e, '$.source.lsn') AS BIGINT) AS lsn,
-        TRY_CAST(json_extract_string(e, '$.ts_ms') AS BIGINT) AS ts_ms
-    FROM img
-    WHERE op IN ('c', 'u', 'd', 'r')
-      AND json_type(im) = 'OBJECT'
-      AND json_type(im, '$.id') IN ('UBIGINT', 'BIGINT')
-      AND (json_extract_string(im, '$.created_at') IS NULL OR (
-           regexp_full_match(json_extract_string(im, '$.created_at'), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
-           AND TRY_CAST(json_extract_string(im, '$.created_at') AS TIMESTAMPTZ) IS NOT NULL))
-      AND (json_extract_string(im, '$.updated_at') IS NULL OR (
-           regexp_full_match(json_extract_string(im, '$.updated_at'), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
-           AND TRY_CAST(json_extract_string(im, '$.updated_at') AS TIMESTAMPTZ) IS NOT NULL))
-), versioned AS (
-    SELECT *,
-        CAST(json_extract_string(im, '$.id') AS BIGINT) AS order_id,
-        CASE WHEN lsn IS NOT NULL AND lsn <> 0 THEN lsn ELSE ts_ms END AS _version
-    FROM good
-), first_copy AS (
-    SELECT * FROM versioned
-    QUALIFY row_number() OVER (PARTITION BY order_id, _version, op ORDER BY received_at, "partition", "offset") = 1
 )
-SELECT
-    order_id,
-    coalesce(TRY_CAST(json_extract_string(im, '$.customer_id') AS BIGINT), 0) AS customer_id,
-    coalesce(json_extract_string(im, '$.status'), '') AS status,
-    coalesce(TRY_CAST(json_extract_string(im, '$.total_amount') AS DECIMAL(12, 2)), 0) AS total_amount,
-    coalesce(date_trunc('millisecond', TRY_CAST(json_extract_string(im, '$.created_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'),
-             TIMESTAMP '1970-01-01 00:00:00') AS created_at,
-    coalesce(date_trunc('millisecond', TRY_CAST(json_extract_string(im, '$.updated_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'),
-             TIMESTAMP '1970-01-01 00:00:00') AS updated_at,
-    _version,
-    CASE WHEN op = 'd' THEN 1 ELSE 0 END AS is_deleted,
-    epoch_ms(ts_ms) AS event_time,
-    op
-FROM first_copy
+SELECT *,
+    split_part(topic, '.', -1) AS table_name,
+    CASE WHEN pre IS NOT NULL THEN pre
+         WHEN op IS NULL OR op NOT IN ('c', 'u', 'd', 'r') THEN NULL
+         WHEN im IS NULL OR json_type(im) <> 'OBJECT' OR coalesce(json_type(im, '$.id'), '') NOT IN ('UBIGINT', 'BIGINT') THEN 'missing_key'
+         WHEN NOT ({_sql_ts_ok('created_at')} AND {_sql_ts_ok('updated_at')}) THEN 'bad_timestamp' END AS reason,
+    TRY_CAST(json_extract_string(e, '$.source.lsn') AS BIGINT) AS lsn,
+    TRY_CAST(json_extract_string(e, '$.ts_ms') AS BIGINT) AS ts_ms
+FROM img
+"""
+
+
+def _sql_field(name: str, kind: str) -> str:
+    v = f"json_extract_string(im, '$.{name}')"
+    if kind == LONG:
+        return f"coalesce(TRY_CAST({v} AS BIGINT), 0)"
+    if kind == INT:
+        return f"coalesce(TRY_CAST({v} AS INTEGER), 0)"
+    if kind == MONEY:
+        return f"coalesce(TRY_CAST({v} AS DECIMAL(12, 2)), 0)"
+    if kind == TS:
+        return (f"coalesce(date_trunc('millisecond', TRY_CAST({v} AS TIMESTAMPTZ) AT TIME ZONE 'UTC'), "
+                f"TIMESTAMP '1970-01-01 00:00:00')")
+    return f"coalesce({v}, '')"
+
+
+def changes_sql(tables: Iterable[str] = DEFAULT_INCLUDE) -> str:
+    """Distinct decodable changes (first received copy per table, row, version and op)."""
+    return f"""
+WITH classified AS ({classified_sql(tables)}),
+good AS (
+    SELECT *, CAST(json_extract_string(im, '$.id') AS BIGINT) AS row_id,
+        CASE WHEN lsn IS NOT NULL AND lsn <> 0 THEN lsn ELSE ts_ms END AS _version,
+        epoch_ms(ts_ms) AS event_time
+    FROM classified WHERE reason IS NULL AND op IN ('c', 'u', 'd', 'r')
+)
+SELECT * FROM good
+QUALIFY row_number() OVER (PARTITION BY table_name, row_id, _version, op ORDER BY received_at, "partition", "offset") = 1
+"""
+
+
+def decoded_table_sql(spec: TableSpec) -> str:
+    """DuckDB statement of one decoded table."""
+    kinds = dict(spec.fields)
+    cols = [f"row_id AS {spec.key}"]
+    for name in spec.data_columns[1:]:
+        if name == "revenue":
+            cols.append(f"CAST({_sql_field('quantity', INT)} * {_sql_field('unit_price', MONEY)} AS DECIMAL(18, 2)) AS revenue")
+        else:
+            cols.append(f"{_sql_field(name, kinds[name])} AS {name}")
+    if not spec.versioned:
+        return f"""
+WITH changes AS ({changes_sql([spec.table])})
+SELECT {", ".join(cols)} FROM changes WHERE op IN ('c', 'r')
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY received_at, "partition", "offset") = 1
+"""
+    cols += ["_version", "CASE WHEN op = 'd' THEN 1 ELSE 0 END AS is_deleted", "event_time", "op"]
+    return f"""
+WITH changes AS ({changes_sql([spec.table])})
+SELECT {", ".join(cols)} FROM changes
+"""
+
+
+DEAD_LETTER_SQL = f"""
+WITH classified AS ({classified_sql()})
+SELECT topic, "partition", "offset", received_at AT TIME ZONE 'UTC' AS received_at, reason, message
+FROM classified WHERE reason IS NOT NULL
+"""
+
+ORDER_CHANGES_SQL = decoded_table_sql(SHOP_TABLES["orders"])
+DIM_CUSTOMERS_SQL = decoded_table_sql(SHOP_TABLES["customers"])
+DIM_PRODUCTS_SQL = decoded_table_sql(SHOP_TABLES["products"])
+FACT_ORDER_ITEMS_SQL = decoded_table_sql(SHOP_TABLES["order_items"])
+FACT_PAYMENTS_SQL = decoded_table_sql(SHOP_TABLES["payments"])
+INVENTORY_LEDGER_SQL = decoded_table_sql(SHOP_TABLES["inventory_events"])
+
+ROUTE_COUNTS_SQL = f"""
+WITH names(table_name) AS (VALUES {", ".join(f"('{t}')" for t in DEFAULT_INCLUDE)}),
+records AS (
+    SELECT DISTINCT topic, "partition", "offset", split_part(topic, '.', -1) AS table_name FROM cdc_messages
+)
+SELECT n.table_name, count(r.topic) AS records
+FROM names n LEFT JOIN records r USING (table_name) GROUP BY n.table_name
 """

@@ -110,3 +110,25 @@ GROUP BY 1 ORDER BY 1
 
 # DuckDB SQL for the per-minute revenue rollup over cdc_messages.
 REVENUE_PER_MINUTE_SQL = _revenue_sql()
+
+
+def _rollup_sql(source: str, select: str, where: str, group: str) -> str:
+    from tidemark.operators import decode
+
+    return f"""
+WITH log AS ({getattr(decode, source)})
+SELECT {select} FROM log WHERE {where} GROUP BY {group} ORDER BY {group}
+"""
+
+
+# DuckDB SQL for the daily product sales and hourly payment status rollups over cdc_messages.
+PRODUCT_SALES_DAILY_SQL = _rollup_sql(
+    "FACT_ORDER_ITEMS_SQL",
+    "CAST(event_time AS DATE) AS day, product_id, CAST(sum(quantity) AS BIGINT) AS units_sold, "
+    "CAST(sum(revenue) AS DECIMAL(18, 2)) AS revenue",
+    "is_deleted = 0", "1, 2")
+PAYMENT_STATUS_HOURLY_SQL = _rollup_sql(
+    "FACT_PAYMENTS_SQL",
+    "date_trunc('hour', created_at) AS hour, status, count(*) AS payment_count, "
+    "CAST(sum(amount) AS DECIMAL(18, 2)) AS total_amount",
+    "is_deleted = 0", "1, 2")

@@ -187,3 +187,6 @@ FROM ranked WHERE rn = 1 AND is_deleted = 0
 
 # DuckDB SQL for the live orders (latest non-deleted version per order) over cdc_messages.
 LATEST_ORDERS_SQL = _latest_orders_sql()
+
+# DuckDB SQL for the live orders at 2026-11-10 00:00 UTC (time travel over the order history).
+STATE_AS_OF_SQL = _latest_orders_sql("WHERE event_time <= TIMESTAMP '2026-11-10 00:00:00'")
