@@ -214,7 +214,9 @@ def distinct_changes(parsed: DataFrame) -> DataFrame:
     Repeats are rare, so this is a plain shuffle on the change key; the key has no hot values
     because a row's changes differ in version.
     """
-    w = Window.partitionBy("table_name", "row_id", "_version", "op").orderBy(*FIRST_RECEIVED)
+    # Partitioned by topic rather than table name (one maps to the other): a table's filter on
+    # topic then passes through the window down to the Parquet scan as a pushed filter.
+    w = Window.partitionBy("topic", "row_id", "_version", "op").orderBy(*FIRST_RECEIVED)
     return (
         parsed.drop("message")
         .withColumn("_rn", F.row_number().over(w))
@@ -255,7 +257,7 @@ def data_columns(spec: TableSpec, image: Column | None = None, key: Column | Non
 
 def decode_table(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Versioned table of one source table from the distinct changes."""
-    rows = changes.filter(F.col("table_name") == spec.table)
+    rows = changes.filter(F.col("topic") == TOPIC_PREFIX + spec.table)
     if "revenue" in spec.data_columns:
         rows = rows.withColumn("quantity_", _typed(F.col("image"), "quantity", INT)).withColumn(
             "unit_price_", _typed(F.col("image"), "unit_price", MONEY)
@@ -274,7 +276,7 @@ def inventory_ledger(changes: DataFrame) -> DataFrame:
     spec = SHOP_TABLES["inventory_events"]
     w = Window.partitionBy("row_id").orderBy(*FIRST_RECEIVED)
     return (
-        changes.filter((F.col("table_name") == spec.table) & F.col("op").isin("c", "r"))
+        changes.filter((F.col("topic") == TOPIC_PREFIX + spec.table) & F.col("op").isin("c", "r"))
         .withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
         .select(*data_columns(spec))

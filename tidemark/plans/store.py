@@ -58,11 +58,10 @@ class Store:
         if month_of:
             out = with_month(out, month_of)
             parts.append("yyyymm")
-            if sort_by:
-                # Range-partition by month and key so each file holds one sorted key range.
-                out = out.repartitionByRange("yyyymm", *sort_by).sortWithinPartitions("yyyymm", *sort_by)
-        elif sort_by:
-            out = out.sortWithinPartitions(*sort_by)
+        # Each task writes its rows sorted by key within each month, so row-group statistics can
+        # skip by key; no extra shuffle is spent on a global order.
+        if sort_by or month_of:
+            out = out.sortWithinPartitions(*(["yyyymm"] if month_of else []), *sort_by)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -145,8 +144,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]
         months = rows.select("yyyymm").distinct()
         stored = spark.read.parquet(path).join(F.broadcast(months), "yyyymm", "left_semi").select(*key)
         rows = rows.join(stored, list(key), "left_anti")
-    out = rows.repartitionByRange("yyyymm", *sort_by).sortWithinPartitions("yyyymm", *sort_by) if sort_by else rows
-    out.write.mode("append").partitionBy("yyyymm").parquet(path)
+    rows.sortWithinPartitions("yyyymm", *sort_by).write.mode("append").partitionBy("yyyymm").parquet(path)
 
 
 def scan_months(spark: SparkSession, path: str, months: Sequence[int] | None = None) -> DataFrame:
