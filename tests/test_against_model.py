@@ -145,3 +145,17 @@ def test_money_defaults(spark, case):
     folder, _ = case
     for r in jobs.fact_order_items(spark, folder).collect():
         assert r.revenue == Decimal(r.quantity) * r.unit_price
+
+
+def test_open_order_demand_matches(spark, case):
+    folder, model = case
+    live = brute.live_orders(model, AS_OF)
+    pending = {k for k, v in live.items() if v["status"] == "pending"}
+    rows = jobs.fact_order_items(spark, folder).filter("event_time <= timestamp'2026-11-17 18:00:00'").collect()
+    items = brute.latest([r.asDict() for r in rows], "order_item_id", ("order_id", "product_id", "quantity"))
+    want = {}
+    for it in items.values():
+        if it["order_id"] in pending:
+            want[it["product_id"]] = want.get(it["product_id"], 0) + it["quantity"]
+    got = {r.product_id: r.units for r in jobs.open_order_demand(spark, folder).collect()}
+    assert got == want

@@ -482,3 +482,16 @@ def shop_overview_dashboard(spark, data_dir, as_of=AS_OF):
 
 def features_dashboard(spark, data_dir, as_of=AS_OF):
     return dashboards.analytics_features(_log(spark, data_dir), as_of)
+
+
+# ---- added reports -------------------------------------------------------------------------------
+
+def open_order_demand(spark, data_dir, as_of=AS_OF):
+    """Units per product on live orders still pending payment at ``as_of``."""
+    log = _log(spark, data_dir)
+    return analytics.open_order_demand(log.live_orders(as_of), log.current_items(as_of))
+
+
+def payment_method_mix_daily(spark, data_dir, as_of=AS_OF):
+    """Current payments per creation day and payment method, with the settled success rate."""
+    return analytics.payment_method_mix_daily(_log(spark, data_dir).current_payments(as_of))

@@ -501,3 +501,38 @@ SELECT hour, CAST(success AS BIGINT) AS success, CAST(failed AS BIGINT) AS faile
          AS success_rate_pct
 FROM per_hour ORDER BY hour DESC LIMIT 24
 """
+
+
+def open_order_demand(live_orders: DataFrame, current_items: DataFrame, statuses: Sequence[str] = ("pending",)) -> DataFrame:
+    """Units per product on live orders still waiting for payment: demand not yet sold.
+
+    Items and orders are both resolved by their own keys and joined on the order id; the sum per
+    product combines map-side, so a flash-sale product does not land in one task.
+    """
+    open_orders = live_orders.filter(F.col("status").isin(*statuses)).select("order_id")
+    return (
+        current_items.join(open_orders, "order_id", "left_semi")
+        .groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("open_items"),
+            F.count_distinct("order_id").alias("open_orders"),
+            F.sum("quantity").cast("bigint").alias("units"),
+            F.sum("revenue").cast("decimal(18,2)").alias("value"),
+        )
+        .orderBy(F.desc("units"), "product_id")
+    )
+
+
+def payment_method_mix_daily(current_payments: DataFrame) -> DataFrame:
+    """Current payments per creation day and method: outcome counts and success rate of settled ones."""
+    status = F.col("status")
+    per_day = current_payments.groupBy(F.to_date("created_at").alias("day"), "method").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(status == "success").cast("bigint").alias("success"),
+        F.count_if(status == "failed").cast("bigint").alias("failed"),
+        F.count_if(status == "pending").cast("bigint").alias("pending"),
+        F.sum("amount").cast("decimal(18,2)").alias("amount"),
+    )
+    return per_day.withColumn(
+        "success_rate_pct", pct(F.col("success"), F.col("success") + F.col("failed"))
+    ).orderBy("day", "method")
