@@ -108,7 +108,8 @@ def stored_log(spark: SparkSession, store: Store, accounts: DataFrame | None = N
         df = store.read(name)
         if df is None:
             continue
-        stored[name] = df.drop("batch_id", "yyyymm")
+        # The history keeps its month-of-commit partition column so time travel can prune by it.
+        stored[name] = df.drop("batch_id") if name == "order_status_history" else df.drop("batch_id", "yyyymm")
     return ShopLog(spark, accounts=accounts, catalog=catalog, stored=stored)
 
 

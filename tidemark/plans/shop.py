@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import to_datetime
 from tidemark.operators import decode, rollups, state
 from tidemark.sources import read_table
 from tidemark.specs import DEFAULT_INCLUDE, SHOP_TABLES
@@ -121,7 +122,14 @@ class ShopLog:
 
     @staticmethod
     def _cut(log: DataFrame, as_of) -> DataFrame:
-        return log if as_of is None else state.cut(log, as_of)
+        """Changes committed by ``as_of``. A stored history partitioned by month of commit
+        (``yyyymm`` of event_time) also gets a partition filter, so later months are not read."""
+        if as_of is None:
+            return log
+        if "yyyymm" in log.columns:
+            t = to_datetime(as_of)
+            log = log.filter(F.col("yyyymm") <= F.lit(t.year * 100 + t.month))
+        return state.cut(log, as_of)
 
     # ---- exports -----------------------------------------------------------------------------
 
