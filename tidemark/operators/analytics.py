@@ -536,3 +536,86 @@ def payment_method_mix_daily(current_payments: DataFrame) -> DataFrame:
     return per_day.withColumn(
         "success_rate_pct", pct(F.col("success"), F.col("success") + F.col("failed"))
     ).orderBy("day", "method")
+
+
+_CUT_SQL = f"WHERE event_time <= {_AS_OF_SQL}"
+
+
+def _order_changes_sql() -> str:
+    from tidemark.operators.decode import ORDER_CHANGES_SQL
+
+    return ORDER_CHANGES_SQL
+
+
+def _all_at_sql() -> str:
+    from tidemark.operators.state import _all_orders_sql
+
+    return _all_orders_sql(_CUT_SQL)
+
+
+RECENT_ORDERS_SQL = f"""
+WITH o AS ({_all_at_sql()})
+SELECT order_id, status, total_amount AS amount, created_at FROM o ORDER BY created_at DESC, order_id DESC LIMIT 50
+"""
+
+CANCEL_RATE_DAILY_SQL = f"""
+WITH o AS ({_all_at_sql()})
+SELECT CAST(first_created AS DATE) AS day, count(*) FILTER (WHERE status = 'cancelled') AS cancelled, count(*) AS total,
+       round_even(count(*) FILTER (WHERE status = 'cancelled') * 100.0 / count(*), 2) AS cancel_rate_pct
+FROM o WHERE first_created IS NOT NULL GROUP BY 1 ORDER BY 1 DESC
+"""
+
+RECENT_HISTORY_SQL = f"""
+SELECT order_id, event_time, op, status, total_amount, is_deleted, _version
+FROM ({_cut_log_sql('ORDER_CHANGES_SQL')}) ORDER BY event_time DESC, order_id DESC, _version DESC LIMIT 30
+"""
+
+REVENUE_LAST_HOUR_SQL = f"""
+SELECT minute AS time, revenue, order_count AS orders FROM ({_REVENUE_ROLLUP_SQL})
+WHERE minute >= {_AS_OF_SQL} - INTERVAL 1 HOUR ORDER BY 1
+"""
+
+_PAYMENT_ROLLUP_SQL = f"""
+SELECT date_trunc('hour', created_at) AS hour, status, count(*) AS payment_count,
+       CAST(sum(amount) AS DECIMAL(18, 2)) AS total_amount
+FROM ({_cut_log_sql('FACT_PAYMENTS_SQL')}) WHERE is_deleted = 0 GROUP BY 1, 2
+"""
+
+PAYMENT_SUCCESS_24H_SQL = f"""
+WITH t AS (
+    SELECT coalesce(sum(payment_count) FILTER (WHERE status = 'success'), 0) AS s,
+           coalesce(sum(payment_count) FILTER (WHERE status = 'failed'), 0) AS f
+    FROM ({_PAYMENT_ROLLUP_SQL}) WHERE hour >= {_AS_OF_SQL} - INTERVAL 24 HOUR
+)
+SELECT CASE WHEN s + f = 0 THEN NULL ELSE round_even(s * 100.0 / (s + f), 2) END AS success_rate_pct FROM t
+"""
+
+PAYMENT_STATUS_RECENT_SQL = f"""
+SELECT hour, status, payment_count, total_amount FROM ({_PAYMENT_ROLLUP_SQL}) ORDER BY hour DESC, status LIMIT 20
+"""
+
+REBUILD_ROLLUPS_SQL = f"""
+SELECT 'revenue_per_minute' AS rollup, minute AS bucket, CAST(NULL AS BIGINT) AS product_id, CAST(NULL AS VARCHAR) AS status,
+       order_count AS events, revenue AS amount FROM ({_REVENUE_ROLLUP_SQL})
+UNION ALL
+SELECT 'product_sales_daily', CAST(CAST(event_time AS DATE) AS TIMESTAMP), product_id, NULL,
+       CAST(sum(quantity) AS BIGINT), CAST(sum(revenue) AS DECIMAL(18, 2))
+FROM ({_cut_log_sql('FACT_ORDER_ITEMS_SQL')}) WHERE is_deleted = 0 GROUP BY 2, 3
+UNION ALL
+SELECT 'payment_status_hourly', hour, NULL, status, payment_count, total_amount FROM ({_PAYMENT_ROLLUP_SQL})
+"""
+
+LIFECYCLE_DURATIONS_SQL = f"""
+WITH log AS ({_order_changes_sql()}),
+w AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _version DESC, is_deleted DESC, event_time DESC) AS rn FROM log),
+nd AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _version DESC, event_time DESC, created_at DESC) AS rn
+       FROM log WHERE is_deleted = 0)
+SELECT nd.order_id, nd.created_at,
+       (SELECT min(event_time) FROM log l WHERE l.order_id = nd.order_id AND l.is_deleted = 0 AND l.status = 'paid') AS first_paid_at,
+       (SELECT min(event_time) FROM log l WHERE l.order_id = nd.order_id AND l.is_deleted = 0 AND l.status = 'shipped') AS first_shipped_at,
+       (SELECT min(event_time) FROM log l WHERE l.order_id = nd.order_id AND l.is_deleted = 0 AND l.status = 'delivered') AS first_delivered_at,
+       (SELECT min(event_time) FROM log l WHERE l.order_id = nd.order_id AND l.is_deleted = 0 AND l.status = 'cancelled') AS first_cancelled_at,
+       w.is_deleted = 1 AS deleted
+FROM nd JOIN w ON w.order_id = nd.order_id AND w.rn = 1
+WHERE nd.rn = 1
+"""

@@ -363,6 +363,7 @@ SELECT *,
          WHEN im IS NULL OR json_type(im) <> 'OBJECT' OR coalesce(json_type(im, '$.id'), '') NOT IN ('UBIGINT', 'BIGINT') THEN 'missing_key'
          WHEN NOT ({_sql_ts_ok('created_at')} AND {_sql_ts_ok('updated_at')}) THEN 'bad_timestamp' END AS reason,
     TRY_CAST(json_extract_string(e, '$.source.lsn') AS BIGINT) AS lsn,
+    TRY_CAST(json_extract_string(e, '$.source.txId') AS BIGINT) AS tx_id,
     TRY_CAST(json_extract_string(e, '$.ts_ms') AS BIGINT) AS ts_ms
 FROM img
 """
@@ -389,6 +390,7 @@ WITH classified AS ({classified_sql(tables)}),
 good AS (
     SELECT *, CAST(json_extract_string(im, '$.id') AS BIGINT) AS row_id,
         CASE WHEN lsn IS NOT NULL AND lsn <> 0 THEN lsn ELSE ts_ms END AS _version,
+        CASE WHEN lsn IS NOT NULL AND lsn <> 0 THEN 'lsn' ELSE 'ts_ms' END AS version_source,
         epoch_ms(ts_ms) AS event_time
     FROM classified WHERE reason IS NULL AND op IN ('c', 'u', 'd', 'r')
 )
@@ -440,3 +442,54 @@ records AS (
 SELECT n.table_name, count(r.topic) AS records
 FROM names n LEFT JOIN records r USING (table_name) GROUP BY n.table_name
 """
+
+
+def _good_records_sql() -> str:
+    return f"""
+WITH classified AS ({classified_sql()})
+SELECT *, CAST(json_extract_string(im, '$.id') AS BIGINT) AS row_id,
+    CASE WHEN lsn IS NOT NULL AND lsn <> 0 THEN lsn ELSE ts_ms END AS _version,
+    CASE WHEN lsn IS NOT NULL AND lsn <> 0 THEN 'lsn' ELSE 'ts_ms' END AS version_source,
+    epoch_ms(ts_ms) AS event_time
+FROM classified WHERE reason IS NULL AND op IN ('c', 'u', 'd', 'r')
+"""
+
+
+def _key_only_sql() -> str:
+    cases = []
+    for spec in SHOP_TABLES.values():
+        nulls = " AND ".join(f"json_extract_string(im, '$.{n}') IS NULL" for n in spec.field_names if n != "id")
+        cases.append(f"WHEN '{spec.table}' THEN ({nulls})")
+    return "CASE table_name " + " ".join(cases) + " END"
+
+
+# DuckDB SQL for the per-record views of the parse: envelope fields, row image and version.
+PARSE_ENVELOPE_SQL = f"""
+SELECT topic, "partition", "offset", table_name, op, row_id, ts_ms, lsn, tx_id, event_time
+FROM ({_good_records_sql()})
+"""
+
+ROW_IMAGE_SQL = f"""
+SELECT topic, "partition", "offset", row_id, CASE WHEN op = 'd' THEN 'before' ELSE 'after' END AS image_side,
+       CASE WHEN op = 'd' THEN 1 ELSE 0 END AS is_deleted, {_key_only_sql()} AS key_only
+FROM ({_good_records_sql()})
+"""
+
+VERSION_SQL = f"""
+SELECT topic, "partition", "offset", _version, version_source FROM ({_good_records_sql()})
+"""
+
+SOURCE_RAW_SQL = f"""
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", msg_key, message,
+       received_at AT TIME ZONE 'UTC' AS received_at
+FROM cdc_messages WHERE topic IN ({", ".join(f"'{TOPIC_PREFIX}{t}'" for t in DEFAULT_INCLUDE)})
+"""
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS metric, count(*) AS value FROM ({sql})"
+    for name, sql in (
+        ("dim_customers", DIM_CUSTOMERS_SQL), ("dim_products", DIM_PRODUCTS_SQL), ("fact_orders", ORDER_CHANGES_SQL),
+        ("order_status_history", ORDER_CHANGES_SQL), ("fact_order_items", FACT_ORDER_ITEMS_SQL),
+        ("fact_payments", FACT_PAYMENTS_SQL), ("fact_inventory_events", INVENTORY_LEDGER_SQL),
+    )
+)

@@ -367,3 +367,39 @@ SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
          AS with_stacktrace
 FROM records GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
+
+
+def _changes_sql() -> str:
+    from tidemark.operators.decode import changes_sql
+
+    return changes_sql()
+
+
+def _dead_letter_sql() -> str:
+    from tidemark.operators.decode import DEAD_LETTER_SQL
+
+    return DEAD_LETTER_SQL
+
+
+DEAD_LETTER_SUMMARY_SQL = f"""
+WITH dead AS ({_dead_letter_sql()})
+SELECT split_part(topic, '.', -1) AS table_name, reason, count(*) AS records,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM dead GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+MOST_CHANGED_KEYS_SQL = f"""
+SELECT table_name, row_id, count(*) AS versions, min(event_time) AS first_event, max(event_time) AS last_event
+FROM ({_changes_sql()}) GROUP BY 1, 2 ORDER BY versions DESC, table_name, row_id LIMIT 20
+"""
+
+VERSION_ANOMALIES_SQL = f"""
+WITH per_version AS (
+    SELECT table_name, row_id, _version, count(*) AS changes,
+           bool_or(version_source = 'ts_ms') AS fallback, count(DISTINCT op) AS ops
+    FROM ({_changes_sql()}) GROUP BY 1, 2, 3
+)
+SELECT table_name, row_id, _version, 'fallback_version' AS anomaly, changes FROM per_version WHERE fallback
+UNION ALL
+SELECT table_name, row_id, _version, 'version_tie', changes FROM per_version WHERE ops >= 2
+"""

@@ -176,7 +176,7 @@ WITH fact_orders AS ({ORDER_CHANGES_SQL}),
 log AS (SELECT * FROM fact_orders {cut}),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY order_id
-        ORDER BY _version DESC, is_deleted DESC, event_time DESC, customer_id DESC, status DESC,
+        ORDER BY _version DESC, is_deleted DESC, event_time DESC, op DESC, customer_id DESC, status DESC,
                  total_amount DESC, created_at DESC, updated_at DESC) AS rn
     FROM log
 )
@@ -190,3 +190,28 @@ LATEST_ORDERS_SQL = _latest_orders_sql()
 
 # DuckDB SQL for the live orders at 2026-11-10 00:00 UTC (time travel over the order history).
 STATE_AS_OF_SQL = _latest_orders_sql("WHERE event_time <= TIMESTAMP '2026-11-10 00:00:00'")
+
+
+def _all_orders_sql(cut: str = "") -> str:
+    """Every order's winner, deleted ones carrying their last live data (DuckDB)."""
+    from tidemark.operators.decode import ORDER_CHANGES_SQL
+
+    data = ("customer_id", "status", "total_amount", "created_at", "updated_at")
+    pick = ", ".join(f"CASE WHEN w.is_deleted = 1 AND nd.order_id IS NOT NULL THEN nd.{c} ELSE w.{c} END AS {c}" for c in data)
+    return f"""
+WITH log AS (SELECT * FROM ({ORDER_CHANGES_SQL}) {cut}),
+w AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _version DESC, is_deleted DESC, event_time DESC,
+        op DESC, customer_id DESC, status DESC, total_amount DESC, created_at DESC, updated_at DESC) AS rn
+    FROM log
+),
+nd AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _version DESC, event_time DESC,
+        customer_id DESC, status DESC, total_amount DESC, created_at DESC, updated_at DESC) AS rn
+    FROM log WHERE is_deleted = 0
+)
+SELECT w.order_id, {pick}, w._version, w.is_deleted,
+       (SELECT min(created_at) FROM log l WHERE l.order_id = w.order_id AND l.is_deleted = 0) AS first_created
+FROM w LEFT JOIN nd ON nd.order_id = w.order_id AND nd.rn = 1
+WHERE w.rn = 1
+"""
