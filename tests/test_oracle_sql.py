@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from tidemark import jobs
-from tidemark.operators import analytics, catalog, decode, monitoring, rollups, state
+from tidemark.operators import analytics, catalog, decode, inventory, monitoring, rollups, state
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -19,6 +19,16 @@ time.tzset()
 TABLES = ("cdc_messages", "consumer_offsets", "dead_letters", "catalog_feed", "product_catalog", "customer_accounts")
 
 CASES = [
+    ("sink_partitioned_table", decode.ORDERS_BY_MONTH_SQL),
+    ("order_status_history", decode.ORDER_HISTORY_SQL),
+    ("incomplete_transactions", decode.INCOMPLETE_TRANSACTIONS_SQL),
+    ("merge_rollup", rollups.MERGED_REVENUE_SQL),
+    ("cdc_snapshot_backfill", state.SNAPSHOT_BACKFILL_SQL),
+    ("duplicate_customers", state.DUPLICATE_CUSTOMERS_SQL),
+    ("status_now_vs_past", analytics.STATUS_NOW_VS_PAST_SQL),
+    ("failed_payment_bursts", analytics.FAILED_PAYMENT_BURSTS_SQL),
+    ("payment_method_mix_daily", analytics.PAYMENT_METHOD_MIX_DAILY_SQL),
+    ("stock_balance", inventory.STOCK_BALANCE_SQL),
     ("recent_orders", analytics.RECENT_ORDERS_SQL),
     ("cancel_rate_daily", analytics.CANCEL_RATE_DAILY_SQL),
     ("recent_history", analytics.RECENT_HISTORY_SQL),
@@ -72,6 +82,8 @@ def _norm(v):
         return v
     if isinstance(v, float):
         return round(v, 6)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

@@ -619,3 +619,59 @@ SELECT nd.order_id, nd.created_at,
 FROM nd JOIN w ON w.order_id = nd.order_id AND w.rn = 1
 WHERE nd.rn = 1
 """
+
+STATUS_NOW_VS_PAST_SQL = f"""
+SELECT 'current' AS snapshot, status, count(*) AS orders FROM ({_live_at_sql('2026-11-17 18:00:00')}) GROUP BY status
+UNION ALL
+SELECT '5 minutes ago', status, count(*) FROM ({_live_at_sql('2026-11-17 17:55:00')}) GROUP BY status
+"""
+
+
+def _all_orders_full_sql() -> str:
+    from tidemark.operators.state import _all_orders_sql
+
+    return _all_orders_sql(_CUT_SQL)
+
+
+def _payments_all_sql() -> str:
+    from tidemark.operators.decode import FACT_PAYMENTS_SQL
+
+    return f"""
+WITH log AS (SELECT * FROM ({FACT_PAYMENTS_SQL}) {_CUT_SQL}),
+w AS (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY _version DESC, is_deleted DESC, event_time DESC,
+        op DESC, order_id DESC, status DESC, created_at DESC) AS rn FROM log),
+nd AS (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY _version DESC, event_time DESC,
+        order_id DESC, status DESC, created_at DESC) AS rn FROM log WHERE is_deleted = 0)
+SELECT w.payment_id,
+       CASE WHEN w.is_deleted = 1 AND nd.payment_id IS NOT NULL THEN nd.order_id ELSE w.order_id END AS order_id,
+       CASE WHEN w.is_deleted = 1 AND nd.payment_id IS NOT NULL THEN nd.status ELSE w.status END AS status,
+       CASE WHEN w.is_deleted = 1 AND nd.payment_id IS NOT NULL THEN nd.created_at ELSE w.created_at END AS created_at
+FROM w LEFT JOIN nd ON nd.payment_id = w.payment_id AND nd.rn = 1 WHERE w.rn = 1
+"""
+
+
+FAILED_PAYMENT_BURSTS_SQL = f"""
+WITH p AS ({_payments_all_sql()}), o AS ({_all_orders_full_sql()}),
+per_customer AS (
+    SELECT o.customer_id, count(*) AS failed_payments, min(p.created_at) AS first_failed, max(p.created_at) AS last_failed
+    FROM p JOIN o USING (order_id) WHERE p.status = 'failed' GROUP BY o.customer_id
+)
+SELECT * FROM per_customer
+WHERE failed_payments >= 5
+  AND date_diff('minute', date_trunc('minute', first_failed), date_trunc('minute', last_failed)) <= 30
+ORDER BY failed_payments DESC, customer_id
+"""
+
+PAYMENT_METHOD_MIX_DAILY_SQL = f"""
+WITH log AS (SELECT * FROM ({_cut_log_sql('FACT_PAYMENTS_SQL')})),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY _version DESC, is_deleted DESC, event_time DESC,
+        op DESC, order_id DESC, method DESC, status DESC, amount DESC, created_at DESC, updated_at DESC) AS rn FROM log),
+cur AS (SELECT * FROM ranked WHERE rn = 1 AND is_deleted = 0)
+SELECT CAST(created_at AS DATE) AS day, method, count(*) AS payments,
+       count(*) FILTER (WHERE status = 'success') AS success, count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'pending') AS pending, CAST(sum(amount) AS DECIMAL(18, 2)) AS amount,
+       CASE WHEN count(*) FILTER (WHERE status IN ('success', 'failed')) = 0 THEN NULL
+            ELSE round_even(count(*) FILTER (WHERE status = 'success') * 100.0
+                            / count(*) FILTER (WHERE status IN ('success', 'failed')), 2) END AS success_rate_pct
+FROM cur GROUP BY 1, 2 ORDER BY 1, 2
+"""

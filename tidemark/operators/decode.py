@@ -493,3 +493,26 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
         ("fact_payments", FACT_PAYMENTS_SQL), ("fact_inventory_events", INVENTORY_LEDGER_SQL),
     )
 )
+
+# DuckDB SQL for the month-partitioned copy of the order fact and the order history.
+ORDERS_BY_MONTH_SQL = f"""
+SELECT *, CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS yyyymm FROM ({ORDER_CHANGES_SQL})
+"""
+
+ORDER_HISTORY_SQL = f"""
+SELECT order_id, customer_id, status, total_amount, created_at, updated_at, event_time, op, _version, is_deleted
+FROM ({ORDER_CHANGES_SQL})
+"""
+
+INCOMPLETE_TRANSACTIONS_SQL = f"""
+WITH changes AS ({changes_sql()}),
+orders AS (SELECT DISTINCT row_id AS order_id, tx_id FROM changes WHERE table_name = 'orders' AND op = 'c' AND tx_id IS NOT NULL),
+parts AS (
+    SELECT tx_id, count(*) FILTER (WHERE table_name = 'order_items') AS items,
+           count(*) FILTER (WHERE table_name = 'payments') AS payments
+    FROM changes WHERE op = 'c' AND tx_id IS NOT NULL AND table_name IN ('order_items', 'payments') GROUP BY tx_id
+)
+SELECT o.order_id, o.tx_id, coalesce(p.items, 0) AS items, coalesce(p.payments, 0) AS payments
+FROM orders o LEFT JOIN parts p USING (tx_id)
+WHERE coalesce(p.items, 0) = 0 OR coalesce(p.payments, 0) = 0
+"""

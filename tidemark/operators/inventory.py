@@ -75,3 +75,25 @@ def stock_drift(catalog: DataFrame, dim_products: DataFrame, ledger: DataFrame)
         .filter(F.col("reported_stock").isNotNull() & (F.col("difference") != 0))
         .orderBy("product_id")
     )
+
+
+def _ledger_sql() -> str:
+    from tidemark.operators.decode import INVENTORY_LEDGER_SQL
+
+    return INVENTORY_LEDGER_SQL
+
+
+# DuckDB SQL for the floored running stock per product (S - least(0, running min of S)).
+STOCK_BALANCE_SQL = f"""
+WITH e AS ({_ledger_sql()}),
+s AS (
+    SELECT e.product_id, e.event_id, e.created_at,
+           coalesce(c.stock_qty, 0) + sum(e.change_qty) OVER w AS s
+    FROM e LEFT JOIN product_catalog c ON c.id = e.product_id
+    WINDOW w AS (PARTITION BY e.product_id ORDER BY e.created_at, e.event_id ROWS UNBOUNDED PRECEDING)
+)
+SELECT product_id, event_id, created_at,
+       CAST(s - least(0, min(s) OVER (PARTITION BY product_id ORDER BY created_at, event_id ROWS UNBOUNDED PRECEDING)) AS BIGINT)
+         AS stock_qty
+FROM s
+"""

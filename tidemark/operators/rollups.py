@@ -132,3 +132,6 @@ PAYMENT_STATUS_HOURLY_SQL = _rollup_sql(
     "date_trunc('hour', created_at) AS hour, status, count(*) AS payment_count, "
     "CAST(sum(amount) AS DECIMAL(18, 2)) AS total_amount",
     "is_deleted = 0", "1, 2")
+
+# The merged partial rollups equal the whole-log rollup, so the same statement states both.
+MERGED_REVENUE_SQL = REVENUE_PER_MINUTE_SQL

@@ -215,3 +215,36 @@ SELECT w.order_id, {pick}, w._version, w.is_deleted,
 FROM w LEFT JOIN nd ON nd.order_id = w.order_id AND nd.rn = 1
 WHERE w.rn = 1
 """
+
+
+def _customer_versions_sql() -> str:
+    from tidemark.operators.decode import DIM_CUSTOMERS_SQL
+
+    return f"""
+SELECT id, email, full_name, country, created_at AT TIME ZONE 'UTC' AS created_at,
+       updated_at AT TIME ZONE 'UTC' AS updated_at, 80000000000000 AS _version, 0 AS is_deleted,
+       TIMESTAMP '2026-10-18 00:00:00' AS event_time, 0 AS src
+FROM customer_accounts
+UNION ALL
+SELECT id, email, full_name, country, created_at, updated_at, _version, is_deleted, event_time, 1 AS src
+FROM ({DIM_CUSTOMERS_SQL})
+"""
+
+
+# DuckDB SQL for the customer dimension seeded from the snapshot export.
+SNAPSHOT_BACKFILL_SQL = f"""
+WITH v AS ({_customer_versions_sql()}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, is_deleted DESC, event_time DESC, src DESC,
+        email DESC, full_name DESC, country DESC, created_at DESC, updated_at DESC) AS rn
+    FROM v
+)
+SELECT id, email, full_name, country, created_at, updated_at, _version FROM ranked WHERE rn = 1 AND is_deleted = 0
+"""
+
+DUPLICATE_CUSTOMERS_SQL = f"""
+WITH cur AS ({SNAPSHOT_BACKFILL_SQL})
+SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS normalized_email, count(*) AS customers,
+       list_sort(list(id)) AS customer_ids
+FROM cur GROUP BY 1 HAVING count(*) >= 2 ORDER BY 1
+"""
