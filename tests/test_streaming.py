@@ -61,3 +61,39 @@ def test_retried_batch_replaces_its_output(spark, sample_dir, tmp_path):
     ingest_batch(spark, raw, store, 1)
     batch = {r.target: r.rows for r in jobs.ingest_change_topics(spark, sample_dir).collect()}
     assert {r.target: r.rows for r in target_counts(spark, store).collect()} == batch
+
+
+def test_out_of_order_versions_across_batches(spark, tmp_path):
+    """Made-up order changes delivered in three files, newest versions first."""
+    import json
+    from datetime import datetime, timezone
+
+    def msg(order, op, lsn, status):
+        img = {"id": order, "customer_id": 1, "status": status, "total_amount": "5.00",
+               "created_at": "2026-11-01T00:00:00Z", "updated_at": "2026-11-01T00:00:00Z"}
+        env = {"before": img if op == "d" else None, "after": None if op == "d" else img, "op": op,
+               "ts_ms": 1793500000000 + lsn, "source": {"lsn": lsn}}
+        return json.dumps({"payload": env})
+
+    files = [
+        # Order 1 is deleted first; order 2 reaches 'shipped'.
+        [(1, 0, msg(1, "d", 300, None)), (2, 0, msg(2, "u", 250, "shipped"))],
+        # Late lower versions of both, and a repeat of the delete at the same offset.
+        [(1, 1, msg(1, "u", 200, "paid")), (2, 1, msg(2, "u", 150, "paid")), (1, 0, msg(1, "d", 300, None))],
+        # The inserts arrive last.
+        [(1, 2, msg(1, "c", 100, "pending")), (2, 2, msg(2, "c", 90, "pending"))],
+    ]
+    land = tmp_path / "land"
+    when = datetime(2026, 11, 2, tzinfo=timezone.utc)
+    for i, rows in enumerate(files):
+        data = [("shop.public.orders", 0, order * 10 + offset, None, text, when) for order, offset, text in rows]
+        spark.createDataFrame(data, "topic string, partition int, offset bigint, msg_key string, message string, received_at timestamp") \
+            .coalesce(1).write.parquet(str(land / f"file-{i}"))
+    store = Store(spark, str(tmp_path / "store"))
+    run_until_caught_up(spark, str(land) + "/*/*.parquet", store, str(tmp_path / "ck"),
+                        followers=[followers.LatestStateFollower(compact_every=1)], max_files_per_trigger=1)
+    live = {r.order_id: (r.status, r._version) for r in followers.current_orders(spark, store).collect()}
+    assert live == {2: ("shipped", 250)}
+    every = {r.order_id: (r.status, r.is_deleted) for r in followers.current_orders(spark, store, include_deleted=True).collect()}
+    assert every == {1: ("paid", 1), 2: ("shipped", 0)}
+    assert store.read_data("fact_orders").count() == 6

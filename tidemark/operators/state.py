@@ -248,3 +248,41 @@ SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS normalized_email,
        list_sort(list(id)) AS customer_ids
 FROM cur GROUP BY 1 HAVING count(*) >= 2 ORDER BY 1
 """
+
+
+CARRIED = ("_carried_version", "_carried_time")
+
+
+def compact_carrying(log: DataFrame, key: str) -> DataFrame:
+    """:func:`compact`, plus the version and commit time of the data a delete marker carries.
+
+    A table that is compacted again and again (a maintained current-state table) needs them: when a
+    late live version arrives after compaction, it must compete with the carried data by version,
+    which the bare marker no longer shows.
+    """
+    cols = [c for c in data_of(log, key) if c not in CARRIED]
+    grouped = log.groupBy(key).agg(
+        F.max(F.struct("_version", "is_deleted", "event_time", "op", *cols)).alias("_w"),
+        F.max(F.when(F.col("is_deleted") == 0, F.struct("_version", "event_time", *cols))).alias("_nd"),
+    )
+    carried = (F.col("_w.is_deleted") == 1) & F.col("_nd").isNotNull()
+    return grouped.select(
+        key,
+        *[F.when(carried, F.col(f"_nd.{c}")).otherwise(F.col(f"_w.{c}")).alias(c) for c in cols],
+        *[F.col(f"_w.{c}").alias(c) for c in ("_version", "is_deleted", "event_time", "op")],
+        F.when(carried, F.col("_nd._version")).alias("_carried_version"),
+        F.when(carried, F.col("_nd.event_time")).alias("_carried_time"),
+    )
+
+
+def expand_carried(compacted: DataFrame, key: str) -> DataFrame:
+    """Compacted rows back into log rows: a carrying marker also yields its carried live version."""
+    extra = {key, "_version", "is_deleted", "event_time", "op", *CARRIED, "through_batch"}
+    cols = [c for c in compacted.columns if c not in extra]
+    markers = compacted.drop(*CARRIED, "through_batch")
+    live = compacted.filter(F.col("_carried_version").isNotNull()).select(
+        key, *cols,
+        F.col("_carried_version").alias("_version"), F.lit(0).alias("is_deleted"),
+        F.col("_carried_time").alias("event_time"), F.lit("u").alias("op"),
+    )
+    return markers.unionByName(live)

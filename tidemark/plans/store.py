@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,18 +85,32 @@ class Store:
         ids = [int(n.split("=")[1]) for n in _fs_children(self.spark, self.path("_commits"), "batch_id=")]
         return max(ids) + 1 if ids else 0
 
-    def read(self, name: str, schema=None) -> DataFrame | None:
-        """Rows of committed batches of a target, without the store's bookkeeping columns."""
+    def _scan(self, name: str) -> DataFrame | None:
+        """The table's files, or None while it has none (a batch with no rows writes no file)."""
         if not _exists(self.spark, self.path(name)):
             return None
-        df = self.spark.read.parquet(self.path(name))
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException as err:
+            if "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+
+    def read(self, name: str) -> DataFrame | None:
+        """Rows of committed batches of a target (with its batch and partition columns)."""
+        df = self._scan(name)
+        if df is None:
+            return None
         return df.join(F.broadcast(self.committed()), "batch_id", "left_semi")
 
     def files(self, name: str) -> DataFrame:
         """Per stored row, the data file holding it and the file's size (committed batches only)."""
-        df = self.spark.read.parquet(self.path(name)).select(
-            "batch_id", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"))
-        return df.join(F.broadcast(self.committed()), "batch_id", "left_semi")
+        df = self._scan(name)
+        if df is None:
+            return self.spark.createDataFrame([], "file_path string, file_size bigint")
+        df = df.select("batch_id", F.col("_metadata.file_path").alias("file_path"),
+                       F.col("_metadata.file_size").alias("file_size"))
+        return df.join(F.broadcast(self.committed()), "batch_id", "left_semi").drop("batch_id")
 
     def read_data(self, name: str) -> DataFrame | None:
         df = self.read(name)

@@ -19,7 +19,8 @@ class LatestStateFollower:
     """Keep the current order table: upserts and deletes by version, compacted now and then.
 
     The maintained table is a compacted generation (one row per order, delete markers kept with
-    the data of their last live version) plus the order changes of batches committed since.
+    the data of their last live version and that version's number) plus the order changes of
+    batches committed since.
     Every ``compact_every`` batches a new generation folds those changes in; readers switch to it
     only once it is complete. Because the winner is chosen by version, a lower version arriving
     after a higher one never replaces it, and a late version never revives a deleted order.
@@ -54,8 +55,8 @@ def compact_orders(spark: SparkSession, store: Store) -> None:
         return
     rows = tail.drop("batch_id")
     if base is not None:
-        rows = base.drop("through_batch").unionByName(rows)
-    compacted = state.compact(rows, "order_id").withColumn("through_batch", F.lit(through).cast("bigint"))
+        rows = state.expand_carried(base, "order_id").unionByName(rows)
+    compacted = state.compact_carrying(rows, "order_id").withColumn("through_batch", F.lit(through).cast("bigint"))
     store.write_generation(compacted, ORDER_STATE)
 
 
@@ -64,7 +65,7 @@ def current_orders(spark: SparkSession, store: Store, include_deleted: bool = Fa
     base, tail = _base_and_tail(spark, store)
     rows = tail.drop("batch_id") if "batch_id" in tail.columns else None
     if base is not None:
-        b = base.drop("through_batch")
+        b = state.expand_carried(base, "order_id")
         rows = b if rows is None else b.unionByName(rows)
     return state.latest_orders(rows, include_deleted)
 
