@@ -14,6 +14,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators import analytics, catalog, decode, inventory, monitoring, quality, rollups, state
 from tidemark.plans import dashboards
@@ -44,7 +45,9 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, month_of: str | None
     store = _store(spark, name)
     store.write_batch(df, name, 0, month_of=month_of, sort_by=sort_by)
     store.commit(0)
-    return store.read_data(name)
+    out = store.read_data(name)
+    # An empty result writes no data file; its answer is the empty table.
+    return out if out is not None else spark.createDataFrame([], df.schema)
 
 
 # ---- raw records and decoding ------------------------------------------------------------------
@@ -99,7 +102,7 @@ def sink_partitioned_table(spark: SparkSession, data_dir: str, months=None) -> D
     rows = _log(spark, data_dir).fact_orders()
     append_new(spark, rows, path, ["order_id", "_version", "op"], "created_at", sort_by=["order_id"])
     append_new(spark, rows, path, ["order_id", "_version", "op"], "created_at", sort_by=["order_id"])
-    return scan_months(spark, path, months)
+    return scan_months(spark, path, months, schema=rows.schema.add("yyyymm", T.IntegerType()))
 
 
 def _decoded(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
@@ -138,7 +141,7 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _log(spark, data_dir).history()
     for _ in range(2):
         append_new(spark, rows, path, ["order_id", "_version", "op"], "event_time", sort_by=["order_id"])
-    return spark.read.parquet(path).drop("yyyymm")
+    return scan_months(spark, path, schema=rows.schema.add("yyyymm", T.IntegerType())).drop("yyyymm")
 
 
 def dim_customers_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +162,10 @@ def state_as_of(spark: SparkSession, data_dir: str, t=PAST) -> DataFrame:
 def compact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the order table to one row per order as a new generation, then read it."""
     store = _store(spark, "fact_orders_compacted")
-    store.write_generation(state.compact(_log(spark, data_dir).fact_orders(), "order_id"), "fact_orders")
-    return store.current_generation("fact_orders")
+    compacted = state.compact(_log(spark, data_dir).fact_orders(), "order_id")
+    store.write_generation(compacted, "fact_orders")
+    out = store.current_generation("fact_orders")
+    return out if out is not None else spark.createDataFrame([], compacted.schema)
 
 
 def merge_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,9 +380,12 @@ def insert_if_absent(spark, data_dir):
     target = read_table(spark, data_dir, "product_catalog")
     feed = read_table(spark, data_dir, "catalog_feed")
     store = _store(spark, "catalog_load")
-    store.write_batch(catalog.new_catalog_rows(target, feed), "catalog_additions", 0)
+    additions = catalog.new_catalog_rows(target, feed)
+    store.write_batch(additions, "catalog_additions", 0)
     store.commit(0)
     added = store.read_data("catalog_additions")
+    if added is None:
+        added = spark.createDataFrame([], additions.schema)
     existing = target.select(
         catalog.normalize_sku(F.col("sku")).alias("sku"), "name", "category", "price", "stock_qty",
         F.lit("catalog").alias("origin"))

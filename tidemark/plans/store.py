@@ -36,6 +36,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None when the folder is missing or holds no data file yet."""
+    if not _exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def with_month(df: DataFrame, column: str) -> DataFrame:
     """Add ``yyyymm`` (year * 100 + month, UTC) of a timestamp column."""
     return df.withColumn("yyyymm", (F.year(column) * 100 + F.month(column)).cast("int"))
@@ -134,7 +146,12 @@ class Store:
         for g in gens:
             path = f"{self.path(name)}/generation={g}"
             if _exists(self.spark, f"{path}/_SUCCESS"):
-                return self.spark.read.parquet(path)
+                try:
+                    return self.spark.read.parquet(path)
+                except AnalysisException as err:
+                    if "UNABLE_TO_INFER_SCHEMA" in str(err):
+                        return None
+                    raise
         return None
 
     # ---- plain tables ------------------------------------------------------------------------
@@ -155,16 +172,24 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]
     to those partitions.
     """
     rows = with_month(df, month_of)
-    if _exists(spark, path):
+    existing = read_parquet(spark, path)
+    if existing is not None:
         months = rows.select("yyyymm").distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(months), "yyyymm", "left_semi").select(*key)
+        stored = existing.join(F.broadcast(months), "yyyymm", "left_semi").select(*key)
         rows = rows.join(stored, list(key), "left_anti")
     rows.sortWithinPartitions("yyyymm", *sort_by).write.mode("append").partitionBy("yyyymm").parquet(path)
 
 
-def scan_months(spark: SparkSession, path: str, months: Sequence[int] | None = None) -> DataFrame:
-    """Read a month-partitioned table; a month list becomes a partition filter (pruned scan)."""
-    df = spark.read.parquet(path)
+def scan_months(spark: SparkSession, path: str, months: Sequence[int] | None = None, schema=None) -> DataFrame:
+    """Read a month-partitioned table; a month list becomes a partition filter (pruned scan).
+
+    ``schema`` (with ``yyyymm``) answers for a table that has no data file yet.
+    """
+    df = read_parquet(spark, path)
+    if df is None:
+        if schema is None:
+            raise FileNotFoundError(path)
+        df = spark.createDataFrame([], schema)
     if months is not None:
         df = df.filter(F.col("yyyymm").isin([int(m) for m in months]))
     return df

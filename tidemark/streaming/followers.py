@@ -67,6 +67,9 @@ def current_orders(spark: SparkSession, store: Store, include_deleted: bool = Fa
     if base is not None:
         b = state.expand_carried(base, "order_id")
         rows = b if rows is None else b.unionByName(rows)
+    if rows is None:
+        return spark.createDataFrame([], "order_id bigint, customer_id bigint, status string, total_amount decimal(12,2), "
+                                         "created_at timestamp, updated_at timestamp, _version bigint, is_deleted int")
     return state.latest_orders(rows, include_deleted)
 
 

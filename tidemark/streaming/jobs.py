@@ -10,14 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.ingest import _write_targets, target_counts
-from tidemark.plans.shop import ShopLog
+from tidemark.operators import decode, rollups
+from tidemark.plans.ingest import ROLLUPS, _write_targets, target_counts
 from tidemark.plans.store import Store
 from tidemark.session import prepare, run_dir
 from tidemark.sources import table_path
 from tidemark.streaming import followers
 from tidemark.streaming.ingest import run_until_caught_up
-from tidemark.operators import decode
+
+_ROLLUP_SCHEMAS = {
+    "agg_revenue_per_minute": "minute timestamp, order_count bigint, revenue decimal(18,2)",
+    "agg_product_sales_daily": "day date, product_id bigint, units_sold bigint, revenue decimal(18,2)",
+    "agg_payment_status_hourly": "hour timestamp, status string, payment_count bigint, total_amount decimal(18,2)",
+}
 
 
 def _fresh(spark: SparkSession, name: str) -> tuple[Store, str]:
@@ -50,13 +55,23 @@ def stream_tumbling_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute, hour and day rollups kept from per-batch partials, merged on read."""
     store, checkpoint = _fresh(spark, "stream-rollups")
     run_until_caught_up(spark, _source(data_dir), store, checkpoint)
-    return ShopLog(spark, stored=_stored_tables(store)).rollups_long()
+    merged = {}
+    for name in ROLLUPS:
+        partials = store.read_data(name)
+        if partials is None:
+            partials = spark.createDataFrame([], _ROLLUP_SCHEMAS[name])
+        merged[name] = rollups.merge_named(partials, name)
+    return rollups.long_form(*(merged[n] for n in ROLLUPS))
 
 
 def stream_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     store, checkpoint = _fresh(spark, "stream-dead-letter")
     run_until_caught_up(spark, _source(data_dir), store, checkpoint)
-    return store.read_data("dead_letter")
+    dead = store.read_data("dead_letter")
+    if dead is None:
+        dead = spark.createDataFrame(
+            [], "topic string, partition int, offset bigint, received_at timestamp, reason string, message string")
+    return dead
 
 
 def stream_failed_payment_bursts(spark: SparkSession, data_dir: str, min_failures: int = 5,
@@ -89,14 +104,3 @@ def _raw_schema():
     from tidemark.sources.tables import CDC_MESSAGES
 
     return CDC_MESSAGES
-
-
-def _stored_tables(store: Store) -> dict[str, DataFrame]:
-    from tidemark.plans.ingest import TARGETS
-
-    out = {}
-    for name in TARGETS:
-        df = store.read_data(name)
-        if df is not None:
-            out[name] = df
-    return out
