@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from tidemark import jobs
-from tidemark.operators import analytics, catalog, decode, inventory, monitoring, rollups, state
+from tidemark.operators import analytics, catalog, decode, inventory, monitoring, quality, rollups, state
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -19,6 +19,15 @@ time.tzset()
 TABLES = ("cdc_messages", "consumer_offsets", "dead_letters", "catalog_feed", "product_catalog", "customer_accounts")
 
 CASES = [
+    ("compact_versions", state.COMPACT_ORDERS_SQL),
+    ("top_products_today", analytics.TOP_PRODUCTS_TODAY_SQL),
+    ("customer_lifetime_value", analytics.CUSTOMER_LIFETIME_VALUE_SQL),
+    ("inventory_movement", analytics.INVENTORY_MOVEMENT_SQL),
+    ("work_backlog", quality.WORK_BACKLOG_SQL),
+    ("order_total_mismatch", quality.ORDER_TOTAL_MISMATCH_SQL),
+    ("payment_amount_mismatch", quality.PAYMENT_AMOUNT_MISMATCH_SQL),
+    ("purge_cancelled_orders", quality.PURGE_CANCELLED_ORDERS_SQL),
+    ("open_order_demand", quality.OPEN_ORDER_DEMAND_SQL),
     ("sink_partitioned_table", decode.ORDERS_BY_MONTH_SQL),
     ("order_status_history", decode.ORDER_HISTORY_SQL),
     ("incomplete_transactions", decode.INCOMPLETE_TRANSACTIONS_SQL),

@@ -675,3 +675,63 @@ SELECT CAST(created_at AS DATE) AS day, method, count(*) AS payments,
                             / count(*) FILTER (WHERE status IN ('success', 'failed')), 2) END AS success_rate_pct
 FROM cur GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def _named_sql(export: str, source: str, columns: tuple[str, ...], cut: str) -> str:
+    """Latest non-delete version per id among an export's snapshot rows and decoded rows."""
+    from tidemark.operators import decode
+
+    cols = ", ".join(columns)
+    return f"""
+SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, event_time DESC, src DESC) AS rn FROM (
+        SELECT id, {cols}, 80000000000000 AS _version, TIMESTAMP '2026-10-18 00:00:00' AS event_time, 0 AS src
+        FROM {export}
+        UNION ALL
+        SELECT id, {cols}, _version, event_time, 1 FROM ({getattr(decode, source)}) WHERE is_deleted = 0 {cut}
+    )
+) WHERE rn = 1
+"""
+
+
+TOP_PRODUCTS_TODAY_SQL = f"""
+WITH sales AS (
+    SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units_sold, CAST(sum(revenue) AS DECIMAL(18, 2)) AS revenue
+    FROM ({_cut_log_sql('FACT_ORDER_ITEMS_SQL')}) WHERE is_deleted = 0 AND CAST(event_time AS DATE) = DATE '2026-11-17'
+    GROUP BY product_id
+), names AS ({_named_sql('product_catalog', 'DIM_PRODUCTS_SQL', ('name', 'category'), f"AND event_time <= {_AS_OF_SQL}")})
+SELECT n.name AS product, n.category, CAST(sum(s.units_sold) AS BIGINT) AS units_sold,
+       CAST(sum(s.revenue) AS DECIMAL(18, 2)) AS revenue
+FROM sales s JOIN names n ON n.id = s.product_id
+GROUP BY 1, 2 ORDER BY units_sold DESC, product, category LIMIT 10
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH live AS ({_live_at_sql('2026-11-17 18:00:00')}),
+names AS ({_named_sql('customer_accounts', 'DIM_CUSTOMERS_SQL', ('full_name', 'country'), f"AND event_time <= {_AS_OF_SQL}")})
+SELECT n.full_name AS customer, n.country, CAST(sum(l.total_amount) AS DECIMAL(18, 2)) AS lifetime_value,
+       count(*) AS total_orders
+FROM live l JOIN names n ON n.id = l.customer_id
+WHERE l.status IN ('paid', 'shipped', 'delivered')
+GROUP BY 1, 2 ORDER BY lifetime_value DESC, customer, country LIMIT 20
+"""
+
+
+def _inventory_sql() -> str:
+    from tidemark.operators.decode import INVENTORY_LEDGER_SQL
+
+    return INVENTORY_LEDGER_SQL
+
+
+INVENTORY_MOVEMENT_SQL = f"""
+WITH e AS (
+    SELECT * FROM ({_inventory_sql()})
+    WHERE CAST(created_at AS DATE) = DATE '2026-11-17' AND created_at <= {_AS_OF_SQL}
+), names AS ({_named_sql('product_catalog', 'DIM_PRODUCTS_SQL', ('name',), '')})
+SELECT n.name AS product,
+       CAST(coalesce(sum(e.change_qty) FILTER (WHERE e.reason = 'sale'), 0) AS BIGINT) AS sold,
+       CAST(coalesce(sum(e.change_qty) FILTER (WHERE e.reason = 'restock'), 0) AS BIGINT) AS restocked,
+       CAST(sum(e.change_qty) AS BIGINT) AS net_change
+FROM e JOIN names n ON n.id = e.product_id
+GROUP BY 1 ORDER BY sold, product LIMIT 20
+"""

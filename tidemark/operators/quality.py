@@ -217,3 +217,68 @@ def order_wide_snapshot(cur: CurrentRows) -> DataFrame:
             F.col("p.method").alias("payment_method"),
         )
     )
+
+
+# ---- DuckDB statements of the current-row reports (at 2026-11-17 18:00 UTC, default parameters) ----
+
+_CUT_SQL = "WHERE event_time <= TIMESTAMP '2026-11-17 18:00:00'"
+
+
+def _current_sql(source: str, key: str, data: tuple[str, ...]) -> str:
+    """Live winner per key over a decoded table's statement, cut at the default instant."""
+    from tidemark.operators import decode
+
+    order = ", ".join(f"{c} DESC" for c in data)
+    return f"""
+SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _version DESC, is_deleted DESC, event_time DESC,
+        op DESC, {order}) AS rn
+    FROM ({getattr(decode, source)}) {_CUT_SQL}
+) WHERE rn = 1 AND is_deleted = 0
+"""
+
+
+_ORDERS = _current_sql("ORDER_CHANGES_SQL", "order_id", ("customer_id", "status", "total_amount", "created_at", "updated_at"))
+_ITEMS = _current_sql("FACT_ORDER_ITEMS_SQL", "order_item_id", ("order_id", "product_id", "quantity", "unit_price", "revenue"))
+_PAYMENTS = _current_sql("FACT_PAYMENTS_SQL", "payment_id",
+                         ("order_id", "method", "status", "amount", "created_at", "updated_at"))
+
+WORK_BACKLOG_SQL = f"""
+(SELECT 'settle_payment' AS queue, payment_id AS id, created_at AS since FROM ({_PAYMENTS})
+ WHERE status = 'pending' ORDER BY created_at, payment_id LIMIT 5)
+UNION ALL
+(SELECT 'ship_order', order_id, updated_at FROM ({_ORDERS}) WHERE status = 'paid' ORDER BY updated_at, order_id LIMIT 3)
+"""
+
+ORDER_TOTAL_MISMATCH_SQL = f"""
+WITH items AS (SELECT order_id, CAST(sum(revenue) AS DECIMAL(18, 2)) AS items_total, count(*) AS item_count
+               FROM ({_ITEMS}) GROUP BY order_id)
+SELECT o.order_id, o.total_amount, coalesce(i.items_total, 0) AS items_total, coalesce(i.item_count, 0) AS item_count
+FROM ({_ORDERS}) o LEFT JOIN items i USING (order_id)
+WHERE o.total_amount <> coalesce(i.items_total, 0)
+"""
+
+PAYMENT_AMOUNT_MISMATCH_SQL = f"""
+SELECT p.payment_id, p.order_id, p.amount, o.total_amount AS order_total
+FROM ({_PAYMENTS}) p JOIN ({_ORDERS}) o USING (order_id)
+WHERE p.status = 'success' AND p.amount <> o.total_amount
+"""
+
+PURGE_CANCELLED_ORDERS_SQL = f"""
+WITH selected AS (
+    SELECT order_id FROM ({_ORDERS})
+    WHERE status = 'cancelled' AND updated_at < TIMESTAMP '2026-11-17 18:00:00' - INTERVAL 10 SECOND
+)
+SELECT 'orders' AS table_name, order_id AS id, order_id FROM selected
+UNION ALL
+SELECT 'order_items', order_item_id, order_id FROM ({_ITEMS}) WHERE order_id IN (SELECT order_id FROM selected)
+UNION ALL
+SELECT 'payments', payment_id, order_id FROM ({_PAYMENTS}) WHERE order_id IN (SELECT order_id FROM selected)
+"""
+
+OPEN_ORDER_DEMAND_SQL = f"""
+SELECT i.product_id, count(*) AS open_items, count(DISTINCT i.order_id) AS open_orders,
+       CAST(sum(i.quantity) AS BIGINT) AS units, CAST(sum(i.revenue) AS DECIMAL(18, 2)) AS value
+FROM ({_ITEMS}) i WHERE i.order_id IN (SELECT order_id FROM ({_ORDERS}) WHERE status = 'pending')
+GROUP BY i.product_id ORDER BY units DESC, product_id
+"""

@@ -286,3 +286,24 @@ def expand_carried(compacted: DataFrame, key: str) -> DataFrame:
         F.col("_carried_time").alias("event_time"), F.lit("u").alias("op"),
     )
     return markers.unionByName(live)
+
+
+def _compact_sql() -> str:
+    from tidemark.operators.decode import ORDER_CHANGES_SQL
+
+    data = ("customer_id", "status", "total_amount", "created_at", "updated_at")
+    pick = ", ".join(f"CASE WHEN w.is_deleted = 1 AND nd.order_id IS NOT NULL THEN nd.{c} ELSE w.{c} END AS {c}" for c in data)
+    return f"""
+WITH log AS ({ORDER_CHANGES_SQL}),
+w AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _version DESC, is_deleted DESC, event_time DESC,
+        op DESC, customer_id DESC, status DESC, total_amount DESC, created_at DESC, updated_at DESC) AS rn FROM log),
+nd AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _version DESC, event_time DESC,
+        customer_id DESC, status DESC, total_amount DESC, created_at DESC, updated_at DESC) AS rn
+       FROM log WHERE is_deleted = 0)
+SELECT w.order_id, {pick}, w._version, w.is_deleted, w.event_time, w.op
+FROM w LEFT JOIN nd ON nd.order_id = w.order_id AND nd.rn = 1 WHERE w.rn = 1
+"""
+
+
+# DuckDB SQL for the compacted order table: one row per order, delete markers carrying live data.
+COMPACT_ORDERS_SQL = _compact_sql()
