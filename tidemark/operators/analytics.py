@@ -288,7 +288,7 @@ def status_at_instants(order_log: DataFrame, instants: Sequence[tuple[str, objec
     Each instant is a conditional ``max`` of the ranking struct over changes committed by then, so
     k snapshots cost one shuffle instead of k.
     """
-    ranked = F.struct("_version", "is_deleted", "event_time", "status")
+    ranked = state.winner_struct(order_log, state.ORDER_DATA)
     aggs = [F.max(F.when(F.col("event_time") <= ts_lit(t), ranked)).alias(f"s{i}") for i, (_, t) in enumerate(instants)]
     per_order = order_log.groupBy("order_id").agg(*aggs)
     snaps = F.array(*[
@@ -326,7 +326,7 @@ def status_timeline(history: DataFrame, start, end) -> DataFrame:
     whole hour after it; a running sum per status over hours then gives every snapshot. The work
     grows with the number of changes, not with changes x hours.
     """
-    ranked = F.struct("_version", "is_deleted", "event_time", "status")
+    ranked = state.winner_struct(history, state.ORDER_DATA)
     per_commit = history.groupBy("order_id", "event_time").agg(F.max(ranked).alias("m"))
     w = Window.partitionBy("order_id").orderBy("event_time")
     running = per_commit.withColumn(
@@ -735,3 +735,19 @@ SELECT n.name AS product,
 FROM e JOIN names n ON n.id = e.product_id
 GROUP BY 1 ORDER BY sold, product LIMIT 20
 """
+
+
+ORDER_STATUS_TIMELINE_SQL = f"""
+WITH log AS ({_cut_log_sql('ORDER_CHANGES_SQL')}),
+hours AS (
+    SELECT unnest(generate_series(TIMESTAMP '2026-10-18 01:00:00', TIMESTAMP '2026-11-17 18:00:00', INTERVAL 1 HOUR)) AS h
+),
+ranked AS (
+    SELECT h, order_id, status, is_deleted,
+           row_number() OVER (PARTITION BY h, order_id ORDER BY _version DESC, is_deleted DESC, event_time DESC, op DESC,
+               customer_id DESC, status DESC, total_amount DESC, created_at DESC, updated_at DESC) AS rn
+    FROM hours JOIN log ON log.event_time <= hours.h
+)
+SELECT h AS snapshot_hour, status, count(*) AS orders FROM ranked WHERE rn = 1 AND is_deleted = 0
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -22,6 +22,18 @@ from tidemark.specs import SNAPSHOT_TIME, SNAPSHOT_VERSION
 RANK = ("_version", "is_deleted", "event_time")
 
 
+def winner_struct(log: DataFrame, data_cols: Sequence[str]) -> Column:
+    """The struct whose maximum per key is the winning row: ranking fields, then op, then data.
+
+    Every resolution (latest state, time travel at one or many instants) uses this one ordering,
+    so exact ties on version, delete flag and commit time break the same way everywhere.
+    """
+    cols = set(log.columns)
+    meta = [c for c in ("_version", "is_deleted", "event_time", "op") if c in cols]
+    return F.struct(*[F.col(c) for c in RANK], *[F.col(c) for c in meta if c not in RANK],
+                    *[F.col(c) for c in data_cols])
+
+
 def resolve(
     log: DataFrame,
     key: str,
@@ -34,10 +46,7 @@ def resolve(
 
     ``keep`` lists the winner's ranking/meta columns to return after the data columns.
     """
-    cols = set(log.columns)
-    meta = [c for c in ("_version", "is_deleted", "event_time", "op") if c in cols]
-    winner = F.max(F.struct(*[F.col(c) for c in RANK], *[F.col(c) for c in meta if c not in RANK],
-                            *[F.col(c) for c in data_cols])).alias("_w")
+    winner = F.max(winner_struct(log, data_cols)).alias("_w")
     aggs = [winner]
     if include_deleted:
         live = F.struct(F.col("_version"), F.col("event_time"), *[F.col(c) for c in data_cols])
