@@ -19,6 +19,7 @@ time.tzset()
 TABLES = ("cdc_messages", "consumer_offsets", "dead_letters", "catalog_feed", "product_catalog", "customer_accounts")
 
 CASES = [
+    ("ingest_change_topics", rollups.INGEST_COUNTS_SQL),
     ("order_status_timeline", analytics.ORDER_STATUS_TIMELINE_SQL),
     ("compact_versions", state.COMPACT_ORDERS_SQL),
     ("top_products_today", analytics.TOP_PRODUCTS_TODAY_SQL),

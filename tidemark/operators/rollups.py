@@ -135,3 +135,22 @@ PAYMENT_STATUS_HOURLY_SQL = _rollup_sql(
 
 # The merged partial rollups equal the whole-log rollup, so the same statement states both.
 MERGED_REVENUE_SQL = REVENUE_PER_MINUTE_SQL
+
+
+
+def _ingest_counts_sql() -> str:
+    from tidemark.operators import decode
+
+    parts = [
+        ("dim_customers", decode.DIM_CUSTOMERS_SQL), ("dim_products", decode.DIM_PRODUCTS_SQL),
+        ("fact_orders", decode.ORDER_CHANGES_SQL), ("order_status_history", decode.ORDER_CHANGES_SQL),
+        ("fact_order_items", decode.FACT_ORDER_ITEMS_SQL), ("fact_payments", decode.FACT_PAYMENTS_SQL),
+        ("fact_inventory_events", decode.INVENTORY_LEDGER_SQL), ("agg_revenue_per_minute", REVENUE_PER_MINUTE_SQL),
+        ("agg_product_sales_daily", PRODUCT_SALES_DAILY_SQL), ("agg_payment_status_hourly", PAYMENT_STATUS_HOURLY_SQL),
+        ("dead_letter", decode.DEAD_LETTER_SQL),
+    ]
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS target, count(*) AS rows FROM ({sql})" for name, sql in parts)
+
+
+# DuckDB SQL for the row count of every target an ingest writes over the whole change log.
+INGEST_COUNTS_SQL = _ingest_counts_sql()
