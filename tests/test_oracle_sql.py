@@ -19,6 +19,9 @@ time.tzset()
 TABLES = ("cdc_messages", "consumer_offsets", "dead_letters", "catalog_feed", "product_catalog", "customer_accounts")
 
 CASES = [
+    ("dim_customers_scd2", state.CUSTOMER_HISTORY_SQL),
+    ("constraint_violations", quality.CONSTRAINT_VIOLATIONS_SQL),
+    ("orphan_rows", quality.ORPHAN_ROWS_SQL),
     ("ingest_change_topics", rollups.INGEST_COUNTS_SQL),
     ("order_status_timeline", analytics.ORDER_STATUS_TIMELINE_SQL),
     ("compact_versions", state.COMPACT_ORDERS_SQL),

@@ -224,7 +224,7 @@ def order_wide_snapshot(cur: CurrentRows) -> DataFrame:
 _CUT_SQL = "WHERE event_time <= TIMESTAMP '2026-11-17 18:00:00'"
 
 
-def _current_sql(source: str, key: str, data: tuple[str, ...]) -> str:
+def _current_sql(source: str, key: str, data: tuple[str, ...], cut: str = _CUT_SQL) -> str:
     """Live winner per key over a decoded table's statement, cut at the default instant."""
     from tidemark.operators import decode
 
@@ -233,7 +233,7 @@ def _current_sql(source: str, key: str, data: tuple[str, ...]) -> str:
 SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _version DESC, is_deleted DESC, event_time DESC,
         op DESC, {order}) AS rn
-    FROM ({getattr(decode, source)}) {_CUT_SQL}
+    FROM ({getattr(decode, source)}) {cut}
 ) WHERE rn = 1 AND is_deleted = 0
 """
 
@@ -282,3 +282,70 @@ SELECT i.product_id, count(*) AS open_items, count(DISTINCT i.order_id) AS open_
 FROM ({_ITEMS}) i WHERE i.order_id IN (SELECT order_id FROM ({_ORDERS}) WHERE status = 'pending')
 GROUP BY i.product_id ORDER BY units DESC, product_id
 """
+
+
+
+def _current_products_sql() -> str:
+    from tidemark.operators.decode import DIM_PRODUCTS_SQL
+
+    return f"""
+SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, is_deleted DESC, event_time DESC, src DESC,
+        sku DESC, name DESC, category DESC, price DESC, stock_qty DESC, updated_at DESC) AS rn
+    FROM (
+        SELECT id, sku, name, category, price, stock_qty, updated_at AT TIME ZONE 'UTC' AS updated_at,
+               80000000000000 AS _version, 0 AS is_deleted, TIMESTAMP '2026-10-18 00:00:00' AS event_time, 0 AS src
+        FROM product_catalog
+        UNION ALL
+        SELECT id, sku, name, category, price, stock_qty, updated_at, _version, is_deleted, event_time, 1
+        FROM ({DIM_PRODUCTS_SQL})
+    )
+) WHERE rn = 1 AND is_deleted = 0
+"""
+
+
+def _current_rows_sql() -> str:
+    from tidemark.operators.decode import INVENTORY_LEDGER_SQL
+    from tidemark.operators.state import SNAPSHOT_BACKFILL_SQL
+
+    return f"""
+cust AS ({SNAPSHOT_BACKFILL_SQL}),
+prod AS ({_current_products_sql()}),
+ord AS ({_current_sql("ORDER_CHANGES_SQL", "order_id", ("customer_id", "status", "total_amount", "created_at", "updated_at"), "")}),
+item AS ({_current_sql("FACT_ORDER_ITEMS_SQL", "order_item_id", ("order_id", "product_id", "quantity", "unit_price", "revenue"), "")}),
+pay AS ({_current_sql("FACT_PAYMENTS_SQL", "payment_id", ("order_id", "method", "status", "amount", "created_at", "updated_at"), "")}),
+inv AS ({INVENTORY_LEDGER_SQL})
+"""
+
+
+CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH {_current_rows_sql()}
+SELECT 'customers' AS table_name, 'email_unique' AS rule,
+       CAST(coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM cust GROUP BY email HAVING count(*) > 1)), 0) AS BIGINT) AS violations
+UNION ALL SELECT 'products', 'sku_unique',
+       CAST(coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM prod GROUP BY sku HAVING count(*) > 1)), 0) AS BIGINT)
+UNION ALL SELECT 'products', 'price_non_negative', (SELECT count(*) FROM prod WHERE NOT coalesce(price >= 0, false))
+UNION ALL SELECT 'products', 'stock_non_negative', (SELECT count(*) FROM prod WHERE NOT coalesce(stock_qty >= 0, false))
+UNION ALL SELECT 'orders', 'status_allowed',
+       (SELECT count(*) FROM ord WHERE NOT coalesce(status IN ('pending', 'paid', 'shipped', 'delivered', 'cancelled'), false))
+UNION ALL SELECT 'orders', 'total_non_negative', (SELECT count(*) FROM ord WHERE NOT coalesce(total_amount >= 0, false))
+UNION ALL SELECT 'order_items', 'quantity_positive', (SELECT count(*) FROM item WHERE NOT coalesce(quantity > 0, false))
+UNION ALL SELECT 'order_items', 'unit_price_non_negative', (SELECT count(*) FROM item WHERE NOT coalesce(unit_price >= 0, false))
+UNION ALL SELECT 'payments', 'method_allowed',
+       (SELECT count(*) FROM pay WHERE NOT coalesce(method IN ('card', 'bank_transfer', 'ewallet'), false))
+UNION ALL SELECT 'payments', 'status_allowed',
+       (SELECT count(*) FROM pay WHERE NOT coalesce(status IN ('pending', 'success', 'failed'), false))
+UNION ALL SELECT 'payments', 'amount_non_negative', (SELECT count(*) FROM pay WHERE NOT coalesce(amount >= 0, false))
+UNION ALL SELECT 'inventory_events', 'reason_allowed',
+       (SELECT count(*) FROM inv WHERE NOT coalesce(reason IN ('sale', 'restock', 'adjustment'), false))
+"""
+
+ORPHAN_ROWS_SQL = f"""
+WITH {_current_rows_sql()}
+SELECT 'orders' AS child_table, order_id AS child_id, 'customer_id' AS fk, customer_id AS parent_id
+FROM ord WHERE customer_id NOT IN (SELECT id FROM cust)
+UNION ALL SELECT 'order_items', order_item_id, 'order_id', order_id FROM item WHERE order_id NOT IN (SELECT order_id FROM ord)
+UNION ALL SELECT 'order_items', order_item_id, 'product_id', product_id FROM item WHERE product_id NOT IN (SELECT id FROM prod)
+UNION ALL SELECT 'payments', payment_id, 'order_id', order_id FROM pay WHERE order_id NOT IN (SELECT order_id FROM ord)
+UNION ALL SELECT 'inventory_events', event_id, 'product_id', product_id FROM inv WHERE product_id NOT IN (SELECT id FROM prod)
+"""

@@ -316,3 +316,11 @@ FROM w LEFT JOIN nd ON nd.order_id = w.order_id AND nd.rn = 1 WHERE w.rn = 1
 
 # DuckDB SQL for the compacted order table: one row per order, delete markers carrying live data.
 COMPACT_ORDERS_SQL = _compact_sql()
+
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH v AS ({_customer_versions_sql()}),
+o AS (SELECT *, lead(event_time) OVER (PARTITION BY id ORDER BY _version, is_deleted, event_time, src) AS valid_to FROM v)
+SELECT id, _version, email, full_name, country, event_time AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM o WHERE is_deleted = 0
+"""
