@@ -627,17 +627,17 @@ SELECT '5 minutes ago', status, count(*) FROM ({_live_at_sql('2026-11-17 17:55:0
 """
 
 
-def _all_orders_full_sql() -> str:
+def _all_orders_full_sql(cut: str = _CUT_SQL) -> str:
     from tidemark.operators.state import _all_orders_sql
 
-    return _all_orders_sql(_CUT_SQL)
+    return _all_orders_sql(cut)
 
 
-def _payments_all_sql() -> str:
+def _payments_all_sql(cut: str = _CUT_SQL) -> str:
     from tidemark.operators.decode import FACT_PAYMENTS_SQL
 
     return f"""
-WITH log AS (SELECT * FROM ({FACT_PAYMENTS_SQL}) {_CUT_SQL}),
+WITH log AS (SELECT * FROM ({FACT_PAYMENTS_SQL}) {cut}),
 w AS (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY _version DESC, is_deleted DESC, event_time DESC,
         op DESC, order_id DESC, status DESC, created_at DESC) AS rn FROM log),
 nd AS (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY _version DESC, event_time DESC,
@@ -650,8 +650,9 @@ FROM w LEFT JOIN nd ON nd.payment_id = w.payment_id AND nd.rn = 1 WHERE w.rn = 1
 """
 
 
-FAILED_PAYMENT_BURSTS_SQL = f"""
-WITH p AS ({_payments_all_sql()}), o AS ({_all_orders_full_sql()}),
+def _bursts_sql(cut: str) -> str:
+    return f"""
+WITH p AS ({_payments_all_sql(cut)}), o AS ({_all_orders_full_sql(cut)}),
 per_customer AS (
     SELECT o.customer_id, count(*) AS failed_payments, min(p.created_at) AS first_failed, max(p.created_at) AS last_failed
     FROM p JOIN o USING (order_id) WHERE p.status = 'failed' GROUP BY o.customer_id
@@ -662,6 +663,11 @@ WHERE failed_payments >= 5
 ORDER BY failed_payments DESC, customer_id
 """
 
+
+FAILED_PAYMENT_BURSTS_SQL = _bursts_sql(_CUT_SQL)
+# The streaming alerts end with the bursts over the whole log (no cut).
+ALL_TIME_BURSTS_SQL = _bursts_sql("")
+
 PAYMENT_METHOD_MIX_DAILY_SQL = f"""
 WITH log AS (SELECT * FROM ({_cut_log_sql('FACT_PAYMENTS_SQL')})),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY _version DESC, is_deleted DESC, event_time DESC,
@@ -751,3 +757,28 @@ ranked AS (
 SELECT h AS snapshot_hour, status, count(*) AS orders FROM ranked WHERE rn = 1 AND is_deleted = 0
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def _rollups_long_sql(cut: str) -> str:
+    from tidemark.operators import decode
+
+    def log(source: str) -> str:
+        return f"SELECT * FROM ({getattr(decode, source)}) {cut}"
+
+    return f"""
+SELECT 'revenue_per_minute' AS rollup, date_trunc('minute', created_at) AS bucket, CAST(NULL AS BIGINT) AS product_id,
+       CAST(NULL AS VARCHAR) AS status, count(*) AS events, CAST(sum(total_amount) AS DECIMAL(18, 2)) AS amount
+FROM ({log('ORDER_CHANGES_SQL')}) WHERE status = 'paid' AND is_deleted = 0 GROUP BY 2
+UNION ALL
+SELECT 'product_sales_daily', CAST(CAST(event_time AS DATE) AS TIMESTAMP), product_id, NULL,
+       CAST(sum(quantity) AS BIGINT), CAST(sum(revenue) AS DECIMAL(18, 2))
+FROM ({log('FACT_ORDER_ITEMS_SQL')}) WHERE is_deleted = 0 GROUP BY 2, 3
+UNION ALL
+SELECT 'payment_status_hourly', date_trunc('hour', created_at), NULL, status, count(*),
+       CAST(sum(amount) AS DECIMAL(18, 2))
+FROM ({log('FACT_PAYMENTS_SQL')}) WHERE is_deleted = 0 GROUP BY 2, 4
+"""
+
+
+# The streaming rollups end with the three rollups over the whole log (no cut).
+ALL_TIME_ROLLUPS_SQL = _rollups_long_sql("")
