@@ -19,6 +19,8 @@ time.tzset()
 TABLES = ("cdc_messages", "consumer_offsets", "dead_letters", "catalog_feed", "product_catalog", "customer_accounts")
 
 CASES = [
+    ("order_wide_snapshot", quality.ORDER_WIDE_SNAPSHOT_SQL),
+    ("stock_drift", inventory.STOCK_DRIFT_SQL),
     ("dim_customers_scd2", state.CUSTOMER_HISTORY_SQL),
     ("constraint_violations", quality.CONSTRAINT_VIOLATIONS_SQL),
     ("orphan_rows", quality.ORPHAN_ROWS_SQL),

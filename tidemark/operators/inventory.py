@@ -97,3 +97,35 @@ SELECT product_id, event_id, created_at,
          AS stock_qty
 FROM s
 """
+
+
+def _dim_products_sql() -> str:
+    from tidemark.operators.decode import DIM_PRODUCTS_SQL
+
+    return DIM_PRODUCTS_SQL
+
+
+# DuckDB SQL for products whose reported stock differs from the snapshot-plus-ledger stock.
+STOCK_DRIFT_SQL = f"""
+WITH dec AS (
+    SELECT id AS product_id, stock_qty, is_deleted FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, is_deleted DESC, event_time DESC,
+            op DESC, stock_qty DESC) AS rn
+        FROM ({_dim_products_sql()})
+    ) WHERE rn = 1
+), bal AS ({STOCK_BALANCE_SQL}),
+last AS (SELECT product_id, arg_max(stock_qty, (created_at, event_id)) AS last_stock FROM bal GROUP BY product_id),
+prods AS (
+    SELECT coalesce(c.id, d.product_id) AS product_id, CAST(c.stock_qty AS BIGINT) AS opening,
+           CAST(d.stock_qty AS BIGINT) AS decoded_stock, d.is_deleted
+    FROM product_catalog c FULL JOIN dec d ON c.id = d.product_id
+), rows AS (
+    SELECT p.product_id,
+           CASE WHEN p.is_deleted = 0 THEN p.decoded_stock ELSE p.opening END AS reported_stock,
+           coalesce(l.last_stock, p.opening, 0) AS ledger_stock
+    FROM prods p LEFT JOIN last l USING (product_id)
+    WHERE coalesce(p.is_deleted, 0) = 0
+)
+SELECT product_id, reported_stock, ledger_stock, reported_stock - ledger_stock AS difference
+FROM rows WHERE reported_stock IS NOT NULL AND reported_stock <> ledger_stock
+"""

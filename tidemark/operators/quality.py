@@ -349,3 +349,36 @@ UNION ALL SELECT 'order_items', order_item_id, 'product_id', product_id FROM ite
 UNION ALL SELECT 'payments', payment_id, 'order_id', order_id FROM pay WHERE order_id NOT IN (SELECT order_id FROM ord)
 UNION ALL SELECT 'inventory_events', event_id, 'product_id', product_id FROM inv WHERE product_id NOT IN (SELECT id FROM prod)
 """
+
+
+
+def _customers_at_sql(cut: str) -> str:
+    from tidemark.operators.decode import DIM_CUSTOMERS_SQL
+
+    return f"""
+SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, is_deleted DESC, event_time DESC, src DESC,
+        email DESC, full_name DESC, country DESC, created_at DESC, updated_at DESC) AS rn
+    FROM (
+        SELECT id, email, full_name, country, created_at AT TIME ZONE 'UTC' AS created_at,
+               updated_at AT TIME ZONE 'UTC' AS updated_at, 80000000000000 AS _version, 0 AS is_deleted,
+               TIMESTAMP '2026-10-18 00:00:00' AS event_time, 0 AS src
+        FROM customer_accounts
+        UNION ALL
+        SELECT id, email, full_name, country, created_at, updated_at, _version, is_deleted, event_time, 1
+        FROM ({DIM_CUSTOMERS_SQL}) {cut}
+    )
+) WHERE rn = 1 AND is_deleted = 0
+"""
+
+
+ORDER_WIDE_SNAPSHOT_SQL = f"""
+WITH o AS ({_ORDERS}), c AS ({_customers_at_sql(_CUT_SQL)}), i AS ({_ITEMS}), p AS ({_PAYMENTS}),
+items AS (SELECT order_id, count(*) AS item_count, CAST(sum(quantity) AS BIGINT) AS units FROM i GROUP BY order_id),
+pay AS (SELECT order_id, arg_max(status, payment_id) AS payment_status, arg_max(method, payment_id) AS payment_method
+        FROM p GROUP BY order_id)
+SELECT o.order_id, o.status, o.total_amount, o.created_at, c.full_name AS customer_name, c.country,
+       coalesce(items.item_count, 0) AS item_count, coalesce(items.units, 0) AS units,
+       pay.payment_status, pay.payment_method
+FROM o LEFT JOIN c ON c.id = o.customer_id LEFT JOIN items USING (order_id) LEFT JOIN pay USING (order_id)
+"""
