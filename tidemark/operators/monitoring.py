@@ -403,3 +403,18 @@ SELECT table_name, row_id, _version, 'fallback_version' AS anomaly, changes FROM
 UNION ALL
 SELECT table_name, row_id, _version, 'version_tie', changes FROM per_version WHERE ops >= 2
 """
+
+RECENT_ERRORS_SQL = f"""
+WITH decoder AS (
+    SELECT 'decoder' AS source, "partition", "offset", received_at AS event_time, topic, reason, message
+    FROM ({_dead_letter_sql()})
+), connector AS (
+    SELECT 'connector' AS source, "partition", "offset", received_at AT TIME ZONE 'UTC' AS event_time,
+           list_filter(headers, lambda h: h.key = '__connect.errors.topic')[1].value AS topic,
+           list_filter(headers, lambda h: h.key = '__connect.errors.exception.class.name')[1].value AS reason,
+           message
+    FROM (SELECT DISTINCT ON ("partition", "offset") * FROM dead_letters)
+)
+SELECT * FROM (SELECT * FROM decoder UNION ALL SELECT * FROM connector)
+ORDER BY event_time DESC, source, "partition", "offset" LIMIT 20
+"""
