@@ -19,6 +19,7 @@ time.tzset()
 TABLES = ("cdc_messages", "consumer_offsets", "dead_letters", "catalog_feed", "product_catalog", "customer_accounts")
 
 CASES = [
+    ("unknown_field_report", monitoring.UNKNOWN_FIELDS_SQL),
     ("recent_errors", monitoring.RECENT_ERRORS_SQL),
     ("order_wide_snapshot", quality.ORDER_WIDE_SNAPSHOT_SQL),
     ("stock_drift", inventory.STOCK_DRIFT_SQL),

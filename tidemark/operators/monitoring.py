@@ -418,3 +418,27 @@ WITH decoder AS (
 SELECT * FROM (SELECT * FROM decoder UNION ALL SELECT * FROM connector)
 ORDER BY event_time DESC, source, "partition", "offset" LIMIT 20
 """
+
+
+def _unknown_fields_sql() -> str:
+    from tidemark.operators.decode import classified_sql
+
+    declared = " ".join(
+        f"WHEN '{spec.table}' THEN [{', '.join(repr(n) for n in spec.field_names)}]" for spec in SHOP_TABLES.values()
+    )
+    return f"""
+WITH c AS ({classified_sql()}),
+k AS (
+    SELECT table_name, unnest(list_distinct(list_concat(
+        CASE WHEN json_type(e, '$.before') = 'OBJECT' THEN json_keys(e, '$.before') ELSE []::VARCHAR[] END,
+        CASE WHEN json_type(e, '$.after') = 'OBJECT' THEN json_keys(e, '$.after') ELSE []::VARCHAR[] END))) AS field
+    FROM c WHERE reason IS NULL AND op IN ('c', 'u', 'd', 'r')
+)
+SELECT table_name, field, count(*) AS records FROM k
+WHERE NOT list_contains(CASE table_name {declared} END, field)
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
+# DuckDB SQL for fields of row images outside their table's declared columns.
+UNKNOWN_FIELDS_SQL = _unknown_fields_sql()
