@@ -442,3 +442,27 @@ GROUP BY 1, 2 ORDER BY 1, 2
 
 # DuckDB SQL for fields of row images outside their table's declared columns.
 UNKNOWN_FIELDS_SQL = _unknown_fields_sql()
+
+
+def _late_arrivals_sql() -> str:
+    from tidemark.operators.decode import _good_records_sql
+
+    return f"""
+WITH ch AS (
+    SELECT table_name, row_id, _version, op, min(received_at) AS fr, min(event_time) AS et
+    FROM ({_good_records_sql()}) GROUP BY 1, 2, 3, 4
+), pv AS (
+    SELECT table_name, row_id, _version, min(fr) AS vmin FROM ch GROUP BY 1, 2, 3
+), sfx AS (
+    SELECT *, min(vmin) OVER (PARTITION BY table_name, row_id ORDER BY _version DESC
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later_min
+    FROM pv
+)
+SELECT ch.table_name, count(*) AS changes, count(*) FILTER (WHERE sfx.later_min < ch.fr) AS out_of_order,
+       max(epoch_us(ch.fr) - epoch_us(ch.et)) / 1e6 AS max_delay_seconds
+FROM ch JOIN sfx USING (table_name, row_id, _version) GROUP BY 1 ORDER BY 1
+"""
+
+
+# DuckDB SQL for changes overtaken by newer versions and the worst delivery delay per table.
+LATE_ARRIVALS_SQL = _late_arrivals_sql()
