@@ -19,6 +19,7 @@ time.tzset()
 TABLES = ("cdc_messages", "consumer_offsets", "dead_letters", "catalog_feed", "product_catalog", "customer_accounts")
 
 CASES = [
+    ("insert_if_absent", catalog.INSERT_IF_ABSENT_SQL),
     ("late_arrivals", monitoring.LATE_ARRIVALS_SQL),
     ("unknown_field_report", monitoring.UNKNOWN_FIELDS_SQL),
     ("recent_errors", monitoring.RECENT_ERRORS_SQL),

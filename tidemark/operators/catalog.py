@@ -92,3 +92,22 @@ WHERE sku IS NULL OR regexp_full_match(sku, '\s*') OR price IS NULL OR regexp_fu
    OR category IS NULL OR regexp_full_match(category, '\s*') OR stock_qty IS NULL OR stock_qty < 0
 ORDER BY feed_file, line_no
 """
+
+# DuckDB SQL for the catalog after loading the feed on the normalized sku (insert if absent).
+INSERT_IF_ABSENT_SQL = rf"""
+WITH lines AS (SELECT DISTINCT ON (feed_file, line_no) * FROM catalog_feed),
+rejected AS (SELECT feed_file, line_no FROM ({FEED_REJECTS_SQL})),
+accepted AS (
+    SELECT l.*, upper(regexp_replace(l.sku, '^\s+|\s+$', '', 'g')) AS k,
+           regexp_replace(l.price, '^\s+|\s+$', '', 'g') AS p
+    FROM lines l ANTI JOIN rejected r USING (feed_file, line_no)
+),
+first AS (SELECT * FROM accepted QUALIFY row_number() OVER (PARTITION BY k ORDER BY received_at, feed_file, line_no) = 1),
+target AS (
+    SELECT upper(regexp_replace(sku, '^\s+|\s+$', '', 'g')) AS sku, name, category, price, stock_qty, 'catalog' AS origin
+    FROM product_catalog
+)
+SELECT * FROM target
+UNION ALL
+SELECT k, name, category, CAST(p AS DECIMAL(12, 2)), stock_qty, 'feed' FROM first WHERE k NOT IN (SELECT sku FROM target)
+"""
