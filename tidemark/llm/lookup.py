@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored
 
-BINS_PER_PARTITION = 4
-
 
 def pack(*arrays: np.ndarray | bytes) -> bytes:
     """Arrays or bytes as one compressed value."""
@@ -59,7 +57,7 @@ def chunks_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[in
 
 
 def look_up(df: DataFrame, ask: Callable, answer: Callable, finish: Callable, schema: str,
-            sums: int = 0, chunk_bytes: int = 8_000_000) -> DataFrame:
+            sums: int = 0, chunk_bytes: int = 8_000_000, bins_per_partition: int = 4) -> DataFrame:
     """Finish every row of ``df`` with what the bins answer.
 
     ``df`` has a binary column ``text`` and must give the same rows in the same order when read again: a
@@ -69,7 +67,7 @@ def look_up(df: DataFrame, ask: Callable, answer: Callable, finish: Callable, sc
     of its answers by bin and the summed numbers into a table of ``schema``.
     """
     spark = df.sparkSession
-    bins = BINS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bins = bins_per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in chunks_of(batches, chunk_bytes):

@@ -147,4 +147,5 @@ def remove_repeats(df: DataFrame, length: int = 50) -> DataFrame:
 
     return look_up(
         df.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")),
-        ask, answer, finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        ask, answer, finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
+        chunk_bytes=4_000_000, bins_per_partition=12)
