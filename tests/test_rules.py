@@ -55,6 +55,13 @@ def test_dead_letter_reasons(spark):
         _env(after=_order(updated_at="2026-13-45T25:61:00Z")),
         _env(op="d", before={"id": 7}),
         _env(after=_order(), wrapped=False),
+        _env(after=_order()) + "\r\n\t",
+        _env(after=_order()) * 2,
+        _env(after=_order()) + "}",
+        _env(after=_order()) + " xx}",
+        _env(after=_order(id="7")),
+        _env(after=_order(), ts_ms=1792000000000000000),
+        _env(after=_order(), txn={"id": 1}, ts_ms="soon"),
     ]
     env = decode.envelope(_raw(spark, messages))
     got = {r.offset: (r.outcome, r.reason) for r in env.collect()}
@@ -63,6 +70,8 @@ def test_dead_letter_reasons(spark):
         3: ("dead", "corrupt_json"), 4: ("dead", "corrupt_json"), 5: ("dead", "corrupt_json"),
         6: ("skipped", None), 7: ("dead", "missing_key"), 8: ("dead", "missing_key"),
         9: ("dead", "bad_timestamp"), 10: ("dead", "bad_timestamp"), 11: ("good", None), 12: ("good", None),
+        13: ("good", None), 14: ("dead", "corrupt_json"), 15: ("dead", "corrupt_json"), 16: ("dead", "corrupt_json"),
+        17: ("dead", "missing_key"), 18: ("good", None), 19: ("good", None),
     }
 
 
@@ -126,10 +135,13 @@ def test_feed_rejects_and_load(spark):
         ("f1", 10, "OLD-1", "X", "toys", "1.00", 1, t),
         ("f1", 10, "OLD-1", "X", "toys", "1.00", 1, t),
         ("f1", 11, "abc", "Y", "toys", "abc", 1, t),
+        ("f1", 12, "SKU-9", "J", "toys", "12345678901.00", 1, t),
+        ("f1", 13, "SKU-9", "K", "toys", "-12345678901.00", 1, t),
     ], schema)
     reasons = {r.line_no: r.reason for r in catalog.feed_rejects(feed).collect()}
     assert reasons == {2: "missing_sku", 3: "missing_price", 4: "bad_price", 5: "negative_price",
-                       6: "missing_category", 7: "missing_stock", 8: "negative_stock", 11: "bad_price"}
+                       6: "missing_category", 7: "missing_stock", 8: "negative_stock", 11: "bad_price",
+                       13: "negative_price"}
     target = spark.createDataFrame(
         [(1, "old-1", "Old", "toys", Decimal("2.00"), 5, t, t)],
         "id bigint, sku string, name string, category string, price decimal(12,2), stock_qty int, created_at timestamp, updated_at timestamp")

@@ -97,3 +97,25 @@ def test_out_of_order_versions_across_batches(spark, tmp_path):
     every = {r.order_id: (r.status, r.is_deleted) for r in followers.current_orders(spark, store, include_deleted=True).collect()}
     assert every == {1: ("paid", 1), 2: ("shipped", 0)}
     assert store.read_data("fact_orders").count() == 6
+
+
+def test_changes_without_a_version_are_stored_once(spark, tmp_path):
+    """Made-up change with neither a log position nor a commit time, delivered in two batches."""
+    import json
+    from datetime import datetime, timezone
+
+    from tidemark.plans.ingest import ingest_batch
+    from tidemark.plans.store import append_new
+
+    text = json.dumps({"op": "c", "after": {"id": 1, "customer_id": 2, "status": "paid", "created_at": "2026-11-01T00:00:00Z"}})
+    raw = spark.createDataFrame(
+        [("shop.public.orders", 0, 5, None, text, datetime(2026, 11, 2, tzinfo=timezone.utc))],
+        "topic string, partition int, offset bigint, msg_key string, message string, received_at timestamp")
+    store = Store(spark, str(tmp_path / "store"))
+    ingest_batch(spark, raw, store, 0)
+    ingest_batch(spark, raw, store, 1)
+    orders = store.read_data("fact_orders")
+    assert [(r.order_id, r._version) for r in orders.collect()] == [(1, None)]
+    for _ in range(2):
+        append_new(spark, orders, str(tmp_path / "appended"), ["order_id", "_version", "op"], "event_time")
+    assert spark.read.parquet(str(tmp_path / "appended")).count() == 1

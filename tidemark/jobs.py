@@ -381,6 +381,7 @@ def insert_if_absent(spark, data_dir):
     feed = read_table(spark, data_dir, "catalog_feed")
     store = _store(spark, "catalog_load")
     additions = catalog.new_catalog_rows(target, feed)
+    store.write_batch(catalog.feed_rejects(feed), "catalog_rejects", 0)
     store.write_batch(additions, "catalog_additions", 0)
     store.commit(0)
     added = store.read_data("catalog_additions")

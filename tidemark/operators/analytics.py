@@ -409,7 +409,7 @@ def approx_customers_daily(sketches: DataFrame, order_log: DataFrame) -> DataFra
     # Two one-row results side by side: a union and a global max, not a join.
     total = merged.unionByName(exact, allowMissingColumns=True).agg(
         F.lit(None).cast("date").alias("day"),
-        F.max("order_events").alias("order_events"),
+        F.coalesce(F.max("order_events"), F.lit(0).cast("bigint")).alias("order_events"),
         F.max("exact_customers").alias("exact_customers"),
         F.max("approx_customers").alias("approx_customers"),
     )

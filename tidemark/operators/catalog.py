@@ -28,7 +28,7 @@ def feed_checks(feed: DataFrame) -> DataFrame:
         F.when(_blank(F.col("sku")), "missing_sku")
         .when(_blank(F.col("price")), "missing_price")
         .when(~price.rlike(PRICE_TEXT), "bad_price")
-        .when(price.try_cast("decimal(12,2)") < 0, "negative_price")
+        .when(price.startswith("-") & price.rlike("[1-9]"), "negative_price")
         .when(_blank(F.col("category")), "missing_category")
         .when(F.col("stock_qty").isNull(), "missing_stock")
         .when(F.col("stock_qty") < 0, "negative_stock")
@@ -40,7 +40,6 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
     return (
         feed_checks(feed).filter(F.col("reason").isNotNull())
         .select("feed_file", "line_no", "sku", "price", "reason")
-        .orderBy("feed_file", "line_no")
     )
 
 
@@ -48,15 +47,17 @@ def new_catalog_rows(catalog: DataFrame, feed: DataFrame) -> DataFrame:
     """Feed rows whose normalized sku the catalog lacks: first accepted line per sku.
 
     Loading the same feed again, or its lines in another order with the same first rows, yields
-    the same rows; keys already present are skipped (insert if absent).
+    the same rows; keys already present are skipped (insert if absent). Lines whose price is too
+    large for the catalog are left out.
     """
-    accepted = feed_checks(feed).filter(F.col("reason").isNull()).withColumn("sku_key", normalize_sku(F.col("sku")))
+    price = _trim(F.col("price")).try_cast("decimal(12,2)")
+    accepted = feed_checks(feed).filter(F.col("reason").isNull() & price.isNotNull()).withColumn("sku_key", normalize_sku(F.col("sku")))
     w = Window.partitionBy("sku_key").orderBy("received_at", "feed_file", "line_no")
     first = accepted.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     present = catalog.select(normalize_sku(F.col("sku")).alias("sku_key"))
     return first.join(present, "sku_key", "left_anti").select(
         F.col("sku_key").alias("sku"), "name", "category",
-        _trim(F.col("price")).cast("decimal(12,2)").alias("price"),
+        price.alias("price"),
         F.col("stock_qty").cast("int").alias("stock_qty"),
         F.lit("feed").alias("origin"),
     )

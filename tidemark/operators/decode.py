@@ -33,8 +33,11 @@ from tidemark.specs import (
 )
 
 ROW_OPS = ("c", "u", "d", "r")
+# Milliseconds of the years 1 to 9999; a commit time outside them is unknown.
+TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
-_IMAGE = T.StructType([T.StructField(name, T.StringType()) for name in IMAGE_FIELDS])
+# An id written as text is not an id, so it is read as a number only.
+_IMAGE = T.StructType([T.StructField(name, T.LongType() if name == "id" else T.StringType()) for name in IMAGE_FIELDS])
 _SOURCE = T.StructType([
     T.StructField("lsn", T.LongType()),
     T.StructField("table", T.StringType()),
@@ -49,9 +52,7 @@ _ENVELOPE_FIELDS = [
 ]
 ENVELOPE = T.StructType(_ENVELOPE_FIELDS)
 # The message may hold the envelope under 'payload' or at the top level; both are read in one pass.
-MESSAGE = T.StructType(
-    [T.StructField("payload", ENVELOPE)] + _ENVELOPE_FIELDS + [T.StructField("_corrupt", T.StringType())]
-)
+MESSAGE = T.StructType([T.StructField("payload", ENVELOPE)] + _ENVELOPE_FIELDS + [T.StructField("_end", T.LongType())])
 
 RAW_KEY = ("topic", "partition", "offset")
 FIRST_RECEIVED = ("received_at", "partition", "offset")
@@ -109,19 +110,6 @@ def _key_only(table: Column, image: Column) -> Column:
     return expr
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Spread records over every core when the source has fewer splits than cores.
-
-    JSON parsing is the heaviest step of decoding. A small source (a few large row groups) can
-    yield fewer input splits than cores; a round-robin repartition then lets every core parse.
-    Large inputs already have many more splits than cores and are left as they are.
-    """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
-
-
 def envelope(records: DataFrame, keep_message: bool = False) -> DataFrame:
     """Parse every record once and classify it as 'good', 'dead' (with a reason) or 'skipped'.
 
@@ -129,23 +117,23 @@ def envelope(records: DataFrame, keep_message: bool = False) -> DataFrame:
     message is kept only on records that are not decodable, which is all the dead-letter table
     needs; decoded records carry the parsed row image instead (``keep_message`` keeps it on all).
     """
-    records = spread(records)
     msg = F.col("message")
-    j = F.from_json(msg, MESSAGE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    # Read as the first of two array elements: a message that is not exactly one complete JSON
+    # object (cut short, or with more text after it) gives no array, or one of another length.
+    j = F.from_json(F.concat(F.lit("["), msg, F.lit(',{"_end":1}]')), T.ArrayType(MESSAGE))
     # The parse is produced by a one-element generator: filters on its fields (such as keeping the
     # good records) stay above it instead of being pushed below with the parse inlined, so each
     # record is parsed exactly once.
-    df = records.withColumn("table_name", table_name(F.col("topic"))).withColumn("_j", F.explode(F.array(j)))
+    df = records.withColumn("table_name", table_name(F.col("topic"))).withColumn("_all", F.explode(F.array(j)))
+    df = df.withColumn("_j", F.get("_all", F.lit(0)))
 
     bare = F.struct(*[F.col("_j")[f.name].alias(f.name) for f in _ENVELOPE_FIELDS])
     env = F.when(F.col("_j.payload").isNotNull(), F.col("_j.payload")).otherwise(bare)
     df = df.withColumn("_env", env)
 
     empty = msg.isNull() | msg.rlike(r"^\s*$")
-    # Spark also flags type mismatches as corrupt, so a flagged record is re-checked for being
-    # one complete JSON object; the re-check runs only on the rare flagged rows.
-    malformed = F.when(F.col("_j._corrupt").isNotNull(), F.json_object_keys(msg).isNull()).otherwise(F.lit(False))
-    corrupt = malformed | ~F.rtrim(msg).endswith("}")
+    one_object = (F.size("_all") == 2) & F.col("_j").isNotNull() & (F.get("_all", F.lit(1))["_end"] == 1)
+    corrupt = ~F.coalesce(one_object, F.lit(False))
 
     op = F.col("_env.op")
     image = F.when(op == "d", F.col("_env.before")).otherwise(F.col("_env.after"))
@@ -180,7 +168,7 @@ def envelope(records: DataFrame, keep_message: bool = False) -> DataFrame:
         ts_ms.alias("ts_ms"),
         lsn.alias("lsn"),
         F.col("_env.source.txId").alias("tx_id"),
-        F.timestamp_millis(ts_ms).alias("event_time"),
+        F.when(ts_ms.between(*TIME_RANGE), F.timestamp_millis(ts_ms)).alias("event_time"),
         F.when(use_lsn, lsn).otherwise(ts_ms).alias("_version"),
         F.when(use_lsn, "lsn").otherwise("ts_ms").alias("version_source"),
         F.when(op == "d", "before").otherwise("after").alias("image_side"),

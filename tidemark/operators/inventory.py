@@ -46,7 +46,7 @@ def stock_balance(catalog: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.select(
         "product_id", "event_id", "created_at",
         (s - F.least(F.lit(0).cast("bigint"), running_min)).alias("stock_qty"),
-    ).orderBy("product_id", "created_at", "event_id")
+    )
 
 
 def stock_drift(catalog: DataFrame, dim_products: DataFrame, ledger: DataFrame) -> DataFrame:

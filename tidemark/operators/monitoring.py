@@ -218,7 +218,6 @@ def version_anomalies(parsed: DataFrame) -> DataFrame:
     return (
         per_version.filter((F.col("fallback") == 1) | (F.col("ops") >= 2))
         .select("table_name", "row_id", "_version", F.explode(F.array_compact(anomalies)).alias("anomaly"), "changes")
-        .orderBy("table_name", "row_id", "_version", "anomaly")
     )
 
 

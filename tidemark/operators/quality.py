@@ -109,7 +109,7 @@ def orphan_rows(cur: CurrentRows) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("child_table", "child_id", "fk")
+    return out
 
 
 def purge_cancelled_orders(cur: CurrentRows, as_of, older_than_seconds: float = 10) -> DataFrame:
@@ -141,7 +141,7 @@ def work_backlog(cur: CurrentRows, n: int = 5, m: int = 3) -> DataFrame:
 
 def status_transitions(history: DataFrame) -> DataFrame:
     """Status changes between consecutive live versions of each order, checked against the life cycle."""
-    w = Window.partitionBy("order_id").orderBy("_version", "event_time")
+    w = Window.partitionBy("order_id").orderBy("_version", "event_time", "op")
     moves = (
         history.filter(F.col("is_deleted") == 0)
         .withColumn("from_status", F.lag("status").over(w))

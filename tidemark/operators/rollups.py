@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import zero_money
 
 ROLLUP_KEYS = {
     "agg_revenue_per_minute": (("minute",), (("order_count", "bigint"), ("revenue", "decimal(18,2)"))),
@@ -90,12 +89,6 @@ def long_form(revenue: DataFrame, product_sales: DataFrame, payment_status: Data
     return a.unionByName(b).unionByName(c)
 
 
-def sum_or_zero(col: str, dtype: str = "bigint"):
-    if dtype.startswith("decimal"):
-        return F.coalesce(F.sum(col).cast(dtype), zero_money(18))
-    return F.coalesce(F.sum(col).cast(dtype), F.lit(0).cast(dtype))
-
-
 def _revenue_sql() -> str:
     from tidemark.operators.decode import ORDER_CHANGES_SQL
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import decode, rollups
 from tidemark.plans.shop import ShopLog
-from tidemark.plans.store import Store
+from tidemark.plans.store import Store, without_known
 from tidemark.specs import DEFAULT_INCLUDE, SHOP_TABLES
 
 CHANGE_KEY = ["table_name", "row_id", "_version", "op"]
@@ -61,8 +61,8 @@ def ingest_batch(spark: SparkSession, records: DataFrame, store: Store, batch_id
         # Only stored keys inside this batch's version range can repeat one of its changes; the
         # keys are stored sorted by version, so the range filter skips most row groups.
         low, high = parsed.agg(F.min("_version"), F.max("_version")).first()
-        prior = prior.filter(F.col("_version").between(low, high)) if low is not None else prior.limit(0)
-        changes = changes.join(prior.select(*CHANGE_KEY), CHANGE_KEY, "left_anti")
+        prior = prior.filter(F.col("_version").between(low, high) | F.col("_version").isNull())
+        changes = without_known(changes, prior, CHANGE_KEY)
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_batch(dead, "dead_letter", batch_id)

@@ -154,14 +154,12 @@ class Store:
                     raise
         return None
 
-    # ---- plain tables ------------------------------------------------------------------------
 
-    def write_table(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows whose key ``known`` lacks; nulls equal each other, so a change without a version counts once."""
+    known = known.select(*[F.col(k).alias(f"known {k}") for k in key])
+    same = [F.col(k).eqNullSafe(F.col(f"`known {k}`")) for k in key]
+    return rows.join(known, same, "left_anti")
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str], month_of: str,
@@ -174,9 +172,10 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]
     rows = with_month(df, month_of)
     existing = read_parquet(spark, path)
     if existing is not None:
-        months = rows.select("yyyymm").distinct()
-        stored = existing.join(F.broadcast(months), "yyyymm", "left_semi").select(*key)
-        rows = rows.join(stored, list(key), "left_anti")
+        months = [r.yyyymm for r in rows.select("yyyymm").distinct().collect()]
+        touched = F.col("yyyymm").isin([m for m in months if m is not None])
+        stored = existing.filter(touched | F.col("yyyymm").isNull() if None in months else touched)
+        rows = without_known(rows, stored, key)
     rows.sortWithinPartitions("yyyymm", *sort_by).write.mode("append").partitionBy("yyyymm").parquet(path)
 
 

@@ -117,5 +117,3 @@ DEFAULT_INCLUDE: tuple[str, ...] = tuple(SHOP_TABLES)
 IMAGE_FIELDS: tuple[str, ...] = tuple(
     dict.fromkeys(name for spec in SHOP_TABLES.values() for name in spec.field_names)
 )
-
-VERSION_COLUMNS = ("_version", "is_deleted", "event_time", "op")

@@ -93,18 +93,23 @@ class BurstAlertFollower:
             return
         orders_rows = orders_log.drop("batch_id", "yyyymm")
         payment_rows = payments_log.drop("batch_id", "yyyymm")
+        # A payment can move between orders: every order it ever named is touched.
+        paid = payments_log.filter(F.col("batch_id") == batch_id).select("payment_id").distinct()
         touched_orders = (
             orders_log.filter(F.col("batch_id") == batch_id).select("order_id")
-            .unionByName(payments_log.filter(F.col("batch_id") == batch_id).select("order_id"))
+            .unionByName(payment_rows.join(paid, "payment_id", "left_semi").select("order_id"))
             .distinct()
         )
         # Every step below is a semi-join against a set the size of the batch, not a full resolve.
         # Customers named by any version of a touched order are re-evaluated, so an order that
         # moved between customers updates both.
-        touched = orders_rows.join(touched_orders, "order_id", "left_semi").select("customer_id").distinct()
-        their_orders = orders_rows.join(touched, "customer_id", "left_semi").select("order_id").distinct()
+        # A delete that carries only the key names no customer.
+        named = orders_rows.filter("is_deleted = 0 or customer_id != 0")
+        touched = named.join(touched_orders, "order_id", "left_semi").select("customer_id").distinct()
+        their_orders = named.join(touched, "customer_id", "left_semi").select("order_id").distinct()
+        their_payments = payment_rows.join(their_orders, "order_id", "left_semi").select("payment_id").distinct()
         fresh = analytics.failed_payment_bursts(
-            payment_rows.join(their_orders, "order_id", "left_semi"),
+            payment_rows.join(their_payments, "payment_id", "left_semi"),
             orders_rows.join(their_orders, "order_id", "left_semi"),
             self.min_failures, self.max_minutes,
         ).join(touched, "customer_id", "left_semi")
