@@ -48,17 +48,21 @@ def answered(lines: DataFrame) -> DataFrame:
 def top_messages(replies: DataFrame) -> DataFrame:
     """First message above each reply and the number of steps to it: message_id, conversation_id, depth.
 
-    Every round doubles the steps taken, so long conversations need few rounds.
+    Every round doubles the steps taken, so long conversations need few rounds. Replies that have reached
+    their first message are set aside; only the others take part in the next round.
     """
-    up = stored(replies.select("message_id", F.col("reply_to").alias("conversation_id"), F.lit(1).alias("depth")), "replies")
+    climbing = stored(replies.select("message_id", F.col("reply_to").alias("conversation_id"), F.lit(1).alias("depth")), "replies")
+    arrived = climbing.where("false")
     while True:
-        above = up.select(F.col("message_id").alias("conversation_id"), F.col("conversation_id").alias("next"), F.col("depth").alias("more"))
-        joined = stored(up.join(above, "conversation_id", "left").select(
+        above = arrived.unionByName(climbing).select(
+            F.col("message_id").alias("conversation_id"), F.col("conversation_id").alias("next"), F.col("depth").alias("more"))
+        joined = stored(climbing.join(above, "conversation_id", "left").select(
             "message_id", F.coalesce("next", "conversation_id").alias("conversation_id"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")), "replies")
-        up = joined.drop("moved")
-        if joined.where("moved").isEmpty():
-            return up
+        arrived = arrived.unionByName(joined.where("not moved").drop("moved"))
+        climbing = joined.where("moved").drop("moved")
+        if climbing.isEmpty():
+            return arrived
 
 
 def link_conversations(messages: DataFrame) -> DataFrame:
