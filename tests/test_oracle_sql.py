@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from tidemark import jobs
-from tidemark.operators import analytics, catalog, decode, inventory, monitoring, quality, rollups, state
+from tidemark.operators import analytics, catalog, decode, inventory, monitoring, quality, rollups, sales, state
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -19,6 +19,10 @@ time.tzset()
 TABLES = ("cdc_messages", "consumer_offsets", "dead_letters", "catalog_feed", "product_catalog", "customer_accounts")
 
 CASES = [
+    ("customer_country_normalized", sales.CUSTOMER_COUNTRIES_SQL),
+    ("order_payment_conflicts", sales.ORDER_PAYMENT_CONFLICTS_SQL),
+    ("products_bought_together", sales.BOUGHT_TOGETHER_SQL),
+    ("snapshot_backfill_all", quality.BACKFILL_SQL),
     ("insert_if_absent", catalog.INSERT_IF_ABSENT_SQL),
     ("late_arrivals", monitoring.LATE_ARRIVALS_SQL),
     ("unknown_field_report", monitoring.UNKNOWN_FIELDS_SQL),

@@ -34,3 +34,16 @@ def test_month_scan_is_pruned(spark, sample_dir, tmp_path):
     plan = _plan(scan)
     assert "PartitionFilters: [isnotnull(yyyymm" in plan
     assert {r.yyyymm for r in scan.select("yyyymm").distinct().collect()} <= {202611}
+
+
+@pytest.mark.parametrize("name", ["orphan_rows", "features_dashboard", "late_arrivals", "constraint_violations"])
+def test_shared_tables_are_decoded_before_the_report(spark, sample_dir, name):
+    assert "from_json(" not in _plan(getattr(jobs, name)(spark, sample_dir))
+
+
+@pytest.mark.parametrize("name", ["topic_message_rates", "duplicate_deliveries", "unknown_field_report"])
+def test_no_message_text_is_shuffled(spark, sample_dir, name):
+    query = getattr(jobs, name)(spark, sample_dir)._jdf.queryExecution()
+    nodes = spark._jvm.PythonSQLUtils.explainString(query, "formatted").split("\n\n")
+    exchanges = [node for node in nodes if ") Exchange\n" in node]
+    assert exchanges and not any("message#" in node for node in exchanges)

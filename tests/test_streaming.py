@@ -119,3 +119,28 @@ def test_changes_without_a_version_are_stored_once(spark, tmp_path):
     for _ in range(2):
         append_new(spark, orders, str(tmp_path / "appended"), ["order_id", "_version", "op"], "event_time")
     assert spark.read.parquet(str(tmp_path / "appended")).count() == 1
+
+
+def test_stream_resumes_after_a_failure_between_two_targets(spark, sample_dir, tmp_path):
+    """The second batch fails with half of its targets written; the restarted stream ends like the batch job."""
+    from pyspark.errors import StreamingQueryException
+
+    class FailingStore(Store):
+        def write_batch(self, df, name, batch_id, **options):
+            if name == "fact_payments" and batch_id == 1:
+                raise OSError("made up: the store is gone")
+            super().write_batch(df, name, batch_id, **options)
+
+    raw = read_table(spark, sample_dir, "cdc_messages")
+    _write_files(raw, f"{tmp_path}/land", 2)
+    where = dict(source=f"{tmp_path}/land/*/*.parquet", checkpoint=f"{tmp_path}/ck", max_files_per_trigger=1)
+    with pytest.raises(StreamingQueryException):
+        run_until_caught_up(spark, store=FailingStore(spark, f"{tmp_path}/store"), **where)
+    store = Store(spark, f"{tmp_path}/store")
+    assert [r.batch_id for r in store.committed().collect()] == [0]
+    raw.filter(F.col("offset") % 3 == 0).coalesce(1).write.parquet(f"{tmp_path}/land/again")
+    run_until_caught_up(spark, store=store, **where)
+    assert {r.target: r.rows for r in target_counts(spark, store).collect()} == {
+        r.target: r.rows for r in jobs.ingest_change_topics(spark, sample_dir).collect()}
+    decoded = sorted(jobs.fact_payments(spark, sample_dir).collect(), key=repr)
+    assert sorted(store.read_data("fact_payments").select(*decoded[0].__fields__).collect(), key=repr) == decoded

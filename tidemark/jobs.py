@@ -11,12 +11,13 @@ are UTC instants.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import analytics, catalog, decode, inventory, monitoring, quality, rollups, state
+from tidemark.operators import analytics, catalog, decode, inventory, monitoring, quality, rollups, sales, state
 from tidemark.plans import dashboards
 from tidemark.plans.ingest import run_ingest
 from tidemark.plans.shop import ShopLog
@@ -35,6 +36,12 @@ def _log(spark: SparkSession, data_dir: str) -> ShopLog:
     return ShopLog.from_dir(spark, data_dir)
 
 
+def _kept_log(spark: SparkSession, data_dir: str, *tables: str) -> ShopLog:
+    """The log of ``tables`` (all by default), decoded once for queries that use it several times."""
+    prepare(spark)
+    return ShopLog.from_dir(spark, data_dir, include=tables or DEFAULT_INCLUDE).kept(run_dir(spark, "changes"))
+
+
 def _store(spark: SparkSession, name: str) -> Store:
     return Store(spark, run_dir(spark, name))
 
@@ -96,6 +103,40 @@ def cdc_snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_backfill_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed all six tables from the source's snapshot and let later changes supersede it.
+
+    Writes each table's snapshot versions and its current rows, and returns the current rows' ids,
+    versions and whether the snapshot had them.
+    """
+    log = _kept_log(spark, data_dir)
+    exports = {"customers": (log.accounts, state.CUSTOMER_COLUMNS), "products": (log.catalog, state.PRODUCT_COLUMNS)}
+    parts = []
+    for name, spec in SHOP_TABLES.items():
+        in_snapshot = {"in_snapshot": F.max(F.col("op") == "r")}
+        if name in exports:
+            export, columns = exports[name]
+            versions = state.with_export(export, log.table(spec.target), spec.key, columns).drop("_src")
+            rows = state.current_with_export(export, log.table(spec.target), spec.key, columns, extra_aggs=in_snapshot)
+        elif spec.versioned:
+            versions = log.table(spec.target)
+            rows = state.resolve(versions, spec.key, state.data_of(versions, spec.key), extra_aggs=in_snapshot)
+        else:
+            versions = log.changes.filter(F.col("table_name") == name).select(F.col("row_id").alias(spec.key), "op", "event_time")
+            seeded = versions.groupBy(spec.key).agg(*[a.alias(n) for n, a in in_snapshot.items()])
+            rows = log.table(spec.target).join(seeded, spec.key).withColumn("_version", F.lit(None).cast("bigint"))
+        _stored(spark, versions.filter(F.col("op") == "r"), f"{name}_snapshot", sort_by=(spec.key,))
+        parts.append(_stored(spark, rows, f"{name}_current", sort_by=(spec.key,)).select(
+            F.lit(name).alias("table_name"), F.col(spec.key).alias("id"), "_version", "in_snapshot"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite all stored customer versions without the personal data of deleted customers."""
+    log = _log(spark, data_dir)
+    return _stored(spark, state.without_erased(log.accounts, log.dim_customers()), "customer_versions", sort_by=("id",))
+
+
 def sink_partitioned_table(spark: SparkSession, data_dir: str, months=None) -> DataFrame:
     """Append decoded order changes to a month-partitioned table twice (idempotent) and scan it."""
     path = run_dir(spark, "orders_by_month")
@@ -332,11 +373,11 @@ def _current(log: ShopLog, as_of=None) -> quality.CurrentRows:
 
 
 def constraint_violations(spark, data_dir):
-    return quality.constraint_violations(_current(_log(spark, data_dir)))
+    return quality.constraint_violations(_current(_kept_log(spark, data_dir)))
 
 
 def orphan_rows(spark, data_dir):
-    return quality.orphan_rows(_current(_log(spark, data_dir)))
+    return quality.orphan_rows(_current(_kept_log(spark, data_dir)))
 
 
 def purge_cancelled_orders(spark, data_dir, as_of=AS_OF, older_than_seconds: float = 10):
@@ -425,7 +466,8 @@ def offset_gaps(spark, data_dir):
 
 
 def late_arrivals(spark, data_dir):
-    return monitoring.late_arrivals(_log(spark, data_dir).parsed)
+    receipts = monitoring.version_receipts(_log(spark, data_dir).parsed)
+    return monitoring.late_arrivals(_stored(spark, receipts, "receipts"))
 
 
 def topic_message_rates(spark, data_dir):
@@ -437,7 +479,7 @@ def unknown_field_report(spark, data_dir):
     prepare(spark)
     raw = decode.route(read_table(spark, data_dir, "cdc_messages"))
     env = decode.envelope(raw, keep_message=True)
-    return monitoring.unknown_field_report(decode.parsed_changes(env).dropDuplicates(list(decode.RAW_KEY)))
+    return monitoring.unknown_field_report(decode.parsed_changes(env))
 
 
 def most_changed_keys(spark, data_dir, n: int = 20):
@@ -486,11 +528,11 @@ def ingest_change_topics(spark, data_dir):
 # ---- dashboards ----------------------------------------------------------------------------------
 
 def shop_overview_dashboard(spark, data_dir, as_of=AS_OF):
-    return dashboards.shop_overview(_log(spark, data_dir), as_of)
+    return dashboards.shop_overview(_kept_log(spark, data_dir, "orders", "order_items", "payments", "products"), as_of)
 
 
 def features_dashboard(spark, data_dir, as_of=AS_OF):
-    return dashboards.analytics_features(_log(spark, data_dir), as_of)
+    return dashboards.analytics_features(_kept_log(spark, data_dir, "orders", "payments"), as_of)
 
 
 # ---- added reports -------------------------------------------------------------------------------
@@ -504,3 +546,31 @@ def open_order_demand(spark, data_dir, as_of=AS_OF):
 def payment_method_mix_daily(spark, data_dir, as_of=AS_OF):
     """Current payments per creation day and payment method, with the settled success rate."""
     return analytics.payment_method_mix_daily(_log(spark, data_dir).current_payments(as_of))
+
+
+# ---- sales ---------------------------------------------------------------------------------------
+
+def customer_country_normalized(spark, data_dir):
+    """Current customers with one code for each way to write a country."""
+    return sales.customer_countries(_log(spark, data_dir).current_customers())
+
+
+def order_payment_conflicts(spark, data_dir, as_of=AS_OF):
+    """Goods released without a payment, and payments for orders that are not paid."""
+    log = _log(spark, data_dir)
+    return sales.order_payment_conflicts(log.live_orders(as_of), log.current_payments(as_of))
+
+
+def products_bought_together(spark, data_dir, as_of=AS_OF):
+    """How many sold orders hold each pair of products."""
+    log = _log(spark, data_dir)
+    sold = sales.sold_products(log.live_orders(as_of), log.current_items(as_of))
+    return sales.bought_together(_stored(spark, sold, "sold_products", sort_by=("order_id",)))
+
+
+def sales_mart_daily(spark, data_dir, as_of=AS_OF):
+    """Orders, units and revenue by day, country and category, written as a table."""
+    log = _log(spark, data_dir)
+    mart = sales.daily_mart(log.live_orders(as_of), log.current_items(as_of),
+                            log.current_customers(as_of, live_only=True), log.current_products(as_of, live_only=True))
+    return _stored(spark, mart, "sales_mart_daily", sort_by=("day",))

@@ -61,21 +61,20 @@ def connector_error_summary(dead_letters: DataFrame) -> DataFrame:
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Per topic: copies read at the same offset, and records re-sent at a new offset.
 
-    Message texts are compared through their SHA-256 digest, which keeps the shuffle small while
-    staying exact for any practical purpose.
+    Message texts are compared through their SHA-256 digest, taken before the first shuffle, so that
+    no text leaves its task. Null and empty texts have no digest and are never re-sent.
     """
-    per_offset = raw.groupBy(*RAW_KEY).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("message").alias("message")
+    digest = F.when(F.col("message") != "", F.sha2("message", 256))
+    per_offset = raw.select(*RAW_KEY, digest.alias("h")).groupBy(*RAW_KEY).agg(
+        F.count(F.lit(1)).alias("copies"), F.max("h").alias("h")
     )
     per_topic = per_offset.groupBy("topic").agg(
         F.sum("copies").cast("bigint").alias("records"),
         F.count(F.lit(1)).alias("distinct_records"),
-        F.count_if(F.col("message").isNotNull() & (F.col("message") != "")).cast("bigint").alias("_texts"),
+        F.count("h").alias("_texts"),
     )
     distinct_texts = (
-        per_offset.filter(F.col("message").isNotNull() & (F.col("message") != ""))
-        .select("topic", F.sha2("message", 256).alias("h"))
-        .distinct()
+        per_offset.filter(F.col("h").isNotNull()).select("topic", "h").distinct()
         .groupBy("topic").agg(F.count(F.lit(1)).alias("_distinct_texts"))
     )
     return (
@@ -112,18 +111,30 @@ def change_receipts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(parsed: DataFrame, version_bucket: int = 10**12) -> DataFrame:
+def version_receipts(parsed: DataFrame) -> DataFrame:
+    """One narrow row for each version of a row: its first receipt, and receipt and commit time of each
+    operation (there are four at most)."""
+    return change_receipts(parsed).groupBy("table_name", "row_id", "_version").agg(
+        F.min("first_receipt").alias("vmin"),
+        F.collect_list(F.struct("first_receipt", "event_time")).alias("changes"),
+    )
+
+
+def late_arrivals(receipts: DataFrame, version_bucket: int = 10**12) -> DataFrame:
     """Per table: changes overtaken by a newer version of the same row, and the worst delay.
 
+    ``receipts`` comes from :func:`version_receipts`. It is read twice, so store it first. A change
+    without a version is counted, but is never out of order.
+
     A change is out of order when some greater version of its row was first received strictly
     earlier, i.e. when the minimum first receipt over all greater versions is earlier than its own.
     That suffix minimum is computed in two levels so that a hot row (a flash-sale product) is never
     sorted in one task: rows are cut into contiguous version buckets, a window inside each bucket
     gives the in-bucket part, and a window over the small per-bucket minima gives the rest.
     """
-    changes = change_receipts(parsed)
-    per_version = changes.groupBy("table_name", "row_id", "_version").agg(F.min("first_receipt").alias("vmin"))
-    per_version = per_version.withColumn("bucket", F.floor(F.col("_version") / F.lit(version_bucket)).cast("bigint"))
+    bucket = F.floor(F.col("_version") / F.lit(version_bucket)).cast("bigint")
+    without_version = F.lit(-(2**63)).cast("bigint")
+    per_version = receipts.withColumn("bucket", F.coalesce(bucket, without_version))
     in_bucket = Window.partitionBy("table_name", "row_id", "bucket").orderBy(F.desc("_version")).rowsBetween(
         Window.unboundedPreceding, -1)
     per_version = per_version.withColumn("later_in_bucket", F.min("vmin").over(in_bucket))
@@ -131,13 +142,13 @@ def late_arrivals(parsed: DataFrame, version_bucket: int = 10**12) -> DataFrame:
     across = Window.partitionBy("table_name", "row_id").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("later_buckets", F.min("bmin").over(across)).drop("bmin")
     suffix = per_version.join(buckets, ["table_name", "row_id", "bucket"]).select(
-        "table_name", "row_id", "_version",
-        F.least("later_in_bucket", "later_buckets").alias("later_min"),
+        "table_name",
+        F.when(F.col("_version").isNotNull(), F.least("later_in_bucket", "later_buckets")).alias("later_min"),
+        F.inline("changes"),
     )
-    flagged = changes.join(suffix, ["table_name", "row_id", "_version"])
     delay = (F.unix_micros("first_receipt") - F.unix_micros("event_time")) / F.lit(1e6)
     return (
-        flagged.groupBy("table_name")
+        suffix.groupBy("table_name")
         .agg(
             F.count(F.lit(1)).alias("changes"),
             F.count_if(F.col("later_min") < F.col("first_receipt")).cast("bigint").alias("out_of_order"),
@@ -148,12 +159,13 @@ def late_arrivals(parsed: DataFrame, version_bucket: int = 10**12) -> DataFrame:
 
 
 def topic_message_rates(raw: DataFrame) -> DataFrame:
-    per_record = raw.dropDuplicates(list(RAW_KEY))
+    # Only the length of a message is needed, so no text is shuffled.
+    per_record = raw.select(*RAW_KEY, "received_at", F.octet_length("message").alias("bytes")).dropDuplicates(list(RAW_KEY))
     return (
         per_record.groupBy("topic", F.date_trunc("minute", "received_at").alias("minute"))
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.coalesce(F.sum(F.octet_length("message")), F.lit(0)).cast("bigint").alias("bytes"),
+            F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
         )
         .orderBy("topic", "minute")
     )
@@ -169,13 +181,17 @@ _IMAGE_MAPS = T.StructType([
 ])
 
 
-def unknown_field_report(parsed_records: DataFrame) -> DataFrame:
-    """Fields of row images that the table's declared schema does not know (schema drift)."""
+def unknown_field_report(parsed: DataFrame) -> DataFrame:
+    """Fields of row images that the table's declared schema does not know (schema drift).
+
+    Copies of one record count once. They are told apart after the fields are found, so only records
+    with an unknown field are shuffled, without their text.
+    """
     declared = F.create_map(*[
         x for spec in SHOP_TABLES.values() for x in (F.lit(spec.table), F.array(*[F.lit(n) for n in spec.field_names]))
     ])
     j = F.from_json("message", _IMAGE_MAPS)
-    rows = parsed_records.select("table_name", *RAW_KEY, j.alias("j"))
+    rows = parsed.select("table_name", *RAW_KEY, j.alias("j"))
     wrapped = F.col("j.payload").isNotNull()
     before = F.when(wrapped, F.col("j.payload.before")).otherwise(F.col("j.before"))
     after = F.when(wrapped, F.col("j.payload.after")).otherwise(F.col("j.after"))
@@ -183,7 +199,7 @@ def unknown_field_report(parsed_records: DataFrame) -> DataFrame:
                          F.coalesce(F.map_keys(after), F.array().cast("array<string>")))
     unknown = F.array_except(keys, F.element_at(declared, F.col("table_name")))
     return (
-        rows.select("table_name", F.explode(unknown).alias("field"))
+        rows.select("table_name", *RAW_KEY, F.explode(unknown).alias("field")).distinct()
         .groupBy("table_name", "field")
         .agg(F.count(F.lit(1)).alias("records"))
         .orderBy("table_name", "field")
@@ -243,14 +259,19 @@ def incomplete_transactions(changes: DataFrame) -> DataFrame:
     )
 
 
-def ingest_lag(raw: DataFrame, offsets: DataFrame, group: str = "analytics-ingest") -> DataFrame:
-    """Committed position, end of log and backlog of one consumer group per topic partition."""
-    commits = (
+def committed_positions(offsets: DataFrame, group: str) -> DataFrame:
+    """The offset from which a consumer group reads each topic partition on: its latest commit."""
+    return (
         offsets.filter(F.col("group_id") == group)
         .groupBy("topic", "partition")
         .agg(F.max(F.struct("committed_at", "committed_offset")).alias("c"))
         .select("topic", "partition", F.col("c.committed_offset").alias("current_offset"))
     )
+
+
+def ingest_lag(raw: DataFrame, offsets: DataFrame, group: str = "analytics-ingest") -> DataFrame:
+    """Committed position, end of log and backlog of one consumer group per topic partition."""
+    commits = committed_positions(offsets, group)
     distinct_offsets = raw.select("topic", "partition", "offset").distinct()
     # One row per topic partition: bounded by the topics' partition counts, not by the data, so it
     # is broadcast; joining it by shuffle would put each partition's offsets in one task.
@@ -459,7 +480,7 @@ WITH ch AS (
 )
 SELECT ch.table_name, count(*) AS changes, count(*) FILTER (WHERE sfx.later_min < ch.fr) AS out_of_order,
        max(epoch_us(ch.fr) - epoch_us(ch.et)) / 1e6 AS max_delay_seconds
-FROM ch JOIN sfx USING (table_name, row_id, _version) GROUP BY 1 ORDER BY 1
+FROM ch LEFT JOIN sfx USING (table_name, row_id, _version) GROUP BY 1 ORDER BY 1
 """
 
 

@@ -238,48 +238,48 @@ SELECT * FROM (
 """
 
 
-_ORDERS = _current_sql("ORDER_CHANGES_SQL", "order_id", ("customer_id", "status", "total_amount", "created_at", "updated_at"))
-_ITEMS = _current_sql("FACT_ORDER_ITEMS_SQL", "order_item_id", ("order_id", "product_id", "quantity", "unit_price", "revenue"))
-_PAYMENTS = _current_sql("FACT_PAYMENTS_SQL", "payment_id",
+CURRENT_ORDERS_SQL = _current_sql("ORDER_CHANGES_SQL", "order_id", ("customer_id", "status", "total_amount", "created_at", "updated_at"))
+CURRENT_ITEMS_SQL = _current_sql("FACT_ORDER_ITEMS_SQL", "order_item_id", ("order_id", "product_id", "quantity", "unit_price", "revenue"))
+CURRENT_PAYMENTS_SQL = _current_sql("FACT_PAYMENTS_SQL", "payment_id",
                          ("order_id", "method", "status", "amount", "created_at", "updated_at"))
 
 WORK_BACKLOG_SQL = f"""
-(SELECT 'settle_payment' AS queue, payment_id AS id, created_at AS since FROM ({_PAYMENTS})
+(SELECT 'settle_payment' AS queue, payment_id AS id, created_at AS since FROM ({CURRENT_PAYMENTS_SQL})
  WHERE status = 'pending' ORDER BY created_at, payment_id LIMIT 5)
 UNION ALL
-(SELECT 'ship_order', order_id, updated_at FROM ({_ORDERS}) WHERE status = 'paid' ORDER BY updated_at, order_id LIMIT 3)
+(SELECT 'ship_order', order_id, updated_at FROM ({CURRENT_ORDERS_SQL}) WHERE status = 'paid' ORDER BY updated_at, order_id LIMIT 3)
 """
 
 ORDER_TOTAL_MISMATCH_SQL = f"""
 WITH items AS (SELECT order_id, CAST(sum(revenue) AS DECIMAL(18, 2)) AS items_total, count(*) AS item_count
-               FROM ({_ITEMS}) GROUP BY order_id)
+               FROM ({CURRENT_ITEMS_SQL}) GROUP BY order_id)
 SELECT o.order_id, o.total_amount, coalesce(i.items_total, 0) AS items_total, coalesce(i.item_count, 0) AS item_count
-FROM ({_ORDERS}) o LEFT JOIN items i USING (order_id)
+FROM ({CURRENT_ORDERS_SQL}) o LEFT JOIN items i USING (order_id)
 WHERE o.total_amount <> coalesce(i.items_total, 0)
 """
 
 PAYMENT_AMOUNT_MISMATCH_SQL = f"""
 SELECT p.payment_id, p.order_id, p.amount, o.total_amount AS order_total
-FROM ({_PAYMENTS}) p JOIN ({_ORDERS}) o USING (order_id)
+FROM ({CURRENT_PAYMENTS_SQL}) p JOIN ({CURRENT_ORDERS_SQL}) o USING (order_id)
 WHERE p.status = 'success' AND p.amount <> o.total_amount
 """
 
 PURGE_CANCELLED_ORDERS_SQL = f"""
 WITH selected AS (
-    SELECT order_id FROM ({_ORDERS})
+    SELECT order_id FROM ({CURRENT_ORDERS_SQL})
     WHERE status = 'cancelled' AND updated_at < TIMESTAMP '2026-11-17 18:00:00' - INTERVAL 10 SECOND
 )
 SELECT 'orders' AS table_name, order_id AS id, order_id FROM selected
 UNION ALL
-SELECT 'order_items', order_item_id, order_id FROM ({_ITEMS}) WHERE order_id IN (SELECT order_id FROM selected)
+SELECT 'order_items', order_item_id, order_id FROM ({CURRENT_ITEMS_SQL}) WHERE order_id IN (SELECT order_id FROM selected)
 UNION ALL
-SELECT 'payments', payment_id, order_id FROM ({_PAYMENTS}) WHERE order_id IN (SELECT order_id FROM selected)
+SELECT 'payments', payment_id, order_id FROM ({CURRENT_PAYMENTS_SQL}) WHERE order_id IN (SELECT order_id FROM selected)
 """
 
 OPEN_ORDER_DEMAND_SQL = f"""
 SELECT i.product_id, count(*) AS open_items, count(DISTINCT i.order_id) AS open_orders,
        CAST(sum(i.quantity) AS BIGINT) AS units, CAST(sum(i.revenue) AS DECIMAL(18, 2)) AS value
-FROM ({_ITEMS}) i WHERE i.order_id IN (SELECT order_id FROM ({_ORDERS}) WHERE status = 'pending')
+FROM ({CURRENT_ITEMS_SQL}) i WHERE i.order_id IN (SELECT order_id FROM ({CURRENT_ORDERS_SQL}) WHERE status = 'pending')
 GROUP BY i.product_id ORDER BY units DESC, product_id
 """
 
@@ -373,7 +373,7 @@ SELECT * FROM (
 
 
 ORDER_WIDE_SNAPSHOT_SQL = f"""
-WITH o AS ({_ORDERS}), c AS ({_customers_at_sql(_CUT_SQL)}), i AS ({_ITEMS}), p AS ({_PAYMENTS}),
+WITH o AS ({CURRENT_ORDERS_SQL}), c AS ({_customers_at_sql(_CUT_SQL)}), i AS ({CURRENT_ITEMS_SQL}), p AS ({CURRENT_PAYMENTS_SQL}),
 items AS (SELECT order_id, count(*) AS item_count, CAST(sum(quantity) AS BIGINT) AS units FROM i GROUP BY order_id),
 pay AS (SELECT order_id, arg_max(status, payment_id) AS payment_status, arg_max(method, payment_id) AS payment_method
         FROM p GROUP BY order_id)
@@ -382,3 +382,29 @@ SELECT o.order_id, o.status, o.total_amount, o.created_at, c.full_name AS custom
        pay.payment_status, pay.payment_method
 FROM o LEFT JOIN c ON c.id = o.customer_id LEFT JOIN items USING (order_id) LEFT JOIN pay USING (order_id)
 """
+
+
+def _backfill_sql() -> str:
+    from tidemark.operators.decode import changes_sql
+
+    return f"""
+WITH {_current_rows_sql()},
+rows AS (
+    SELECT 'customers' AS table_name, id, _version FROM cust
+    UNION ALL SELECT 'products', id, _version FROM prod
+    UNION ALL SELECT 'orders', order_id, _version FROM ord
+    UNION ALL SELECT 'order_items', order_item_id, _version FROM item
+    UNION ALL SELECT 'payments', payment_id, _version FROM pay
+    UNION ALL SELECT 'inventory_events', event_id, NULL FROM inv
+), seeded AS (
+    SELECT 'customers' AS table_name, id FROM customer_accounts
+    UNION SELECT 'products', id FROM product_catalog
+    UNION SELECT table_name, row_id FROM ({changes_sql()}) WHERE op = 'r'
+)
+SELECT r.table_name, r.id, r._version, s.id IS NOT NULL AS in_snapshot
+FROM rows r LEFT JOIN seeded s ON s.table_name = r.table_name AND s.id = r.id
+"""
+
+
+# DuckDB SQL for the ids and versions of all current rows, and whether the source's snapshot had them.
+BACKFILL_SQL = _backfill_sql()

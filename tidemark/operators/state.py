@@ -128,21 +128,24 @@ def with_export(export: DataFrame, log: DataFrame, key: str, columns: Sequence[s
 
 
 def current_with_export(export: DataFrame, log: DataFrame, key: str, columns: Sequence[str],
-                        live_only: bool = False) -> DataFrame:
+                        live_only: bool = False, extra_aggs: dict[str, Column] | None = None) -> DataFrame:
     """Current rows of a table seeded from an export and superseded by later changes.
 
     Ties on version go to the delete, then the later commit, then the decoded change over the
     export row. With ``live_only`` the latest non-delete version wins even if the key was later
-    deleted (used to name customers and products of past orders).
+    deleted (used to name customers and products of past orders). ``extra_aggs`` adds aggregates over
+    all versions of a key.
     """
+    extra_aggs = extra_aggs or {}
     rows = with_export(export, log, key, columns)
     if live_only:
         rows = rows.filter(F.col("is_deleted") == 0)
     win = F.max(F.struct("_version", "is_deleted", "event_time", "_src", *columns)).alias("_w")
-    out = rows.groupBy(key).agg(win)
+    out = rows.groupBy(key).agg(win, *[agg.alias(name) for name, agg in extra_aggs.items()])
     if not live_only:
         out = out.filter(F.col("_w.is_deleted") == 0)
-    return out.select(key, *[F.col(f"_w.{c}").alias(c) for c in columns], F.col("_w._version").alias("_version"))
+    return out.select(
+        key, *[F.col(f"_w.{c}").alias(c) for c in columns], F.col("_w._version").alias("_version"), *extra_aggs)
 
 
 CUSTOMER_COLUMNS = ("email", "full_name", "country", "created_at", "updated_at")
@@ -157,6 +160,31 @@ def current_products(catalog: DataFrame, dim_products: DataFrame, live_only: boo
     return current_with_export(catalog, dim_products, "id", PRODUCT_COLUMNS, live_only)
 
 
+def without_erased(accounts: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """All versions of all customers, without email and name where the customer is deleted for good.
+
+    The winner among a customer's versions decides, whatever the order of arrival; a customer created
+    again after the delete keeps all text. An export row that a decoded row repeats is dropped, and a
+    customer that the export lists twice has one row.
+    """
+    columns = ("email", "full_name", "country")
+    key = ["id", "_version", "op"]
+    decoded = with_export(accounts, dim_customers, "id", columns)
+    exported = (
+        decoded.filter("_src = 0").join(dim_customers.select(*key), key, "left_anti")
+        .groupBy(*key).agg(F.max(F.struct("event_time", *columns)).alias("_e")).select(*key, "_e.*")
+    )
+    versions = exported.unionByName(decoded.filter("_src = 1").select(*exported.columns))
+    gone = (
+        decoded.groupBy("id").agg(F.max(F.struct(*RANK, "_src")).alias("_w"))
+        .filter(F.col("_w.is_deleted") == 1).select("id", F.lit(True).alias("erased"))
+    )
+    erased = F.coalesce("erased", F.lit(False))
+    blank = lambda name: F.when(erased, "").otherwise(F.col(name)).alias(name)
+    return versions.join(gone, "id", "left").select(
+        *key, "event_time", blank("email"), blank("full_name"), "country", erased.alias("erased"))
+
+
 def customer_history(accounts: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Validity intervals per customer version (slowly changing dimension, type 2).
 

@@ -4,9 +4,11 @@ The same function runs as a one-shot batch job and inside a streaming ``foreachB
 
 1. Parse every record once; keep the distinct changes, which every decoded target reads.
 2. Quarantine undecodable records (dead letters not stored by an earlier batch).
-3. Drop repeated changes: first within the batch, then against the change keys already stored by
+3. Drop repeated changes: first within the batch, then against the changes already stored by
    earlier batches (an anti-join; the current batch is excluded so a retry keeps its own rows).
-4. Write the seven decoded tables and three rollup partials under this batch's id, then commit.
+   The new changes are written once, a folder for each topic.
+4. Write the seven decoded tables and three rollup partials under this batch's id, each from its own
+   topic's folder, then commit.
 
 Every write replaces only this batch's partition, so running a batch twice writes nothing twice,
 and readers see the batch only after its commit marker exists.
@@ -46,8 +48,7 @@ def _earlier(store: Store, name: str, batch_id: int) -> DataFrame | None:
 def ingest_batch(spark: SparkSession, records: DataFrame, store: Store, batch_id: int,
                  include: Iterable[str] = DEFAULT_INCLUDE) -> None:
     """Decode one batch of raw records and write all targets under ``batch_id``."""
-    # Parsed once: the envelope is kept until the dead letters and the distinct changes are built
-    # from it; the distinct changes are kept for the ten decoded writers.
+    # Parsed once: the envelope is kept until the dead letters and the distinct changes are written.
     env = decode.envelope(decode.route(records, include)).persist(StorageLevel.MEMORY_AND_DISK)
     dead = decode.dead_letter(env).dropDuplicates(list(decode.RAW_KEY))
     prior_dead = _earlier(store, "dead_letter", batch_id)
@@ -56,22 +57,19 @@ def ingest_batch(spark: SparkSession, records: DataFrame, store: Store, batch_id
 
     parsed = decode.parsed_changes(env)
     changes = decode.distinct_changes(parsed)
-    prior = _earlier(store, "change_keys", batch_id)
+    prior = _earlier(store, "changes", batch_id)
     if prior is not None:
         # Only stored keys inside this batch's version range can repeat one of its changes; the
-        # keys are stored sorted by version, so the range filter skips most row groups.
+        # changes are stored sorted by version, so the range filter skips most row groups.
         low, high = parsed.agg(F.min("_version"), F.max("_version")).first()
         prior = prior.filter(F.col("_version").between(low, high) | F.col("_version").isNull())
         changes = without_known(changes, prior, CHANGE_KEY)
-    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_batch(dead, "dead_letter", batch_id)
-        store.write_batch(changes.select(*CHANGE_KEY), "change_keys", batch_id, sort_by=["_version"])
-        env.unpersist()
-        _write_targets(spark, store, batch_id, changes)
+        store.write_batch(changes, "changes", batch_id, sort_by=["_version"], split_by=["topic"])
     finally:
         env.unpersist()
-        changes.unpersist()
+    _write_targets(spark, store, batch_id, store.one_batch("changes", batch_id, changes.schema))
     store.commit(batch_id)
 
 

@@ -58,6 +58,15 @@ class ShopLog:
             **kw,
         )
 
+    def kept(self, path: str) -> ShopLog:
+        """The same log with its distinct changes written once to ``path``, a folder for each topic.
+
+        For queries over several tables: every record is parsed once, and each table reads its own folder.
+        """
+        self.changes.write.partitionBy("topic").parquet(path)
+        changes = self.spark.read.schema(self.changes.schema).parquet(path).select(*self.changes.columns)
+        return ShopLog(self.spark, accounts=self._accounts, catalog=self._catalog, include=self.include, changes=changes)
+
     # ---- raw records -------------------------------------------------------------------------
 
     @cached_property

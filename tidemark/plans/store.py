@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
@@ -64,21 +65,27 @@ class Store:
     # ---- batch-scoped targets ----------------------------------------------------------------
 
     def write_batch(self, df: DataFrame, name: str, batch_id: int, month_of: str | None = None,
-                    sort_by: Sequence[str] = ()) -> None:
-        """Write one batch of a target; a rewrite of the same batch replaces it."""
+                    sort_by: Sequence[str] = (), split_by: Sequence[str] = ()) -> None:
+        """Write one batch of a target; a rewrite of the same batch replaces it.
+
+        Each month (of the column ``month_of``) and each value of ``split_by`` has its own folder.
+        """
         out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        parts = ["batch_id"]
+        folders = list(split_by)
         if month_of:
             out = with_month(out, month_of)
-            parts.append("yyyymm")
-        # Each task writes its rows sorted by key within each month, so row-group statistics can
-        # skip by key; no extra shuffle is spent on a global order.
-        if sort_by or month_of:
-            out = out.sortWithinPartitions(*(["yyyymm"] if month_of else []), *sort_by)
+            folders.append("yyyymm")
+        # Rows of one folder are brought together, in more tasks the more there are, so the number of
+        # files follows the size of the data. Within a file rows are sorted by key, so row-group
+        # statistics can skip by key.
+        if folders:
+            out = out.hint("rebalance", *[F.col(c) for c in folders])
+        if sort_by or folders:
+            out = out.sortWithinPartitions(*folders, *sort_by)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
+            .partitionBy("batch_id", *folders)
             .parquet(self.path(name))
         )
 
@@ -115,6 +122,13 @@ class Store:
             return None
         return df.join(F.broadcast(self.committed()), "batch_id", "left_semi")
 
+    def one_batch(self, name: str, batch_id: int, schema: T.StructType) -> DataFrame:
+        """What one batch wrote of a target, committed or not."""
+        path = f"{self.path(name)}/batch_id={batch_id}"
+        if not _exists(self.spark, path):  # a batch with no rows writes no folder
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+
     def files(self, name: str) -> DataFrame:
         """Per stored row, the data file holding it and the file's size (committed batches only)."""
         df = self._scan(name)

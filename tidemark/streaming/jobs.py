@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import decode, rollups
-from tidemark.plans.ingest import ROLLUPS, _write_targets, target_counts
+from tidemark.operators import rollups
+from tidemark.plans.ingest import ROLLUPS, target_counts
 from tidemark.plans.store import Store
 from tidemark.session import prepare, run_dir
 from tidemark.sources import table_path
@@ -80,27 +80,3 @@ def stream_failed_payment_bursts(spark: SparkSession, data_dir: str, min_failure
     run_until_caught_up(spark, _source(data_dir), store, checkpoint,
                         followers=[followers.BurstAlertFollower(min_failures, max_minutes)])
     return followers.current_alerts(spark, store)
-
-
-def stream_resume_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest interrupted mid-batch, then resumed from its checkpoint, then restarted again.
-
-    The first attempt of batch 0 dies after writing some targets and before its commit (the
-    partial write is replayed here directly, as a crash would leave it). The stream then starts
-    from its checkpoint, re-runs batch 0 over the same records, which replaces the partial output,
-    and commits. A further restart finds nothing new. The result equals an uninterrupted run.
-    """
-    store, checkpoint = _fresh(spark, "stream-resume")
-    raw = spark.read.schema(_raw_schema()).parquet(_source(data_dir))
-    env = decode.envelope(decode.route(raw))
-    store.write_batch(decode.dead_letter(env), "dead_letter", 0)
-    _write_targets(spark, store, 0, decode.distinct_changes(decode.parsed_changes(env)))
-    run_until_caught_up(spark, _source(data_dir), store, checkpoint)
-    run_until_caught_up(spark, _source(data_dir), store, checkpoint)
-    return target_counts(spark, store)
-
-
-def _raw_schema():
-    from tidemark.sources.tables import CDC_MESSAGES
-
-    return CDC_MESSAGES
