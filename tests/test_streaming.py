@@ -144,3 +144,43 @@ def test_stream_resumes_after_a_failure_between_two_targets(spark, sample_dir, t
         r.target: r.rows for r in jobs.ingest_change_topics(spark, sample_dir).collect()}
     decoded = sorted(jobs.fact_payments(spark, sample_dir).collect(), key=repr)
     assert sorted(store.read_data("fact_payments").select(*decoded[0].__fields__).collect(), key=repr) == decoded
+
+
+def test_first_received_copy_counts_in_whatever_order_batches_come(spark, sample_dir, tmp_path):
+    """Differing copies of half of the changes (made up: other amounts, customers and days) are ingested first."""
+    from tidemark.operators import analytics, rollups
+    from tidemark.plans.ingest import ROLLUPS, TARGETS, ingest_batch
+    from tidemark.plans.shop import ShopLog
+
+    first = read_table(spark, sample_dir, "cdc_messages")
+    message = F.col("message")
+    for pattern, other in [('"(total_amount|amount|unit_price|price)": *"[^"]*"', '"$1":"1.23"'),
+                           ('"(quantity|change_qty|customer_id)": *-?[0-9]+', '"$1":7'),
+                           ('"created_at": *"2026-1[01]', '"created_at":"2026-09')]:
+        message = F.regexp_replace(message, pattern, other)
+    later = first.filter("offset % 2 = 0").withColumns({
+        "message": message, "offset": F.col("offset") + 1_000_000, "received_at": F.expr("received_at + interval 90 days")})
+    later.write.parquet(str(tmp_path / "later"))
+    later = spark.read.parquet(str(tmp_path / "later"))
+
+    store = Store(spark, str(tmp_path / "store"))
+    follow = [followers.LatestStateFollower(compact_every=1), followers.BurstAlertFollower()]
+    for batch_id, records, tries in [(0, later, 1), (1, first, 2)]:
+        for _ in range(tries):
+            ingest_batch(spark, records, store, batch_id)
+        for each in follow:
+            each(spark, store, batch_id)
+
+    log = ShopLog(spark, raw=first.unionByName(later)).kept(str(tmp_path / "changes"))
+    rows = lambda df, like: sorted(map(repr, df.select(*like.columns).collect()))
+    for name in TARGETS[:-1]:
+        if name in ROLLUPS:
+            want = getattr(log, name.removeprefix("agg_"))()
+            got = rollups.merge_named(store.read_data(name), name)
+        else:
+            want, got = log.table(name), store.read_data(name)
+        assert rows(got, want) == rows(want, want), name
+    want = log.live_orders()
+    assert rows(followers.current_orders(spark, store), want) == rows(want, want)
+    want = analytics.failed_payment_bursts(log.fact_payments(), log.fact_orders(), 5, 30)
+    assert rows(followers.current_alerts(spark, store), want) == rows(want, want)

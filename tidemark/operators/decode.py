@@ -259,18 +259,22 @@ def decode_table(changes: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def inventory_ledger(changes: DataFrame) -> DataFrame:
-    """Append-only stock ledger: inserted inventory events, each event id once (first received)."""
-    spec = SHOP_TABLES["inventory_events"]
+def inserted_events(changes: DataFrame) -> DataFrame:
+    """The first received insert of each inventory event."""
     w = Window.partitionBy("row_id").orderBy(*FIRST_RECEIVED)
     return (
-        changes.filter((F.col("topic") == TOPIC_PREFIX + spec.table) & F.col("op").isin("c", "r"))
+        changes.filter((F.col("topic") == TOPIC_PREFIX + "inventory_events") & F.col("op").isin("c", "r"))
         .withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
-        .select(*data_columns(spec))
+        .drop("_rn")
     )
 
 
+def inventory_ledger(changes: DataFrame) -> DataFrame:
+    """Append-only stock ledger: inserted inventory events, each event id once (first received)."""
+    return inserted_events(changes).select(*data_columns(SHOP_TABLES["inventory_events"]))
+
+
 def order_history(fact_orders: DataFrame) -> DataFrame:
     """Append-only order history: every distinct order change, with operation and commit time."""
     return fact_orders.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,45 +21,71 @@ ROLLUP_KEYS = {
 }
 
 
-def revenue_per_minute(fact_orders: DataFrame) -> DataFrame:
-    """Paid order change events per creation minute: count and revenue."""
+def revenue_per_minute(fact_orders: DataFrame, *more: Column) -> DataFrame:
+    """Paid order change events per creation minute: count, revenue and any ``more`` aggregates."""
     return (
         fact_orders.filter((F.col("status") == "paid") & (F.col("is_deleted") == 0))
         .groupBy(F.date_trunc("minute", "created_at").alias("minute"))
         .agg(
             F.count(F.lit(1)).alias("order_count"),
             F.sum("total_amount").cast("decimal(18,2)").alias("revenue"),
+            *more,
         )
     )
 
 
-def product_sales_daily(fact_order_items: DataFrame) -> DataFrame:
-    """Order item change events per commit day and product: units and revenue, paid or not."""
+def product_sales_daily(fact_order_items: DataFrame, *more: Column) -> DataFrame:
+    """Order item change events per commit day and product, paid or not: units, revenue and any ``more`` aggregates."""
     return (
         fact_order_items.filter(F.col("is_deleted") == 0)
         .groupBy(F.to_date("event_time").alias("day"), "product_id")
         .agg(
             F.sum("quantity").cast("bigint").alias("units_sold"),
             F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+            *more,
         )
     )
 
 
-def payment_status_hourly(fact_payments: DataFrame) -> DataFrame:
-    """Payment change events per creation hour and status: count and amount."""
+def payment_status_hourly(fact_payments: DataFrame, *more: Column) -> DataFrame:
+    """Payment change events per creation hour and status: count, amount and any ``more`` aggregates."""
     return (
         fact_payments.filter(F.col("is_deleted") == 0)
         .groupBy(F.date_trunc("hour", "created_at").alias("hour"), "status")
         .agg(
             F.count(F.lit(1)).alias("payment_count"),
             F.sum("amount").cast("decimal(18,2)").alias("total_amount"),
+            *more,
         )
     )
 
 
+def correctable_partials(rollup: str, added: DataFrame, taken_back: DataFrame | None = None) -> DataFrame:
+    """Partial rows of a rollup from the changes ``added``, less those that earlier partials should not have counted.
+
+    The column ``changes`` counts changes, so that :func:`merge` can tell a bucket that lost all of its
+    changes from one whose changes add up to nothing.
+    """
+    build = {"agg_revenue_per_minute": revenue_per_minute, "agg_product_sales_daily": product_sales_daily,
+             "agg_payment_status_hourly": payment_status_hourly}[rollup]
+    changes = F.count(F.lit(1)).alias("changes")
+    partials = build(added, changes)
+    if taken_back is None:
+        return partials
+    keys, measures = ROLLUP_KEYS[rollup]
+    negative = [(-F.col(m)).cast(t).alias(m) for m, t in (*measures, ("changes", "bigint"))]
+    return partials.unionByName(build(taken_back, changes).select(*keys, *negative))
+
+
 def merge(partials: DataFrame, keys: Sequence[str], measures: Sequence[tuple[str, str]]) -> DataFrame:
-    """Add up partial rollup rows of equal key into final rows."""
-    return partials.groupBy(*keys).agg(*[F.sum(m).cast(t).alias(m) for m, t in measures])
+    """Add up partial rollup rows of equal key into final rows.
+
+    If there is a column ``changes``, buckets left without a change are dropped.
+    """
+    sums = [F.sum(m).cast(t).alias(m) for m, t in measures]
+    if "changes" not in partials.columns:
+        return partials.groupBy(*keys).agg(*sums)
+    return partials.groupBy(*keys).agg(*sums, F.sum("changes").alias("changes")).filter("changes > 0").drop("changes")
 
 
 def merge_named(partials: DataFrame, rollup: str) -> DataFrame:

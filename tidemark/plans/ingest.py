@@ -5,10 +5,11 @@ The same function runs as a one-shot batch job and inside a streaming ``foreachB
 1. Parse every record once; keep the distinct changes, which every decoded target reads.
 2. Quarantine undecodable records (dead letters not stored by an earlier batch).
 3. Drop repeated changes: first within the batch, then against the changes already stored by
-   earlier batches (an anti-join; the current batch is excluded so a retry keeps its own rows).
-   The new changes are written once, a folder for each topic.
+   earlier batches (the current batch is excluded so a retry keeps its own rows). Of differing
+   copies of a change the first received counts, whichever batch brings it: a copy received before
+   the stored one replaces it. The new changes are written once, a folder for each topic.
 4. Write the seven decoded tables and three rollup partials under this batch's id, each from its own
-   topic's folder, then commit.
+   topic's folder, then commit. Rollup partials take back what replaced copies had added.
 
 Every write replaces only this batch's partition, so running a batch twice writes nothing twice,
 and readers see the batch only after its commit marker exists.
@@ -16,7 +17,7 @@ and readers see the batch only after its commit marker exists.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import decode, rollups
 from tidemark.plans.shop import ShopLog
-from tidemark.plans.store import Store, without_known
+from tidemark.plans.store import Store
 from tidemark.specs import DEFAULT_INCLUDE, SHOP_TABLES
 
 CHANGE_KEY = ["table_name", "row_id", "_version", "op"]
@@ -35,14 +36,31 @@ TARGETS = (
     "fact_payments", "fact_inventory_events", "agg_revenue_per_minute", "agg_product_sales_daily",
     "agg_payment_status_hourly", "dead_letter",
 )
-ROLLUPS = ("agg_revenue_per_minute", "agg_product_sales_daily", "agg_payment_status_hourly")
+# Rollups and the decoded tables whose changes they count.
+ROLLUPS = {
+    "agg_revenue_per_minute": "fact_orders",
+    "agg_product_sales_daily": "fact_order_items",
+    "agg_payment_status_hourly": "fact_payments",
+}
 
 
-def _earlier(store: Store, name: str, batch_id: int) -> DataFrame | None:
-    stored = store.read(name)
+def _matched(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join rows with ``others``, whose columns get the prefix 'other'; nulls in the key equal each other."""
+    others = others.select(*[F.col(c).alias(f"other {c}") for c in others.columns])
+    return rows.join(others, [F.col(k).eqNullSafe(F.col(f"`other {k}`")) for k in key], how)
+
+
+def _received_first(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """Rows of which no copy received earlier is stored; ``replaces`` tells whether a later one is.
+
+    ``stored`` has one row for each key.
+    """
     if stored is None:
-        return None
-    return stored.filter(F.col("batch_id") != batch_id)
+        return rows.withColumn("replaces", F.lit(False))
+    position = F.struct(*decode.FIRST_RECEIVED)
+    joined = _matched(rows.withColumn("position", position), stored.select(*key, position.alias("position")), key, "left")
+    replaces = F.col("`other position`").isNotNull()
+    return joined.filter(~replaces | (F.col("position") < F.col("`other position`"))).select(*rows.columns, replaces.alias("replaces"))
 
 
 def ingest_batch(spark: SparkSession, records: DataFrame, store: Store, batch_id: int,
@@ -51,51 +69,72 @@ def ingest_batch(spark: SparkSession, records: DataFrame, store: Store, batch_id
     # Parsed once: the envelope is kept until the dead letters and the distinct changes are written.
     env = decode.envelope(decode.route(records, include)).persist(StorageLevel.MEMORY_AND_DISK)
     dead = decode.dead_letter(env).dropDuplicates(list(decode.RAW_KEY))
-    prior_dead = _earlier(store, "dead_letter", batch_id)
+    prior_dead = store.read("dead_letter", apart_from=batch_id)
     if prior_dead is not None:
         dead = dead.join(prior_dead.select(*decode.RAW_KEY), list(decode.RAW_KEY), "left_anti")
 
     parsed = decode.parsed_changes(env)
-    changes = decode.distinct_changes(parsed)
-    prior = _earlier(store, "changes", batch_id)
-    if prior is not None:
-        # Only stored keys inside this batch's version range can repeat one of its changes; the
-        # changes are stored sorted by version, so the range filter skips most row groups.
+    earlier = store.read("changes", apart_from=batch_id)
+    in_range = None
+    if earlier is not None:
+        # Only stored changes inside this batch's version range can repeat one of its changes; they
+        # are stored sorted by version, so the range filter skips most row groups.
         low, high = parsed.agg(F.min("_version"), F.max("_version")).first()
-        prior = prior.filter(F.col("_version").between(low, high) | F.col("_version").isNull())
-        changes = without_known(changes, prior, CHANGE_KEY)
+        in_range = earlier.filter(F.col("_version").between(low, high) | F.col("_version").isNull())
+    changes = _received_first(decode.distinct_changes(parsed), in_range, CHANGE_KEY)
     try:
         store.write_batch(dead, "dead_letter", batch_id)
         store.write_batch(changes, "changes", batch_id, sort_by=["_version"], split_by=["topic"])
     finally:
         env.unpersist()
-    _write_targets(spark, store, batch_id, store.one_batch("changes", batch_id, changes.schema))
+    changes = store.one_batch("changes", batch_id, changes.schema)
+
+    replaced = None
+    if in_range is not None:
+        keys = changes.filter("replaces").select(*CHANGE_KEY)
+        if not keys.isEmpty():
+            _replace_changes(store, batch_id, keys)
+            replaced = _matched(in_range, keys, CHANGE_KEY, "left_semi")
+    _write_targets(spark, store, batch_id, changes, replaced)
+    _write_ledger(store, batch_id, changes, earlier)
     store.commit(batch_id)
 
 
-def _write_targets(spark: SparkSession, store: Store, batch_id: int, changes: DataFrame) -> None:
-    """Write the decoded tables, history, ledger and rollup partials of one batch."""
+def _replace_changes(store: Store, batch_id: int, keys: DataFrame) -> None:
+    """Let this batch's copies of changes stand for those of earlier batches in every versioned target."""
+    store.replace_earlier(keys, "changes", batch_id)
+    for spec in SHOP_TABLES.values():
+        if spec.versioned:
+            own = keys.filter(F.col("table_name") == spec.table).select(F.col("row_id").alias(spec.key), "_version", "op")
+            store.replace_earlier(own, spec.target, batch_id)
+            if spec.target == "fact_orders":
+                store.replace_earlier(own, "order_status_history", batch_id)
+
+
+def _write_targets(spark: SparkSession, store: Store, batch_id: int, changes: DataFrame, replaced: DataFrame | None) -> None:
+    """Write the versioned tables, history and rollup partials of one batch."""
     log = ShopLog(spark, changes=changes)
-    tables = {}
     for spec in SHOP_TABLES.values():
-        if not spec.versioned:
-            continue
-        tables[spec.target] = log.table(spec.target)
-        store.write_batch(tables[spec.target], spec.target, batch_id, month_of=spec.partition_by, sort_by=[spec.key])
-    history = decode.order_history(tables["fact_orders"])
-    store.write_batch(history, "order_status_history", batch_id, month_of="event_time", sort_by=["order_id"])
-
-    ledger = decode.inventory_ledger(changes)
-    prior_events = _earlier(store, "fact_inventory_events", batch_id)
-    if prior_events is not None:
-        low, high = ledger.agg(F.min("event_id"), F.max("event_id")).first()
-        prior_events = prior_events.filter(F.col("event_id").between(low, high)) if low is not None else prior_events.limit(0)
-        ledger = ledger.join(prior_events.select("event_id"), "event_id", "left_anti")
-    store.write_batch(ledger, "fact_inventory_events", batch_id, month_of="created_at", sort_by=["event_id"])
-
-    store.write_batch(rollups.revenue_per_minute(tables["fact_orders"]), "agg_revenue_per_minute", batch_id)
-    store.write_batch(rollups.product_sales_daily(tables["fact_order_items"]), "agg_product_sales_daily", batch_id)
-    store.write_batch(rollups.payment_status_hourly(tables["fact_payments"]), "agg_payment_status_hourly", batch_id)
+        if spec.versioned:
+            store.write_batch(log.table(spec.target), spec.target, batch_id, month_of=spec.partition_by, sort_by=[spec.key])
+    store.write_batch(log.history(), "order_status_history", batch_id, month_of="event_time", sort_by=["order_id"])
+    before = None if replaced is None else ShopLog(spark, changes=replaced)
+    for name, table in ROLLUPS.items():
+        partials = rollups.correctable_partials(name, log.table(table), before and before.table(table))
+        store.write_batch(partials, name, batch_id)
+
+
+def _write_ledger(store: Store, batch_id: int, changes: DataFrame, earlier: DataFrame | None) -> None:
+    """Write the inventory events that are new, or received before the stored insert of the same event."""
+    spec = SHOP_TABLES["inventory_events"]
+    events = decode.inserted_events(changes).drop("replaces")
+    if earlier is not None:
+        low, high = events.agg(F.min("row_id"), F.max("row_id")).first()
+        earlier = decode.inserted_events(earlier.filter(F.col("row_id").between(low, high)))
+    events = _received_first(events, earlier, ["row_id"])
+    store.write_batch(events.select(*decode.data_columns(spec)), spec.target, batch_id, month_of="created_at", sort_by=[spec.key])
+    if earlier is not None:
+        store.replace_earlier(events.filter("replaces").select(F.col("row_id").alias(spec.key)), spec.target, batch_id)
 
 
 def stored_log(spark: SparkSession, store: Store, accounts: DataFrame | None = None,

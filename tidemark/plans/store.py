@@ -7,6 +7,8 @@ Layout under one root folder (a shared folder in a cluster):
   own output and never doubles it.
 * ``_commits/batch_id=N/`` - written after every target of batch N. Readers join against the
   commit table, so a half-written batch is invisible.
+* ``_replaced/<table>/batch_id=N/`` - keys of rows that batch N stored anew. Readers leave out what
+  earlier batches hold under these keys.
 * ``<table>/generation=G/`` - rewritten tables (compaction); readers use the newest complete
   generation and the previous one stays readable while the next is written.
 """
@@ -115,12 +117,32 @@ class Store:
                 return None
             raise
 
-    def read(self, name: str) -> DataFrame | None:
-        """Rows of committed batches of a target (with its batch and partition columns)."""
+    def replace_earlier(self, keys: DataFrame, name: str, batch_id: int) -> None:
+        """Once ``batch_id`` is committed, rows of earlier batches of a target with one of ``keys`` are gone."""
+        self.write_batch(keys.distinct(), f"_replaced/{name}", batch_id)
+
+    def replaced(self, name: str, apart_from: int | None = None) -> DataFrame | None:
+        """Keys that committed batches replaced in a target, with the ``batch_id`` that did."""
+        return self.read(f"_replaced/{name}", apart_from, with_replaced=True)
+
+    def read(self, name: str, apart_from: int | None = None, with_replaced: bool = False) -> DataFrame | None:
+        """Rows of committed batches of a target (with its batch and partition columns).
+
+        Nothing that the batch ``apart_from`` did shows. ``with_replaced`` keeps replaced rows.
+        """
         df = self._scan(name)
         if df is None:
             return None
-        return df.join(F.broadcast(self.committed()), "batch_id", "left_semi")
+        committed = self.committed()
+        if apart_from is not None:
+            committed = committed.filter(F.col("batch_id") != apart_from)
+        df = df.join(F.broadcast(committed), "batch_id", "left_semi")
+        gone = None if with_replaced else self.replaced(name, apart_from)
+        if gone is None:
+            return df
+        same = [F.col(k).eqNullSafe(F.col(f"`gone {k}`")) for k in gone.columns if k != "batch_id"]
+        gone = gone.select(*[F.col(k).alias(f"gone {k}") for k in gone.columns])
+        return df.join(gone, [*same, F.col("batch_id") < F.col("`gone batch_id`")], "left_anti")
 
     def one_batch(self, name: str, batch_id: int, schema: T.StructType) -> DataFrame:
         """What one batch wrote of a target, committed or not."""

@@ -42,8 +42,15 @@ def _base_and_tail(spark: SparkSession, store: Store) -> tuple[DataFrame | None,
     if base is None:
         return None, log.drop("yyyymm")
     through = base.agg(F.max("through_batch")).first()[0]
-    tail = log.filter(F.col("batch_id") > F.lit(through)).drop("yyyymm")
-    return base, tail
+    new = F.col("batch_id") > F.lit(through)
+    tail = log.filter(new)
+    replaced = store.replaced("fact_orders")
+    if replaced is not None:
+        # The generation may hold a copy of a change that was replaced since: such orders start anew.
+        again = replaced.filter(new).select("order_id").distinct()
+        base = base.join(again, "order_id", "left_anti")
+        tail = tail.unionByName(log.filter(~new).join(again, "order_id", "left_semi"))
+    return base, tail.drop("yyyymm")
 
 
 def compact_orders(spark: SparkSession, store: Store) -> None:
@@ -93,18 +100,21 @@ class BurstAlertFollower:
             return
         orders_rows = orders_log.drop("batch_id", "yyyymm")
         payment_rows = payments_log.drop("batch_id", "yyyymm")
+        # What a batch replaced still tells whom it touches.
+        every_order = store.read("fact_orders", with_replaced=True)
+        every_payment = store.read("fact_payments", with_replaced=True)
         # A payment can move between orders: every order it ever named is touched.
         paid = payments_log.filter(F.col("batch_id") == batch_id).select("payment_id").distinct()
         touched_orders = (
             orders_log.filter(F.col("batch_id") == batch_id).select("order_id")
-            .unionByName(payment_rows.join(paid, "payment_id", "left_semi").select("order_id"))
+            .unionByName(every_payment.join(paid, "payment_id", "left_semi").select("order_id"))
             .distinct()
         )
         # Every step below is a semi-join against a set the size of the batch, not a full resolve.
         # Customers named by any version of a touched order are re-evaluated, so an order that
         # moved between customers updates both.
         # A delete that carries only the key names no customer.
-        named = orders_rows.filter("is_deleted = 0 or customer_id != 0")
+        named = every_order.filter("is_deleted = 0 or customer_id != 0")
         touched = named.join(touched_orders, "order_id", "left_semi").select("customer_id").distinct()
         their_orders = named.join(touched, "customer_id", "left_semi").select("order_id").distinct()
         their_payments = payment_rows.join(their_orders, "order_id", "left_semi").select("payment_id").distinct()
