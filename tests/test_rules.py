@@ -12,6 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark import jobs
 from tidemark.functions import pct, readable_size
 from tidemark.operators import catalog, decode, monitoring
 from tidemark.plans.shop import ShopLog
@@ -161,3 +162,23 @@ def test_ratio_rounds_half_even_and_guards_zero(spark):
     row = spark.range(1).select(pct(F.lit(1), F.lit(3)).alias("a"), pct(F.lit(1), F.lit(0)).alias("b"),
                                 pct(F.lit(1), F.lit(8)).alias("c")).first()
     assert (row.a, row.b, row.c) == (33.33, None, 12.5)
+
+
+def test_new_source_columns_keep_their_values(spark, tmp_path):
+    """Made-up order changes with fields that the table does not declare, one differing from a column only in case."""
+    when = datetime(2026, 11, 2, tzinfo=timezone.utc)
+    image = {"id": 1, "status": "paid", "created_at": "2026-11-01T00:00:00Z"}
+    texts = [
+        json.dumps({"payload": {"op": "c", "after": image | {"gift": True, "note": "a \"b\"", "Status": 1.50, "tags": None},
+                                "source": {"lsn": 5}}}),
+        json.dumps({"op": "d", "before": {"id": 1, "gift": {"x": [1]}}, "after": None, "source": {"lsn": 6}}),
+        json.dumps({"op": "c", "after": image | {"id": 2}, "source": {"lsn": 7}}),
+    ]
+    spark.createDataFrame(
+        [("shop.public.orders", 0, i, None, t, when) for i, t in enumerate([*texts, texts[0].replace("true", "false")])],
+        "topic string, partition int, offset bigint, msg_key string, message string, received_at timestamp",
+    ).write.parquet(str(tmp_path / "cdc_messages.parquet"))
+    got = jobs.load_new_columns(spark, str(tmp_path)).collect()
+    assert sorted((r.row_id, r._version, r.op, r.field, r.value) for r in got if r.field != "tags") == [
+        (1, 5, "c", "Status", "1.5"), (1, 5, "c", "gift", "true"), (1, 5, "c", "note", 'a "b"'), (1, 6, "d", "gift", '{"x":[1]}')]
+    assert [r.value for r in got if r.field == "tags"] == [None]

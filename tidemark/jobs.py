@@ -482,6 +482,35 @@ def unknown_field_report(spark, data_dir):
     return monitoring.unknown_field_report(decode.parsed_changes(env))
 
 
+def load_new_columns(spark, data_dir):
+    """Keep what newly added source columns hold, without a change to any declared table.
+
+    Writes every decoded table with a text column for each new field, null where a change lacks it.
+    Returns one row for each change and new field.
+    """
+    prepare(spark)
+    env = decode.envelope(decode.route(read_table(spark, data_dir, "cdc_messages")), keep_message=True)
+    changes = decode.distinct_changes(monitoring.with_new_fields(decode.parsed_changes(env)))
+    changes = ShopLog(spark, changes=changes).kept(run_dir(spark, "changes")).changes
+    values = changes.select("table_name", "row_id", "_version", "op", F.explode("new_fields").alias("field", "value"))
+    # One row for each new column of a table, however many changes there are.
+    added = values.select("table_name", "field").distinct().orderBy("table_name", "field").collect()
+    store = _store(spark, "with-new-columns")
+    for spec in SHOP_TABLES.values():
+        decoded = decode.decode_table if spec.versioned else lambda rows, _, *more: decode.inventory_ledger(rows, *more)
+        taken = {"", "batch_id", "yyyymm", *(c.lower() for c in decoded(changes, spec).columns)}
+        columns = []
+        for field in (r.field for r in added if r.table_name == spec.table):
+            name = field
+            while name.lower() in taken:  # column names are told apart without regard to case
+                name += "_"
+            taken.add(name.lower())
+            columns.append(F.col("new_fields")[field].alias(name))
+        store.write_batch(decoded(changes, spec, *columns), spec.target, 0, month_of=spec.partition_by, sort_by=[spec.key])
+    store.commit(0)
+    return values
+
+
 def most_changed_keys(spark, data_dir, n: int = 20):
     return monitoring.most_changed_keys(_log(spark, data_dir).parsed, n)
 

@@ -243,8 +243,8 @@ def data_columns(spec: TableSpec, image: Column | None = None, key: Column | Non
     return cols
 
 
-def decode_table(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Versioned table of one source table from the distinct changes."""
+def decode_table(changes: DataFrame, spec: TableSpec, *more: Column) -> DataFrame:
+    """Versioned table of one source table from the distinct changes, with any ``more`` columns of theirs."""
     rows = changes.filter(F.col("topic") == TOPIC_PREFIX + spec.table)
     if "revenue" in spec.data_columns:
         rows = rows.withColumn("quantity_", _typed(F.col("image"), "quantity", INT)).withColumn(
@@ -256,6 +256,7 @@ def decode_table(changes: DataFrame, spec: TableSpec) -> DataFrame:
         F.col("is_deleted"),
         F.col("event_time"),
         F.col("op"),
+        *more,
     )
 
 
@@ -270,9 +271,9 @@ def inserted_events(changes: DataFrame) -> DataFrame:
     )
 
 
-def inventory_ledger(changes: DataFrame) -> DataFrame:
+def inventory_ledger(changes: DataFrame, *more: Column) -> DataFrame:
     """Append-only stock ledger: inserted inventory events, each event id once (first received)."""
-    return inserted_events(changes).select(*data_columns(SHOP_TABLES["inventory_events"]))
+    return inserted_events(changes).select(*data_columns(SHOP_TABLES["inventory_events"]), *more)
 
 
 def order_history(fact_orders: DataFrame) -> DataFrame:

@@ -181,15 +181,32 @@ _IMAGE_MAPS = T.StructType([
 ])
 
 
+def _declared_fields() -> Column:
+    """Declared fields of the row's table."""
+    return F.create_map(*[
+        x for spec in SHOP_TABLES.values() for x in (F.lit(spec.table), F.array(*[F.lit(n) for n in spec.field_names]))
+    ])[F.col("table_name")]
+
+
+def with_new_fields(parsed: DataFrame) -> DataFrame:
+    """Add ``new_fields``: name and text of each field of the row image that its table does not declare.
+
+    A JSON string is given as its content, numbers and booleans as written, nested values as compact
+    JSON, JSON null as null. ``parsed`` has the records' messages.
+    """
+    image = lambda of: F.when(F.col("op") == "d", of["before"]).otherwise(of["after"])
+    rows = parsed.withColumn("_maps", F.from_json("message", _IMAGE_MAPS))
+    found = F.when(F.col("_maps.payload").isNotNull(), image(F.col("_maps.payload"))).otherwise(image(F.col("_maps")))
+    new = F.map_filter(found, lambda name, _: ~F.array_contains(_declared_fields(), name))
+    return rows.withColumn("new_fields", new).drop("_maps")
+
+
 def unknown_field_report(parsed: DataFrame) -> DataFrame:
     """Fields of row images that the table's declared schema does not know (schema drift).
 
     Copies of one record count once. They are told apart after the fields are found, so only records
     with an unknown field are shuffled, without their text.
     """
-    declared = F.create_map(*[
-        x for spec in SHOP_TABLES.values() for x in (F.lit(spec.table), F.array(*[F.lit(n) for n in spec.field_names]))
-    ])
     j = F.from_json("message", _IMAGE_MAPS)
     rows = parsed.select("table_name", *RAW_KEY, j.alias("j"))
     wrapped = F.col("j.payload").isNotNull()
@@ -197,7 +214,7 @@ def unknown_field_report(parsed: DataFrame) -> DataFrame:
     after = F.when(wrapped, F.col("j.payload.after")).otherwise(F.col("j.after"))
     keys = F.array_union(F.coalesce(F.map_keys(before), F.array().cast("array<string>")),
                          F.coalesce(F.map_keys(after), F.array().cast("array<string>")))
-    unknown = F.array_except(keys, F.element_at(declared, F.col("table_name")))
+    unknown = F.array_except(keys, _declared_fields())
     return (
         rows.select("table_name", *RAW_KEY, F.explode(unknown).alias("field")).distinct()
         .groupBy("table_name", "field")
