@@ -35,3 +35,21 @@ def test_long_threads(spark):
     rows = [(f"m{i:03}", i, f"answer {i}\n> answer {i - 1}") for i in range(40)]
     out = link_conversations(spark.createDataFrame(rows, "message_id string, sent int, text string")).collect()
     assert {r.message_id: (r.conversation_id, r.depth) for r in out} == {f"m{i:03}": ("m000", i) for i in range(40)}
+
+
+def test_lines_that_many_write(spark):
+    # Made up for the test: every message ends in one long footer, and one answer is the same everywhere.
+    footer = "This message is meant for its addressee alone; others delete it."
+    quote = lambda text, mark: "".join(f"\n{mark} {line}" for line in text.split("\n"))
+    rows, want = [], {}
+    for c in range(6):
+        turns = [f"{t}\n{footer}" for t in (f"ask {c}", "Yes.", f"so {c}", f"end {c}")]
+        for i, text in enumerate(turns):
+            quotes = "".join(quote(turns[i - k], "> " * k) for k in (1, 2) if i >= k)
+            rows.append((f"{c}-{i}", i, text + quotes))
+            want[f"{c}-{i}"] = f"{c}-{i - 1}" if i else None
+    # A part of a message is found by the line that is its own, also when someone writes that line later.
+    rows += [("part", 9, f"Why?\n> {footer}\n> so 3"), ("later", 10, "so 3"), ("footer", 11, f"> {footer}")]
+    want |= {"part": "3-2", "later": None, "footer": None}
+    out = link_conversations(spark.createDataFrame(rows, "message_id string, sent int, text string")).collect()
+    assert {r.message_id: r.reply_to for r in out} == want
