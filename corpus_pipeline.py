@@ -15,9 +15,10 @@ from tidemark.llm.queries import SHARDS, benchmark
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a known language; those without a letter go. A missing language is filled in."""
-    found = language_id.identify(docs, language_id.fit(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents with a letter. A missing language is filled in, unless no document tells what languages look like."""
+    known = F.col("lang_pred") != language_id.UNDETERMINED
+    found = language_id.identify(docs, language_id.fit(docs)).where(known | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

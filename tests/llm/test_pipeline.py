@@ -23,3 +23,9 @@ def test_no_documents(spark, data_root, tmp_path):
     for name in ("documents", "benchmark"):
         spark.read.parquet(str(data_root / "sf0.001" / f"{name}.parquet")).where("false").write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_documents_without_languages(spark):
+    rows = [(1, "Plain text.", None), (2, "été", None), (3, "12 + 3 = 15", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.with_language(spark, docs, "").collect())) == rows[:2]
