@@ -70,3 +70,24 @@ def test_scores(spark, tmp_path):
     assert all(r.score == r.base_score == 0 for r in untaught)
     # From any state the next words' probabilities add up to one, with one word standing for all unseen ones.
     assert sum((two["b", w] + weight * chance(w)) / (states["b"] + weight) for w in [*one, "unseen"]) == pytest.approx(1)
+
+
+def test_other_file_splits_between_reads(spark, tmp_path):
+    rows = [(i, f"{i % 7} " * 40 + f"text {i}") for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(6).write.parquet(str(tmp_path / "t"))
+    left = repeats.remove_repeats(spark.read.parquet(str(tmp_path / "t")))
+    scores = language_model.score_texts(spark.read.parquet(str(tmp_path / "t")).selectExpr("doc_id", "text", "true as train"))
+    want = {r.doc_id: r.score for r in scores.collect()}
+    # From here on Spark puts all files into one partition, as it may when executors have left.
+    changed = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k, None) for k in changed}
+    for k, v in changed.items():
+        spark.conf.set(k, v)
+    try:
+        got = left.collect()
+        again = {r.doc_id: r.score for r in scores.select("*").collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == brute_removal(rows, 50)
+    assert again == pytest.approx(want)

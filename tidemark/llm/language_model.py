@@ -51,7 +51,7 @@ def score_texts(df: DataFrame, order: int = 2, weight: float = 12.0) -> DataFram
     and one end. ``base_score`` is the log10 probability of single tokens with one added to
     each count, ``score`` that of the automaton over up to ``order`` tokens. A state seen n times gives its
     failure arc weight / (n + weight). Null and empty texts have the end alone. With nothing to learn
-    from, every token is unseen. ``df`` must be a stored table or a projection of one.
+    from, every token is unseen.
     """
 
     def ask(rows: pa.Table, bins: int) -> list[bytes | None]:

@@ -1,6 +1,6 @@
 """Lookups of what all documents hold, for texts that stay together in chunks.
 
-Documents are cut into chunks of a few megabytes. Every chunk sends what it asks, packed, to bins by
+Documents are cut into chunks of a few megabytes, which are stored. Every chunk sends what it asks, packed, to bins by
 key; a bin sees all chunks' questions about its keys and answers each of them; the chunk's documents
 meet the answers and are finished together. So the corpus is never held by one task, and nothing is
 broadcast: a bin gets a fixed share of the keys, and there are more bins when
@@ -41,6 +41,18 @@ def bins_of(keys: np.ndarray, bins: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
 
 
+def pack_rows(rows: pa.Table) -> bytes:
+    """Rows as one compressed value; their order and types are kept."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_rows(value: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(value.as_buffer()).read_all()
+
+
 def chunks_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.Table]]:
     """Number and rows of each chunk of a partition; a chunk is full at ``size`` bytes of ``text``."""
     number, held, filled = TaskContext.get().partitionId() << 33, [], 0
@@ -60,21 +72,26 @@ def look_up(df: DataFrame, ask: Callable, answer: Callable, finish: Callable, sc
             sums: int = 0, chunk_bytes: int = 8_000_000, bins_per_partition: int = 4) -> DataFrame:
     """Finish every row of ``df`` with what the bins answer.
 
-    ``df`` has a binary column ``text`` and must give the same rows in the same order when read again: a
-    stored table, with or without projections. For a chunk, ``ask(rows, bins)`` gives a packed value for
-    each bin, or None. For a bin, ``answer(values)`` gives as many packed values and ``sums`` numbers,
+    ``df`` has a binary column ``text``. It is read once: every chunk is stored as one row, so what is asked and
+    what is finished are the same rows in the same order, however Spark splits the files. For a chunk,
+    ``ask(rows, bins)`` gives a packed value for each bin, or None. For a bin, ``answer(values)`` gives as many packed values and ``sums`` numbers,
     which are summed over all bins. ``finish(rows, bins, answers, totals)`` turns the chunk's rows, a dict
     of its answers by bin and the summed numbers into a table of ``schema``.
     """
     spark = df.sparkSession
     bins = bins_per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in chunks_of(batches, chunk_bytes):
-            values = [(b, v) for b, v in enumerate(ask(rows, bins)) if v is not None]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([number] * len(values), pa.int64()), pa.array([b for b, _ in values], pa.int32()),
-                pa.array([v for _, v in values], pa.binary())], ["chunk", "bin", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([pack_rows(rows)], pa.binary())], ["chunk", "rows"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, rows in zip(batch["chunk"].to_pylist(), batch["rows"]):
+                values = [(b, v) for b, v in enumerate(ask(unpack_rows(rows), bins)) if v is not None]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([number] * len(values), pa.int64()), pa.array([b for b, _ in values], pa.int32()),
+                    pa.array([v for _, v in values], pa.binary())], ["chunk", "bin", "value"])
 
     def reply(asked: pa.Table) -> pa.Table:
         values, numbers = answer(asked["value"].to_pylist())
@@ -82,17 +99,13 @@ def look_up(df: DataFrame, ask: Callable, answer: Callable, finish: Callable, sc
         return pa.table({"chunk": asked["chunk"], "bin": asked["bin"], "value": pa.array(values, pa.binary())}
                         | {f"sum{i}": pa.array(np.where(once, n, 0), pa.int64()) for i, n in enumerate(numbers)})
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in chunks_of(batches, chunk_bytes):
-            yield from rows.append_column("chunk", pa.array([number] * len(rows), pa.int64())).to_batches()
-
+    chunks = stored(df.mapInArrow(cut, "chunk long, rows binary"), "chunks")
     answers = stored(
-        df.mapInArrow(send, "chunk long, bin int, value binary").groupBy("bin")
+        chunks.mapInArrow(send, "chunk long, bin int, value binary").groupBy("bin")
         .applyInArrow(reply, ", ".join(["chunk long", "bin int", "value binary", *(f"sum{i} long" for i in range(sums))])), "answers")
     totals = [n or 0 for n in answers.agg(*(F.sum(f"sum{i}") for i in range(sums))).first()] if sums else []
 
-    def complete(rows: pa.Table, answered: pa.Table) -> pa.Table:
-        return finish(rows, bins, dict(zip(answered["bin"].to_pylist(), answered["value"].to_pylist())), totals)
+    def complete(chunk: pa.Table, answered: pa.Table) -> pa.Table:
+        return finish(unpack_rows(chunk["rows"][0]), bins, dict(zip(answered["bin"].to_pylist(), answered["value"].to_pylist())), totals)
 
-    marked = df.mapInArrow(mark, df.withColumn("chunk", F.lit(0).cast("long")).schema)
-    return marked.groupBy("chunk").cogroup(answers.select("chunk", "bin", "value").groupBy("chunk")).applyInArrow(complete, schema)
+    return chunks.groupBy("chunk").cogroup(answers.select("chunk", "bin", "value").groupBy("chunk")).applyInArrow(complete, schema)

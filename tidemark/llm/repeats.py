@@ -77,8 +77,7 @@ class Snippets:
 def remove_repeats(df: DataFrame, length: int = 50) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in a document with a smaller id.
 
-    ``df`` has doc_id (a number) and text; it must be a stored table or a projection of one. Returns one row
-    for each of its rows: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept, the
+    ``df`` has doc_id (a number) and text. Returns one row for each of its rows: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept, the
     UTF-8 bytes that are left. Strings never cross documents and are judged on the input, not on what is left.
     Null texts are empty; rows without a doc_id count as later than all others; rows that share
     a doc_id do not remove each other's text.
