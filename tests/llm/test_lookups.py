@@ -6,6 +6,7 @@ import collections
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tidemark.llm import language_model, repeats
@@ -91,3 +92,11 @@ def test_other_file_splits_between_reads(spark, tmp_path):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == brute_removal(rows, 50)
     assert again == pytest.approx(want)
+
+
+def test_equal_snippets_of_a_chunk_are_sent_once():
+    texts = [b"The same words stand at the end of each of these letters, as always."] * 50
+    cut = repeats.Snippets(texts, np.arange(50, 0, -1), 50, 8)
+    once = repeats.Snippets(texts[:1], np.array([1]), 50, 8)
+    assert len(cut.starts) == 50 * len(once.starts)
+    assert sorted(cut.parts) == sorted(once.parts) and set(cut.least) == {1}

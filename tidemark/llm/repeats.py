@@ -44,10 +44,12 @@ def hashes(words: np.ndarray, length: int) -> np.ndarray:
 class Snippets:
     """Content-defined snippets of a chunk of texts, ordered by bin.
 
-    ``starts`` and ``passages``: where each begins and how many passages begin in it.
+    ``starts`` and ``passages``: where each begins and how many passages begin in it. ``owner``: id of its text.
+    Equal snippets are sent once: ``sent`` lists the first of each, ``same`` gives for every snippet its place in
+    that list, ``least`` the smallest id among the equal ones. ``edges`` are those of the bins in ``sent``.
     """
 
-    def __init__(self, texts: list[bytes], length: int, bins: int):
+    def __init__(self, texts: list[bytes], ids: np.ndarray, length: int, bins: int):
         self.data = b"".join(texts)
         self.sizes = np.array([len(t) for t in texts], np.int64)
         self.offsets = np.cumsum(self.sizes) - self.sizes
@@ -71,7 +73,15 @@ class Snippets:
         at = bins_of(mixed(low[starts], ODD[2]), bins)
         order = np.argsort(at, kind="stable")
         self.starts, self.passages = starts[order], (ends - starts)[order]
-        self.edges = np.searchsorted(at[order], np.arange(bins + 1))
+        self.owner = ids[np.searchsorted(self.offsets, self.starts, side="right") - 1] if len(ids) else ids
+        places: dict[bytes, int] = {}
+        ends = (self.starts + self.passages + length - 1).tolist()
+        self.same = np.fromiter((places.setdefault(self.data[a:b], len(places)) for a, b in zip(self.starts.tolist(), ends)), np.int64, len(ends))
+        self.parts = list(places)
+        self.sent = np.unique(self.same, return_index=True)[1]
+        self.least = np.full(len(self.sent), np.iinfo(np.int64).max)
+        np.minimum.at(self.least, self.same, self.owner)
+        self.edges = np.searchsorted(at[order][self.sent], np.arange(bins + 1))
 
 
 def remove_repeats(df: DataFrame, length: int = 50) -> DataFrame:
@@ -87,14 +97,14 @@ def remove_repeats(df: DataFrame, length: int = 50) -> DataFrame:
     def texts_of(rows: pa.Table) -> list[bytes]:
         return [t or b"" for t in rows["text"].to_pylist()]
 
+    def snippets_of(rows: pa.Table, bins: int) -> Snippets:
+        return Snippets(texts_of(rows), rows["doc_id"].fill_null(last).to_numpy(), length, bins)
+
     def ask(rows: pa.Table, bins: int) -> list[bytes | None]:
-        cut = Snippets(texts_of(rows), length, bins)
-        ids = rows["doc_id"].fill_null(last).to_numpy()
-        own = ids[np.searchsorted(cut.offsets, cut.starts, side="right") - 1] if len(rows) else ids
-        ends = (cut.starts + cut.passages + length - 1).tolist()
-        parts = [cut.data[a:b] for a, b in zip(cut.starts.tolist(), ends)]
+        cut = snippets_of(rows, bins)
+        passages = cut.passages[cut.sent].astype(np.int32)
         return [
-            pack(np.diff(own[a:b], prepend=0), cut.passages[a:b].astype(np.int32), b"".join(parts[a:b])) if b > a else None
+            pack(np.diff(cut.least[a:b], prepend=0), passages[a:b], b"".join(cut.parts[a:b])) if b > a else None
             for a, b in zip(cut.edges, cut.edges[1:])
         ]
 
@@ -125,15 +135,27 @@ def remove_repeats(df: DataFrame, length: int = 50) -> DataFrame:
         return [pack(np.packbits(part)) for part in np.split(repeated, np.cumsum([c.sum() for c in counts])[:-1])], []
 
     def finish(rows: pa.Table, bins: int, answers: dict[int, bytes], totals: list[int]) -> pa.Table:
-        cut = Snippets(texts_of(rows), length, bins)
+        cut = snippets_of(rows, bins)
         cover = np.zeros(len(cut.data) + 1, np.int32)
+        # An earlier text of the chunk has the whole snippet.
+        later = cut.owner > cut.least[cut.same]
+        np.add.at(cover, cut.starts[later], 1)
+        np.add.at(cover, (cut.starts + cut.passages + length - 1)[later], -1)
+        # For the others the bins tell which passages an earlier text has.
+        sent = cut.passages[cut.sent]
+        begin = np.cumsum(sent) - sent
+        marks = np.zeros(int(sent.sum()), bool)
         for b, value in answers.items():
             part = slice(cut.edges[b], cut.edges[b + 1])
-            n, starts = cut.passages[part], cut.starts[part]
-            marks = np.unpackbits(np.frombuffer(unpack(value)[0], np.uint8), count=int(n.sum())).astype(bool)
-            at = (np.repeat(starts - (np.cumsum(n) - n), n) + np.arange(n.sum()))[marks]
-            np.add.at(cover, at, 1)
-            np.add.at(cover, at + length, -1)
+            n = int(sent[part].sum())
+            marks[begin[part][0]:begin[part][0] + n] = np.unpackbits(np.frombuffer(unpack(value)[0], np.uint8), count=n)
+        marked = np.add.reduceat(marks, begin, dtype=np.int64) > 0 if len(sent) else marks
+        judged = np.flatnonzero(~later & marked[cut.same])
+        n = cut.passages[judged]
+        inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        at = (np.repeat(cut.starts[judged], n) + inside)[marks[np.repeat(begin[cut.same[judged]], n) + inside]]
+        np.add.at(cover, at, 1)
+        np.add.at(cover, at + length, -1)
         removed = np.cumsum(cover[:-1]) > 0
         data, out = np.frombuffer(cut.data, np.uint8), []
         for start, size in zip(cut.offsets, cut.sizes):
