@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, language_id, language_model, mixing, quality, repeats, secret_scan, sharding, simhash
+from tidemark.llm import decontamination, language_id, language_model, mixing, packing, quality, repeats, secret_scan, sharding, simhash, whitening
 from tidemark.llm.common import documents, word_count
 
 SHARDS = 24
@@ -91,3 +91,16 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document when 50-byte passages of documents with smaller ids are removed."""
     left = repeats.remove_repeats(documents(spark, data_dir).select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every embedding on the four leading components, one row for each of them."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet").select("vec_id", "embedding")
+    return whitening.whiten(vectors).select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "of")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in pieces of at most 4096 tokens, packed into sequences of that length."""
+    pieces = packing.tokenize(documents(spark, data_dir).select("doc_id", "text"), packing.default_tokenizer())
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
