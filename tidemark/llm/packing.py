@@ -10,8 +10,10 @@ block is done once its number of sequences is proven least, which best fit alone
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import reduce
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,13 @@ REMEMBERED = 1_000_000
 POPULATION = "block int, island int, items binary, sizes binary, bins binary, used int, least int"
 
 
+#: Byte -> the character that stands for it in vocabularies of bytes: itself if it prints, else one from 256 on.
+PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+STAND_INS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(PRINTED)))}
+#: Marks that may follow a word without belonging to it.
+MARKS = b".,;:!?%&$#*)"
+
+
 class WordIds(dict):
     """UTF-8 word -> its ids as 32-bit numbers, looked up in the tokenizer once.
 
@@ -35,18 +44,20 @@ class WordIds(dict):
     def __init__(self, vocabulary: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.model = self.tokenizer.model
+        self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
-        lower = word if b"<|" in word else word.lower()  # special tokens are written as they are
-        if lower != word:
-            ids = self[lower]
-        elif word.isalpha():
-            ids = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
-        elif word[-1:] in (b".", b",", b"!", b"?") and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self[word[-1:]]
+        core = word.rstrip(MARKS)
+        text = core.decode()
+        lower = text if text.islower() else "".join(map(str.lower, text))  # letter by letter, whatever stands beside it
+        if core != word and text[-1:].isalnum():
+            ids = self[core] + self[word[len(core):]]
+        elif core == word and lower.isalpha() and max(lower) < "\u0530" and is_normalized("NFC", lower):
+            # European letters alone need none of the tokenizer's steps before the merges.
+            ids = self[lower.encode()] if lower != text else array(
+                "I", [t.id for t in self.merge(word.decode("latin-1").translate(STAND_INS))]).tobytes()
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = ids
