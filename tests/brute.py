@@ -31,9 +31,9 @@ def read_rows(path: str) -> list[dict]:
 
 
 def parse_ts(text):
-    if text is None:
+    if not isinstance(text, str):
         return EPOCH
-    if not isinstance(text, str) or not ISO.match(text):
+    if not ISO.match(text):
         return None
     frac = re.search(r"\.(\d+)", text)
     if frac and len(frac.group(1)) > 6:
@@ -96,7 +96,7 @@ def classify(message):
         return "dead", "missing_key"
     for k in ("created_at", "updated_at"):
         v = img.get(k)
-        if v is not None and parse_ts(v) is None:
+        if isinstance(v, str) and parse_ts(v) is None:
             return "dead", "bad_timestamp"
     return "good", (env, img)
 

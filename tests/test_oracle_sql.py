@@ -19,6 +19,9 @@ time.tzset()
 TABLES = ("cdc_messages", "consumer_offsets", "dead_letters", "catalog_feed", "product_catalog", "customer_accounts")
 
 CASES = [
+    ("item_price_at_sale", sales.ITEM_PRICES_SQL),
+    ("densest_failure_windows", analytics.DENSEST_WINDOWS_SQL),
+    ("order_path_faults", quality.ORDER_PATH_FAULTS_SQL),
     ("customer_country_normalized", sales.CUSTOMER_COUNTRIES_SQL),
     ("order_payment_conflicts", sales.ORDER_PAYMENT_CONFLICTS_SQL),
     ("products_bought_together", sales.BOUGHT_TOGETHER_SQL),

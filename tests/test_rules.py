@@ -63,6 +63,12 @@ def test_dead_letter_reasons(spark):
         _env(after=_order(id="7")),
         _env(after=_order(), ts_ms=1792000000000000000),
         _env(after=_order(), txn={"id": 1}, ts_ms="soon"),
+        _env(after=_order()).replace('"', "'"),
+        _env(after=_order(total_amount=float("nan"))),
+        _env(after=_order(created_at=1792000000000)),
+        _env(after=_order(created_at=None), wrapped=False),
+        _env(op="d", before=_order(created_at=True, updated_at="soon")),
+        _env(op="d", before=_order(updated_at=12.5), wrapped=False),
     ]
     env = decode.envelope(_raw(spark, messages))
     got = {r.offset: (r.outcome, r.reason) for r in env.collect()}
@@ -73,6 +79,8 @@ def test_dead_letter_reasons(spark):
         9: ("dead", "bad_timestamp"), 10: ("dead", "bad_timestamp"), 11: ("good", None), 12: ("good", None),
         13: ("good", None), 14: ("dead", "corrupt_json"), 15: ("dead", "corrupt_json"), 16: ("dead", "corrupt_json"),
         17: ("dead", "missing_key"), 18: ("good", None), 19: ("good", None),
+        20: ("dead", "corrupt_json"), 21: ("dead", "corrupt_json"), 22: ("good", None), 23: ("good", None),
+        24: ("dead", "bad_timestamp"), 25: ("good", None),
     }
 
 
@@ -101,6 +109,12 @@ def test_versions_images_and_defaults(spark):
     assert (bad_money.total_amount, bad_money.customer_id) == (Decimal("0.00"), 0)
 
 
+def test_item_too_large_for_its_revenue(spark):
+    item = {"id": 7, "order_id": 1, "product_id": 2, "quantity": 2_000_000_000, "unit_price": "9999999999.99"}
+    log = ShopLog(spark, raw=_raw(spark, [_env(after=item), _env(after=item | {"id": 8, "quantity": 3})], "shop.public.order_items"))
+    assert {r.order_item_id: r.revenue for r in log.fact_order_items().collect()} == {7: Decimal("0.00"), 8: Decimal("29999999999.97")}
+
+
 def test_repeats_keep_first_received(spark):
     later = datetime(2026, 11, 2, tzinfo=timezone.utc)
     rows = [
@@ -175,10 +189,13 @@ def test_new_source_columns_keep_their_values(spark, tmp_path):
         json.dumps({"op": "c", "after": image | {"id": 2}, "source": {"lsn": 7}}),
     ]
     spark.createDataFrame(
-        [("shop.public.orders", 0, i, None, t, when) for i, t in enumerate([*texts, texts[0].replace("true", "false")])],
+        [("shop.public.orders", 0, i, None, t, when) for i, t in enumerate([*texts, texts[0].replace("true", "false"),
+          '{"op": "u", "before": {"id": 3, "rate": 9.90}, "after": {"id": 3, "rate": 1.50, "big": -1e3, "said": "1.50"}, "source": {"lsn": 8}}'])],
         "topic string, partition int, offset bigint, msg_key string, message string, received_at timestamp",
     ).write.parquet(str(tmp_path / "cdc_messages.parquet"))
     got = jobs.load_new_columns(spark, str(tmp_path)).collect()
+    assert sorted((r.field, r.value) for r in got if r.row_id == 3) == [("big", "-1e3"), ("rate", "1.50"), ("said", "1.50")]
+    got = [r for r in got if r.row_id != 3]
     assert sorted((r.row_id, r._version, r.op, r.field, r.value) for r in got if r.field != "tags") == [
         (1, 5, "c", "Status", "1.5"), (1, 5, "c", "gift", "true"), (1, 5, "c", "note", 'a "b"'), (1, 6, "d", "gift", '{"x":[1]}')]
     assert [r.value for r in got if r.field == "tags"] == [None]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import analytics, catalog, decode, inventory, monitoring, quality, rollups, sales, state
+from tidemark.operators import analytics, catalog, decode, inventory, monitoring, quality, rollups, sales, skew, state
 from tidemark.plans import dashboards
 from tidemark.plans.ingest import run_ingest
 from tidemark.plans.shop import ShopLog
@@ -291,6 +291,12 @@ def failed_payment_bursts(spark, data_dir, as_of=AS_OF, min_failures: int = 5, m
     return analytics.failed_payment_bursts(log.fact_payments(as_of), log.fact_orders(as_of), min_failures, max_minutes)
 
 
+def densest_failure_windows(spark, data_dir, as_of=AS_OF, min_failures: int = 5, max_minutes: int = 30):
+    """Customers with many failed payments within any half hour of their history."""
+    log = _log(spark, data_dir)
+    return analytics.densest_windows(analytics.failed_payments(log.fact_payments(as_of), log.fact_orders(as_of)), min_failures, max_minutes)
+
+
 def revenue_last_hour(spark, data_dir, as_of=AS_OF, span=timedelta(hours=1)):
     return analytics.revenue_last_hour(_log(spark, data_dir).revenue_per_minute(as_of), as_of, span)
 
@@ -356,9 +362,20 @@ def approx_unique_customers_daily(spark, data_dir):
     return analytics.approx_customers_daily(sketches, orders)
 
 
+def returning_and_lost_customers(spark, data_dir):
+    """Customers of any two days compared, from one stored sketch for each day."""
+    sets = _stored(spark, analytics.daily_customer_sets(_log(spark, data_dir).fact_orders()), "customer_sets_daily")
+    return analytics.returning_and_lost(sets)
+
+
 # ---- current rows and rules ----------------------------------------------------------------------
 
-def _current(log: ShopLog, as_of=None) -> quality.CurrentRows:
+def _heavy_references(log: ShopLog) -> dict[str, list]:
+    """Customers, products and orders that many changes refer to."""
+    return skew.heavy_keys(log.changes, {k: F.col(f"image.{k}").try_cast("bigint") for k in ("customer_id", "product_id", "order_id")})
+
+
+def _current(log: ShopLog, as_of=None, heavy: dict[str, list] | None = None) -> quality.CurrentRows:
     def keyed(df: DataFrame, key: str) -> DataFrame:
         return df.withColumnRenamed(key, "id")
 
@@ -369,6 +386,7 @@ def _current(log: ShopLog, as_of=None) -> quality.CurrentRows:
         order_items=keyed(log.current_items(as_of), "order_item_id"),
         payments=keyed(log.current_payments(as_of), "payment_id"),
         inventory_events=keyed(log.inventory(), "event_id"),
+        heavy=heavy or {},
     )
 
 
@@ -377,7 +395,8 @@ def constraint_violations(spark, data_dir):
 
 
 def orphan_rows(spark, data_dir):
-    return quality.orphan_rows(_current(_kept_log(spark, data_dir)))
+    log = _kept_log(spark, data_dir)
+    return quality.orphan_rows(_current(log, heavy=_heavy_references(log)))
 
 
 def purge_cancelled_orders(spark, data_dir, as_of=AS_OF, older_than_seconds: float = 10):
@@ -392,6 +411,11 @@ def status_transitions(spark, data_dir):
     return quality.status_transitions(_log(spark, data_dir).history())
 
 
+def order_path_faults(spark, data_dir):
+    """The first faulty step of every order that left the life cycle."""
+    return quality.order_path_faults(_log(spark, data_dir).history())
+
+
 def duplicate_customers(spark, data_dir):
     return quality.duplicate_customers(_log(spark, data_dir).current_customers())
 
@@ -405,7 +429,8 @@ def payment_amount_mismatch(spark, data_dir, as_of=AS_OF):
 
 
 def order_wide_snapshot(spark, data_dir, as_of=AS_OF):
-    snap = quality.order_wide_snapshot(_current(_log(spark, data_dir), as_of))
+    log = _kept_log(spark, data_dir, "customers", "products", "orders", "order_items", "payments")
+    snap = quality.order_wide_snapshot(_current(log, as_of, _heavy_references(log)))
     return _stored(spark, snap, "order_wide_snapshot", sort_by=("order_id",))
 
 
@@ -599,7 +624,14 @@ def products_bought_together(spark, data_dir, as_of=AS_OF):
 
 def sales_mart_daily(spark, data_dir, as_of=AS_OF):
     """Orders, units and revenue by day, country and category, written as a table."""
-    log = _log(spark, data_dir)
-    mart = sales.daily_mart(log.live_orders(as_of), log.current_items(as_of),
-                            log.current_customers(as_of, live_only=True), log.current_products(as_of, live_only=True))
+    log = _kept_log(spark, data_dir, "customers", "products", "orders", "order_items")
+    mart = sales.daily_mart(log.live_orders(as_of), log.current_items(as_of), log.current_customers(as_of, live_only=True),
+                            log.current_products(as_of, live_only=True), _heavy_references(log))
     return _stored(spark, mart, "sales_mart_daily", sort_by=("day",))
+
+
+def item_price_at_sale(spark, data_dir, as_of=AS_OF):
+    """Every sold item's price beside the product's list price when its order was created."""
+    log = _log(spark, data_dir)
+    prices = sales.list_prices(log.catalog, state.cut(log.dim_products(), as_of))
+    return sales.prices_at_sale(log.current_items(as_of), log.live_orders(as_of), prices)

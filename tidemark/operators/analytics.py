@@ -159,6 +159,41 @@ def cancel_rate_daily(order_log: DataFrame) -> DataFrame:
     )
 
 
+def failed_payments(payment_log: DataFrame, order_log: DataFrame) -> DataFrame:
+    """Customer and creation time of each payment that failed, deleted ones included."""
+    payments = state.resolve(payment_log, "payment_id", ("order_id", "status", "created_at"), include_deleted=True)
+    orders = state.resolve(order_log, "order_id", ("customer_id",), include_deleted=True)
+    failed = payments.filter(F.col("status") == "failed").select("order_id", "created_at")
+    return failed.join(orders.select("order_id", "customer_id"), "order_id").select("customer_id", "created_at")
+
+
+def densest_windows(failed: DataFrame, min_failures: int = 5, max_minutes: int = 30) -> DataFrame:
+    """For each customer the window of ``max_minutes`` with the most failed payments, if there are ``min_failures``.
+
+    ``failed`` has customer_id and created_at. A customer's history is cut into spans, and the payments that a window begun in a span may
+    still reach are copied into it from the next one. So no task orders the whole history of a shared account.
+    """
+    span = max(60, max_minutes + 1)
+    minute = F.floor(F.unix_seconds("created_at") / 60)
+    placed = failed.select("customer_id", "created_at", minute.alias("minute")).withColumn("own", F.floor(F.col("minute") / span))
+    reached = F.col("minute") - F.col("own") * span < max_minutes
+    placed = placed.withColumn("span", F.explode(F.when(reached, F.array("own", F.col("own") - 1)).otherwise(F.array("own"))))
+    ahead = Window.partitionBy("customer_id", "span").orderBy("minute").rangeBetween(0, max_minutes)
+    same_minute = Window.partitionBy("customer_id", "span", "minute").orderBy("created_at")
+    # A window begins at its payment, not at the start of that minute.
+    windows = placed.select(
+        "customer_id", "created_at", "own", "span",
+        (F.count("*").over(ahead) - F.rank().over(same_minute) + 1).alias("failures"), F.max("created_at").over(ahead).alias("until"))
+    best = F.max(F.struct("failures", (-F.unix_micros("created_at")).alias("earliest"), "created_at", "until"))
+    return (
+        windows.filter(F.col("span") == F.col("own")).groupBy("customer_id")
+        .agg(best.alias("best"), F.count("*").alias("failed_payments"))
+        .filter(F.col("best.failures") >= min_failures)
+        .select("customer_id", F.col("best.failures").alias("window_failures"), F.col("best.created_at").alias("window_start"),
+                F.col("best.until").alias("window_end"), "failed_payments")
+    )
+
+
 def failed_payment_bursts(payment_log: DataFrame, order_log: DataFrame, min_failures: int = 5,
                           max_minutes: int = 30) -> DataFrame:
     """Customers whose failed payments reach ``min_failures`` within ``max_minutes``.
@@ -167,11 +202,8 @@ def failed_payment_bursts(payment_log: DataFrame, order_log: DataFrame, min_fail
     already hash-partitioned on their keys; the per-customer aggregate combines map-side, which
     keeps a shared guest-checkout account from landing in one task.
     """
-    payments = state.resolve(payment_log, "payment_id", ("order_id", "status", "created_at"), include_deleted=True)
-    orders = state.resolve(order_log, "order_id", ("customer_id",), include_deleted=True)
-    failed = payments.filter(F.col("status") == "failed").select("order_id", "created_at")
     per_customer = (
-        failed.join(orders.select("order_id", "customer_id"), "order_id")
+        failed_payments(payment_log, order_log)
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("failed_payments"),
@@ -423,6 +455,28 @@ def _live_at_sql(as_of: str) -> str:
     return _latest_orders_sql(f"WHERE event_time <= TIMESTAMP '{as_of}'")
 
 
+def daily_customer_sets(order_log: DataFrame, log_entries: int = 13) -> DataFrame:
+    """One sketch for each day of the customers with order events, from which sets can be compared."""
+    return (
+        order_log.filter(F.col("is_deleted") == 0).groupBy(F.to_date("created_at").alias("day"))
+        .agg(F.theta_sketch_agg("customer_id", log_entries).alias("customers"))
+    )
+
+
+def returning_and_lost(sets: DataFrame) -> DataFrame:
+    """For every two days the estimated customers of both, of the first alone and of the second alone.
+
+    ``sets`` comes from :func:`daily_customer_sets` and is read several times, so store it first. Days are few, so one task lists them.
+    """
+    later = F.collect_list("day").over(Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1))
+    pairs = sets.select(F.col("day").alias("day_a"), later.alias("later")).select("day_a", F.explode("later").alias("day_b"))
+    side = lambda name: sets.select(F.col("day").alias(f"day_{name}"), F.col("customers").alias(name))
+    size = lambda sketch: F.theta_sketch_estimate(sketch)
+    return pairs.join(side("a"), "day_a").join(side("b"), "day_b").select(
+        "day_a", "day_b", size(F.theta_intersection("a", "b")).alias("returning"), size(F.theta_difference("a", "b")).alias("lost"),
+        size(F.theta_difference("b", "a")).alias("gained"))
+
+
 # DuckDB SQL for the order funnel and the active-order count at 2026-11-17 18:00 UTC.
 ORDER_FUNNEL_SQL = f"""
 WITH live AS ({_live_at_sql('2026-11-17 18:00:00')})
@@ -665,6 +719,20 @@ ORDER BY failed_payments DESC, customer_id
 
 
 FAILED_PAYMENT_BURSTS_SQL = _bursts_sql(_CUT_SQL)
+
+DENSEST_WINDOWS_SQL = f"""
+WITH p AS ({_payments_all_sql(_CUT_SQL)}), o AS ({_all_orders_full_sql(_CUT_SQL)}),
+f AS (SELECT o.customer_id, p.created_at, p.payment_id FROM p JOIN o USING (order_id) WHERE p.status = 'failed'),
+windows AS (
+    SELECT a.customer_id, a.payment_id, a.created_at, count(*) AS failures, max(b.created_at) AS until
+    FROM f a JOIN f b ON a.customer_id = b.customer_id AND b.created_at >= a.created_at
+     AND date_diff('minute', date_trunc('minute', a.created_at), date_trunc('minute', b.created_at)) <= 30
+    GROUP BY ALL
+)
+SELECT customer_id, failures AS window_failures, created_at AS window_start, until AS window_end,
+       count(*) OVER (PARTITION BY customer_id) AS failed_payments
+FROM windows QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY failures DESC, created_at) = 1 AND failures >= 5
+"""
 # The streaming alerts end with the bursts over the whole log (no cut).
 ALL_TIME_BURSTS_SQL = _bursts_sql("")
 

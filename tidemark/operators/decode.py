@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions import iso_timestamp_ok, money, parse_timestamp, to_int, to_long
+from tidemark.functions import iso_timestamp_ok, money, parse_timestamp, to_int, to_long, zero_money
 from tidemark.specs import (
     DEFAULT_INCLUDE,
     IMAGE_FIELDS,
@@ -54,6 +54,9 @@ ENVELOPE = T.StructType(_ENVELOPE_FIELDS)
 # The message may hold the envelope under 'payload' or at the top level; both are read in one pass.
 MESSAGE = T.StructType([T.StructField("payload", ENVELOPE)] + _ENVELOPE_FIELDS + [T.StructField("_end", T.LongType())])
 
+# Only what the JSON standard allows is JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 RAW_KEY = ("topic", "partition", "offset")
 FIRST_RECEIVED = ("received_at", "partition", "offset")
 
@@ -110,6 +113,18 @@ def _key_only(table: Column, image: Column) -> Column:
     return expr
 
 
+def _is_text(message: Column, wrapped: Column, op: Column, name: str) -> Column:
+    """Whether field ``name`` of the chosen row image is written as text, not as a number or another value.
+
+    The image's fields are all read as text. A variant keeps the types, at the price of a second
+    parse, so only records with a suspicious value are looked at.
+    """
+    whole = F.try_parse_json(message)
+    kind = lambda path: F.schema_of_variant(F.try_variant_get(whole, path, "variant"))
+    side = lambda top: F.when(op == "d", kind(f"$.{top}before.{name}")).otherwise(kind(f"$.{top}after.{name}"))
+    return F.coalesce(F.when(wrapped, side("payload.")).otherwise(side("")) == "STRING", F.lit(True))
+
+
 def envelope(records: DataFrame, keep_message: bool = False) -> DataFrame:
     """Parse every record once and classify it as 'good', 'dead' (with a reason) or 'skipped'.
 
@@ -120,7 +135,7 @@ def envelope(records: DataFrame, keep_message: bool = False) -> DataFrame:
     msg = F.col("message")
     # Read as the first of two array elements: a message that is not exactly one complete JSON
     # object (cut short, or with more text after it) gives no array, or one of another length.
-    j = F.from_json(F.concat(F.lit("["), msg, F.lit(',{"_end":1}]')), T.ArrayType(MESSAGE))
+    j = F.from_json(F.concat(F.lit("["), msg, F.lit(',{"_end":1}]')), T.ArrayType(MESSAGE), STRICT)
     # The parse is produced by a one-element generator: filters on its fields (such as keeping the
     # good records) stay above it instead of being pushed below with the parse inlined, so each
     # record is parsed exactly once.
@@ -140,9 +155,11 @@ def envelope(records: DataFrame, keep_message: bool = False) -> DataFrame:
     df = df.withColumn("op", op).withColumn("image", image)
     row_id = F.col("image.id").try_cast("bigint")
     missing_key = F.col("image").isNull() | row_id.isNull()
-    bad_ts = (F.col("image.created_at").isNotNull() & ~iso_timestamp_ok(F.col("image.created_at"))) | (
-        F.col("image.updated_at").isNotNull() & ~iso_timestamp_ok(F.col("image.updated_at"))
-    )
+    # Text that is no instant is an error; a number is no text, and counts as absent.
+    bad = lambda name: F.when(
+        F.col(f"image.{name}").isNotNull() & ~iso_timestamp_ok(F.col(f"image.{name}")),
+        _is_text(msg, F.col("_j.payload").isNotNull(), op, name)).otherwise(F.lit(False))
+    bad_ts = bad("created_at") | bad("updated_at")
     row_op = F.coalesce(op.isin(*ROW_OPS), F.lit(False))
 
     reason = (
@@ -236,8 +253,9 @@ def data_columns(spec: TableSpec, image: Column | None = None, key: Column | Non
     kinds = dict(spec.fields)
     for name in spec.data_columns[1:]:
         if name == "revenue":
-            rev = (F.col("quantity_") * F.col("unit_price_")).cast("decimal(18,2)")
-            cols.append(rev.alias("revenue"))
+            # Like other money, it is 0.00 where it does not fit.
+            revenue = F.try_multiply(F.col("quantity_"), F.col("unit_price_")).try_cast("decimal(18,2)")
+            cols.append(F.coalesce(revenue, zero_money(18)).alias("revenue"))
         else:
             cols.append(_typed(image, name, kinds[name]).alias(name))
     return cols
@@ -323,7 +341,7 @@ _SQL_ISO = r"'\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})
 
 def _sql_ts_ok(field: str) -> str:
     v = f"json_extract_string(im, '$.{field}')"
-    return f"({v} IS NULL OR (regexp_full_match({v}, {_SQL_ISO}) AND TRY_CAST({v} AS TIMESTAMPTZ) IS NOT NULL))"
+    return f"({v} IS NULL OR json_type(im, '$.{field}') <> 'VARCHAR' OR (regexp_full_match({v}, {_SQL_ISO}) AND TRY_CAST({v} AS TIMESTAMPTZ) IS NOT NULL))"
 
 
 def classified_sql(tables: Iterable[str] = DEFAULT_INCLUDE) -> str:

@@ -188,6 +188,17 @@ def _declared_fields() -> Column:
     ])[F.col("table_name")]
 
 
+def _as_written(name: Column, value: Column) -> Column:
+    """The number that the message has under ``name`` in the row image, where the parsed ``value`` is that number.
+
+    JSON parsers write numbers anew, 1.50 as 1.5; only the text has them as they were sent.
+    """
+    side = F.when(F.col("op") == "d", "before").otherwise("after")
+    pattern = F.concat(F.lit('(?s)"'), side, F.lit(r'"\s*:\s*\{.*?"\Q'), name, F.lit(r'\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    text = F.call_function("regexp_extract", F.col("message"), pattern, F.lit(1))
+    return F.when(text.try_cast("double") == value.try_cast("double"), text).otherwise(value)
+
+
 def with_new_fields(parsed: DataFrame) -> DataFrame:
     """Add ``new_fields``: name and text of each field of the row image that its table does not declare.
 
@@ -198,6 +209,7 @@ def with_new_fields(parsed: DataFrame) -> DataFrame:
     rows = parsed.withColumn("_maps", F.from_json("message", _IMAGE_MAPS))
     found = F.when(F.col("_maps.payload").isNotNull(), image(F.col("_maps.payload"))).otherwise(image(F.col("_maps")))
     new = F.map_filter(found, lambda name, _: ~F.array_contains(_declared_fields(), name))
+    new = F.transform_values(new, lambda name, value: F.when(value.rlike(r"^-?\d"), _as_written(name, value)).otherwise(value))
     return rows.withColumn("new_fields", new).drop("_maps")
 
 

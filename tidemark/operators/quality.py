@@ -8,12 +8,14 @@ jobs check the rules over the current rows in one pass each and list what breaks
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import ts_lit
+from tidemark.operators.decode import ORDER_CHANGES_SQL
+from tidemark.operators.skew import join_spread
 
 ORDER_STATUSES = ("pending", "paid", "shipped", "delivered", "cancelled")
 PAYMENT_METHODS = ("card", "bank_transfer", "ewallet")
@@ -32,7 +34,10 @@ ALLOWED_TRANSITIONS = (
 
 @dataclass(frozen=True)
 class CurrentRows:
-    """Current rows of the six source tables (keys named as in the source: 'id')."""
+    """Current rows of the six source tables (keys named as in the source: 'id').
+
+    ``heavy`` lists, for each foreign key, the values that many rows refer to.
+    """
 
     customers: DataFrame
     products: DataFrame
@@ -40,6 +45,7 @@ class CurrentRows:
     order_items: DataFrame
     payments: DataFrame
     inventory_events: DataFrame
+    heavy: dict[str, list] = field(default_factory=dict)
 
 
 def _bad_count(df: DataFrame, table: str, rules: Sequence[tuple[str, Column]]) -> DataFrame:
@@ -102,8 +108,7 @@ def orphan_rows(cur: CurrentRows) -> DataFrame:
     for child_table, child, fk, parent in links:
         parents = parent.select(F.col("id").alias(fk))
         parts.append(
-            child.select(F.col("id").alias("child_id"), F.col(fk))
-            .join(parents, fk, "left_anti")
+            join_spread(child.select(F.col("id").alias("child_id"), F.col(fk)), parents, fk, "left_anti", cur.heavy.get(fk, ()))
             .select(F.lit(child_table).alias("child_table"), "child_id", F.lit(fk).alias("fk"), F.col(fk).alias("parent_id"))
         )
     out = parts[0]
@@ -159,6 +164,32 @@ def status_transitions(history: DataFrame) -> DataFrame:
     )
 
 
+def order_path_faults(history: DataFrame) -> DataFrame:
+    """The first step of each order that is unknown, missing its start, repeated, skipped or reversed.
+
+    Steps are the order's non-delete rows by commit time. A snapshot row may start a path at any
+    status, since the steps before it were never captured.
+    """
+    in_order = Window.partitionBy("order_id").orderBy("event_time", "_version", "op")
+    before, now = F.col("from_status"), F.col("status")
+    allowed = F.concat_ws(">", before, now).isin([f"{a}>{b}" for a, b in ALLOWED_TRANSITIONS])
+    fault = (
+        F.when(~now.isin(*ORDER_STATUSES), "unknown")
+        .when((F.col("step") == 1) & (now != "pending") & (F.col("op") != "r"), "no_start")
+        .when(F.col("step") == 1, None)
+        .when(before == now, "repeat")
+        .when((before == "pending") & now.isin("shipped", "delivered"), "skip")
+        .when(~allowed, "reverse")
+    )
+    steps = history.filter(F.col("is_deleted") == 0).select(
+        "order_id", F.row_number().over(in_order).alias("step"), F.lag("status").over(in_order).alias("from_status"), "status", "event_time", "op")
+    return (
+        steps.withColumn("fault", fault).filter(F.col("fault").isNotNull())
+        .groupBy("order_id").agg(F.min(F.struct("step", "fault", "from_status", F.col("status").alias("to_status"), "event_time")).alias("first"))
+        .select("order_id", "first.*")
+    )
+
+
 def duplicate_customers(customers: DataFrame) -> DataFrame:
     """Current customers sharing an email once case and surrounding white space are ignored."""
     normalized = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
@@ -204,9 +235,9 @@ def order_wide_snapshot(cur: CurrentRows) -> DataFrame:
     items = cur.order_items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"), F.sum("quantity").cast("bigint").alias("units"))
     pay = cur.payments.groupBy("order_id").agg(F.max(F.struct("id", "status", "method")).alias("p"))
+    orders = cur.orders.select(F.col("id").alias("order_id"), "customer_id", "status", "total_amount", "created_at")
     return (
-        cur.orders.select(F.col("id").alias("order_id"), "customer_id", "status", "total_amount", "created_at")
-        .join(customers, "customer_id", "left")
+        join_spread(orders, customers, "customer_id", "left", cur.heavy.get("customer_id", ()))
         .join(items, "order_id", "left")
         .join(pay, "order_id", "left")
         .select(
@@ -250,6 +281,26 @@ UNION ALL
 (SELECT 'ship_order', order_id, updated_at FROM ({CURRENT_ORDERS_SQL}) WHERE status = 'paid' ORDER BY updated_at, order_id LIMIT 3)
 """
 
+ORDER_PATH_FAULTS_SQL = f"""
+WITH steps AS (
+    SELECT order_id, status, event_time, op, row_number() OVER w AS step, lag(status) OVER w AS from_status
+    FROM ({ORDER_CHANGES_SQL}) WHERE is_deleted = 0
+    WINDOW w AS (PARTITION BY order_id ORDER BY event_time, _version, op)
+), judged AS (
+    SELECT *, CASE
+        WHEN status NOT IN ('pending', 'paid', 'shipped', 'delivered', 'cancelled') THEN 'unknown'
+        WHEN step = 1 AND status <> 'pending' AND op <> 'r' THEN 'no_start'
+        WHEN step = 1 THEN NULL
+        WHEN from_status = status THEN 'repeat'
+        WHEN from_status = 'pending' AND status IN ('shipped', 'delivered') THEN 'skip'
+        WHEN (from_status, status) NOT IN (('pending', 'paid'), ('pending', 'cancelled'), ('paid', 'shipped'),
+                                           ('paid', 'delivered'), ('shipped', 'delivered')) THEN 'reverse' END AS fault
+    FROM steps
+)
+SELECT order_id, step, fault, from_status, status AS to_status, event_time FROM judged
+WHERE fault IS NOT NULL QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY step) = 1
+"""
+
 ORDER_TOTAL_MISMATCH_SQL = f"""
 WITH items AS (SELECT order_id, CAST(sum(revenue) AS DECIMAL(18, 2)) AS items_total, count(*) AS item_count
                FROM ({CURRENT_ITEMS_SQL}) GROUP BY order_id)
