@@ -18,8 +18,9 @@ MAIL = [
 
 
 def test_replies_and_order(spark):
-    df = spark.createDataFrame([(*m, "kept") for m in MAIL], "message_id string, sent int, text string, depth string")
+    df = spark.createDataFrame([(*m, "old", "kept") for m in MAIL], "message_id string, sent int, text string, Depth string, `a.b` string")
     out = link_conversations(df).collect()
+    assert {r["a.b"] for r in out} == {"kept"}
     assert len(out) == len(MAIL)
     got = {r.message_id: (r.reply_to, r.conversation_id, r.depth) for r in out}
     assert got == {

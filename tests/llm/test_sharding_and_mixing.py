@@ -36,6 +36,20 @@ def test_shards_are_exact_and_slots_gapless(spark, tmp_path, rows_per_cell):
     assert sorted(map(str, out)) == sorted(map(str, again))
 
 
+def test_shards_stay_when_files_are_split_anew(spark):
+    """As when executors are lost between counting the rows and dealing them."""
+    df = table(spark)
+    plain = sorted(map(str, sharding.shuffle_into_shards(df, 5).collect()))
+    out = sharding.shuffle_into_shards(df, 5)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        again = out.select("*")
+        assert again.rdd.getNumPartitions() > 0 and sorted(map(str, again.collect())) == plain
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+
+
 def test_few_and_no_rows(spark):
     df = table(spark, 3).limit(3).coalesce(1)
     assert sharding.shuffle_into_shards(df.where("false"), 4).collect() == []

@@ -62,20 +62,19 @@ class Scores(dict):
         return total
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", documents_per_language: int = 2_000,
-        words_per_language: int = 20_000, grams_per_language: int = 20_000) -> dict:
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", documents_per_language: int = 500) -> dict:
     """Word and n-gram log frequencies of each language, from a bounded sample of labelled texts.
 
-    About ``documents_per_language`` texts of each language are chosen by hash, and the most frequent
-    words and n-grams of each are kept, so the model's size does not depend on the data's. Rows
-    without text or language are ignored. Without any labelled text the model knows no language.
+    About ``documents_per_language`` texts of each language are chosen by hash, so the model's size does not depend
+    on the data's. Every word and n-gram of theirs is kept. Rows without text or language are ignored; repeated texts are chosen
+    or left out together. Without any labelled text the model knows no language.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return {"languages": [], "words": [], "grams": {}, "table": np.zeros((0, 0), np.float32)}
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, documents_per_language / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = labelled.where(F.abs(F.xxhash64("text") / F.lit(2.0**63)) <= share[F.col("lang")])
     words = (
         chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("gram")).where("gram != ''")
         .groupBy("lang", "gram").agg(F.count("*").alias("n")).withColumn("kind", F.lit(0))
@@ -91,10 +90,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", documents_p
     per_kind = Window.partitionBy("lang", "kind")
     kept = (
         words.select("lang", "gram", "kind", "n").unionByName(grams)
-        .select("*", F.sum("n").over(per_kind).alias("total"),
-                F.row_number().over(per_kind.orderBy(F.desc("n"), "gram")).alias("place"))
-        .where(F.col("place") <= F.when(F.col("kind") == 0, words_per_language).otherwise(grams_per_language))
-        .select("lang", "gram", "kind", "n", "total").toPandas()
+        .withColumn("total", F.sum("n").over(per_kind)).toPandas()
     )
     languages = sorted(sizes)
     kept["column"] = kept["lang"].map({k: i for i, k in enumerate(languages)})

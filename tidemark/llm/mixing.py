@@ -71,7 +71,7 @@ def copies_for_mix(df: DataFrame, size: Column, weigh=cyclic_weights, source: st
         "source", F.when(F.col("of") != "", F.expr("substring(of, 2)")))
     targets = source_targets(weigh(sizes), max_repeat).select(
         "of", F.col("size").alias("source_size"), "target",
-        F.coalesce(F.floor(F.col("target") / F.col("size") * STEPS), F.lit(0)).alias("rate"))
+        F.coalesce(F.floor(F.try_divide("target", "size") * STEPS), F.lit(0)).alias("rate"))
     along = Window.partitionBy("of").orderBy("class", "bucket").rowsBetween(Window.unboundedPreceding, -1)
     lined = cells.withColumn("start", F.coalesce(F.sum("n").over(along), F.lit(0))).drop("n", "words").join(targets, "of")
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored
+from tidemark.llm.common import names_besides, stored
 
 QUOTED = r"^[ \t]*>[> \t]*"
 #: The line that mail programs put above a quotation.
@@ -129,7 +129,7 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     replies = stored(replies, "answers")
     own = rf"""if(text rlike r'(?m){QUOTED}', trim(BOTH '\n' FROM array_join(
         filter(split(text, '\n'), line -> not line rlike r'{QUOTED}' and not line rlike r'{ATTRIBUTION}'), '\n')), text)"""
-    rest = [c for c in messages.columns if c not in ("reply_to", "conversation_id", "depth")]
+    rest = names_besides(messages, "reply_to", "conversation_id", "depth")
     return (
         messages.select(*rest).withColumn("text", F.expr(own))
         .join(replies.select("message_id", "reply_to"), "message_id", "left")

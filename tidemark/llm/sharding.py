@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import names_besides
+from tidemark.llm.common import names_besides, stored
 
 #: numpy draws exactly from populations below this size.
 NUMPY_POPULATION = 1_000_000_000
@@ -83,13 +83,14 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, rows_per_cell
     dealt like any other row; an empty table gives an empty result, and fewer rows than shards leave
     the last shards empty.
 
-    The rows are counted before they are dealt, so ``df`` must give each partition the same rows
-    when read again: a stored table, with or without filters and projections. If it does not, the job
-    fails with a message. A shard is cut into cells of about ``rows_per_cell`` rows, each permuted by
+    The rows are first written with the partition they came from and their place in it. They are counted and
+    dealt by these, so it does not matter how the written files are split between tasks when they are read
+    again. A shard is cut into cells of about ``rows_per_cell`` rows, each permuted by
     one task, so a large shard is the work of many tasks. The driver sees one count per partition.
     """
-    at = F.monotonically_increasing_id()  # partition in the upper bits, row within it in the lower 33
-    counted = df.select(F.shiftright(at, 33).alias("origin")).groupBy("origin").count().collect()
+    # The partition is in the upper bits, the place of the row within it in the lower 33.
+    held = stored(df.select(F.struct(*names_besides(df, "shard", "slot")).alias("row"), F.monotonically_increasing_id().alias("at")), "rows")
+    counted = held.select(F.shiftright("at", 33).alias("origin")).groupBy("origin").count().collect()
     rows = np.zeros(max((r.origin for r in counted), default=0) + 1, dtype=np.int64)
     for r in counted:
         rows[r.origin] = r["count"]
@@ -98,31 +99,27 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, rows_per_cell
     room = np.concatenate([equal_parts(int(n), per_shard) for n in sizes])
     starts = np.concatenate([np.cumsum(part) - part for part in room.reshape(shards, per_shard)])
 
+    def drawn(origin: int) -> tuple[np.ndarray, np.ndarray]:
+        """Cell and random place there of every row of a partition."""
+        rng = np.random.default_rng([seed, origin])
+        mine = matrix_row(origin, rows, room, seed)
+        return rng.permutation(np.repeat(np.arange(len(mine)), mine)), rng.integers(0, 2**63 - 1, mine.sum())
+
     @F.pandas_udf("shard int, start long, place long")
     def deal(ids: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cells, done = None, 0
+        now, last = None, -1
         for batch in ids:
-            if cells is None and len(batch):
-                origin = int(batch.iloc[0]) >> 33
-                rng = np.random.default_rng([seed, origin])
-                mine = matrix_row(origin, rows, room, seed) if origin < len(rows) else room[:0]
-                cells = np.repeat(np.arange(len(mine)), mine)
-                rng.shuffle(cells)
-            own = cells[done:done + len(batch)] if len(batch) else np.zeros(0, dtype=np.int64)
-            done += len(batch)
-            if len(own) < len(batch):
-                raise ValueError("a partition has more rows than were counted; store the table before sharding it")
-            yield pd.DataFrame({
-                "shard": (own // per_shard).astype("int32"),
-                "start": starts[own],
-                "place": rng.integers(0, 2**63 - 1, len(batch)) if len(batch) else own,
-            })
-        if cells is not None and done < len(cells):
-            raise ValueError("a partition has fewer rows than were counted; store the table before sharding it")
+            at = batch.to_numpy(np.int64)
+            cells, places = np.zeros((2, len(at)), np.int64)
+            for origin in np.unique(at >> 33).tolist():
+                if origin != last:
+                    now, last = drawn(origin), origin
+                own = at >> 33 == origin
+                cells[own], places[own] = (x[at[own] & (1 << 33) - 1] for x in now)
+            yield pd.DataFrame({"shard": (cells // per_shard).astype("int32"), "start": starts[cells], "place": places})
 
     cell = Window.partitionBy("to.shard", "to.start").orderBy("to.place")
     return (
-        df.select(F.struct(*names_besides(df, "shard", "slot")).alias("row"), at.alias("at"))
-        .select("row", deal("at").alias("to"))
+        held.select("row", deal("at").alias("to"))
         .select("row.*", F.col("to.shard").alias("shard"), (F.col("to.start") + F.row_number().over(cell) - 1).alias("slot"))
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import names_besides, stored
 from tidemark.llm.components import connected_components
+from tidemark.operators.skew import heavy_keys, join_spread
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SEED = 42
@@ -75,7 +76,7 @@ def near_duplicates(prints: DataFrame, radius: int = 3, crowded: int = 4_096) ->
 
     ``prints`` has columns doc_id (a number) and fingerprint, repeats allowed, and should be stored:
     it is read twice. Adds ``component_id``, the smallest doc_id reachable. Rows without a doc_id take
-    the component of their fingerprint, which is null if no row of the component has one.
+    the component of their fingerprint. It is null if no row with that very fingerprint has a doc_id, and links nothing then.
 
     Equal fingerprints are one node, so copies are never paired. A bucket of more than ``crowded``
     fingerprints is split by a second set of masks over the bits that the first left free; what is
@@ -108,7 +109,8 @@ def near_duplicates(prints: DataFrame, radius: int = 3, crowded: int = 4_096) ->
     links = buckets.select(F.explode(linked.asNondeterministic()("prints", "nodes")).alias("link")).select("link.*").distinct()
     roots = connected_components(links).withColumnRenamed("id", "node")
     labels = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(labels, "fingerprint")
+    heavy = heavy_keys(prints, {"fingerprint": F.col("fingerprint")})["fingerprint"]  # of texts with very many copies
+    return join_spread(prints, labels, "fingerprint", "inner", heavy)
 
 
 def document_components(df: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
