@@ -1,4 +1,4 @@
-"""Tables maintained after each committed ingest batch: current orders and burst alerts."""
+"""Tables maintained after each committed ingest batch: current orders, burst alerts and closed minutes."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import analytics, state
+from tidemark.operators import analytics, decode, state
 from tidemark.plans.store import Store
+from tidemark.specs import SHOP_TABLES
 
 ORDER_STATE = "orders_current"
 ALERTS = "burst_alerts"
+MINUTE_PARTS = "closing_minutes"
+FINAL_MINUTES = "final_minutes"
 
 
 @dataclass
@@ -135,3 +138,61 @@ def current_alerts(spark: SparkSession, store: Store) -> DataFrame:
         return spark.createDataFrame(
             [], "customer_id bigint, failed_payments bigint, first_failed timestamp, last_failed timestamp")
     return alerts.orderBy(F.desc("failed_payments"), "customer_id")
+
+
+@dataclass
+class ClosedMinutesFollower:
+    """Publish the revenue of each minute once, when it is closed; what comes later goes to corrections.
+
+    A minute closes ``delay_seconds`` after its end, by the clock of the records' receipt. Batches must follow that clock, as
+    files landed one after the other do. Whether a change is in time depends on its own receipt alone,
+    so the size of the batches does not matter.
+    """
+
+    delay_seconds: int = 3_600
+
+    def __call__(self, spark: SparkSession, store: Store, batch_id: int) -> None:
+        changes = store.read("changes")
+        if changes is None:
+            return
+        batch = changes.filter(F.col("batch_id") == batch_id)
+        orders = decode.decode_table(batch, SHOP_TABLES["orders"], F.col("received_at"))
+        minute = F.date_trunc("minute", "created_at")
+        closes = F.timestamp_seconds(F.unix_seconds(minute) + 60 + self.delay_seconds)
+        parts = orders.filter("status = 'paid' and is_deleted = 0").groupBy(
+            minute.alias("minute"), closes.alias("closes"), F.when(F.col("received_at") < closes, "final").otherwise("correction").alias("kind"),
+        ).agg(F.count("*").alias("order_count"), F.sum("total_amount").cast("decimal(18,2)").alias("revenue"))
+        store.write_batch(parts, MINUTE_PARTS, batch_id)
+        now = batch.agg(F.max("received_at")).first()[0]
+        if now is not None:
+            closed = _unpublished(store, batch_id)
+            if closed is not None:
+                store.write_batch(closed.filter(F.col("closes") <= F.lit(now)).drop("closes"), FINAL_MINUTES, batch_id, sort_by=["minute"])
+
+
+def _minute_sums(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy("minute", *keys).agg(F.sum("order_count").alias("order_count"), F.sum("revenue").cast("decimal(18,2)").alias("revenue"))
+
+
+def _unpublished(store: Store, apart_from: int | None = None) -> DataFrame | None:
+    """Final figures of the minutes that no batch but ``apart_from`` has published."""
+    parts = store.read(MINUTE_PARTS)
+    if parts is None:
+        return None
+    sums = _minute_sums(parts.filter("kind = 'final'"), "closes")
+    published = store.read(FINAL_MINUTES, apart_from)
+    return sums if published is None else sums.join(published.select("minute"), "minute", "left_anti")
+
+
+def closed_minutes(spark: SparkSession, store: Store) -> DataFrame:
+    """Final and correction figures of every minute, once the input has ended: minutes still open count as closed."""
+    parts = store.read(MINUTE_PARTS)
+    if parts is None:
+        return spark.createDataFrame([], "minute timestamp, kind string, order_count bigint, revenue decimal(18,2)")
+    final = _unpublished(store).drop("closes")
+    published = store.read_data(FINAL_MINUTES)
+    if published is not None:
+        final = final.unionByName(published)
+    corrections = _minute_sums(parts.filter("kind = 'correction'"))
+    kind = lambda df, name: df.select("minute", F.lit(name).alias("kind"), "order_count", "revenue")
+    return kind(final, "final").unionByName(kind(corrections, "correction"))

@@ -15,7 +15,7 @@ from tidemark.plans.ingest import ROLLUPS, target_counts
 from tidemark.plans.store import Store
 from tidemark.session import prepare, run_dir
 from tidemark.sources import table_path
-from tidemark.streaming import followers
+from tidemark.streaming import followers, order_state
 from tidemark.streaming.ingest import run_until_caught_up
 
 _ROLLUP_SCHEMAS = {
@@ -80,3 +80,17 @@ def stream_failed_payment_bursts(spark: SparkSession, data_dir: str, min_failure
     run_until_caught_up(spark, _source(data_dir), store, checkpoint,
                         followers=[followers.BurstAlertFollower(min_failures, max_minutes)])
     return followers.current_alerts(spark, store)
+
+
+def stream_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per minute of the orders that count now, corrected after every batch."""
+    store, checkpoint = _fresh(spark, "stream-net-revenue")
+    order_state.start_order_state(spark, _source(data_dir), store, checkpoint).awaitTermination()
+    return order_state.net_revenue(spark, store)
+
+
+def stream_revenue_closed_minutes(spark: SparkSession, data_dir: str, delay_seconds: int = 3_600) -> DataFrame:
+    """Revenue per minute, published once when the minute is closed, and later corrections beside it."""
+    store, checkpoint = _fresh(spark, "stream-closed-minutes")
+    run_until_caught_up(spark, _source(data_dir), store, checkpoint, followers=[followers.ClosedMinutesFollower(delay_seconds)])
+    return followers.closed_minutes(spark, store)
