@@ -99,4 +99,8 @@ def test_equal_snippets_of_a_chunk_are_sent_once():
     cut = repeats.Snippets(texts, np.arange(50, 0, -1), 50, 8)
     once = repeats.Snippets(texts[:1], np.array([1]), 50, 8)
     assert len(cut.starts) == 50 * len(once.starts)
+    # One text alone shares no anchor, so nothing of it would travel.
+    assert cut.common.all() and not once.common.any()
+    for each in (cut, once):
+        each.keep(np.ones(len(each.anchors), bool))
     assert sorted(cut.parts) == sorted(once.parts) and set(cut.least) == {1}

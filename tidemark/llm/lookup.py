@@ -68,30 +68,39 @@ def chunks_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[in
         yield number, pa.Table.from_batches(held)
 
 
-def look_up(df: DataFrame, ask: Callable, answer: Callable, finish: Callable, schema: str,
-            sums: int = 0, chunk_bytes: int = 8_000_000, bins_per_partition: int = 4) -> DataFrame:
-    """Finish every row of ``df`` with what the bins answer.
+ASKED = "chunk long, bin int, value binary"
 
-    ``df`` has a binary column ``text``. It is read once: every chunk is stored as one row, so what is asked and
-    what is finished are the same rows in the same order, however Spark splits the files. For a chunk,
-    ``ask(rows, bins)`` gives a packed value for each bin, or None. For a bin, ``answer(values)`` gives as many packed values and ``sums`` numbers,
-    which are summed over all bins. ``finish(rows, bins, answers, totals)`` turns the chunk's rows, a dict
-    of its answers by bin and the summed numbers into a table of ``schema``.
-    """
-    spark = df.sparkSession
-    bins = bins_per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+def stored_chunks(df: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Chunks of ``df`` as stored rows (chunk, rows); they stay the same however Spark splits files later."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in chunks_of(batches, chunk_bytes):
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([pack_rows(rows)], pa.binary())], ["chunk", "rows"])
 
+    return stored(df.mapInArrow(cut, "chunk long, rows binary"), "chunks")
+
+
+def questions(number: int, values: list[bytes | None]) -> pa.Table:
+    """One row for each bin that a chunk asks."""
+    found = [(b, v) for b, v in enumerate(values) if v is not None]
+    return pa.table({"chunk": pa.array([number] * len(found), pa.int64()), "bin": pa.array([b for b, _ in found], pa.int32()),
+                     "value": pa.array([v for _, v in found], pa.binary())})
+
+
+def ask_bins(chunks: DataFrame, ask: Callable, bins: int) -> DataFrame:
+    """What ``ask(rows, bins)`` wants to know for each chunk: chunk, bin and value."""
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, rows in zip(batch["chunk"].to_pylist(), batch["rows"]):
-                values = [(b, v) for b, v in enumerate(ask(unpack_rows(rows), bins)) if v is not None]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([number] * len(values), pa.int64()), pa.array([b for b, _ in values], pa.int32()),
-                    pa.array([v for _, v in values], pa.binary())], ["chunk", "bin", "value"])
+                yield from questions(number, ask(unpack_rows(rows), bins)).to_batches()
+
+    return chunks.mapInArrow(send, ASKED)
+
+
+def answered(asked: DataFrame, answer: Callable, sums: int = 0) -> DataFrame:
+    """A value for each question, worked out by ``answer`` for all questions of a bin together, and stored."""
 
     def reply(asked: pa.Table) -> pa.Table:
         values, numbers = answer(asked["value"].to_pylist())
@@ -99,13 +108,34 @@ def look_up(df: DataFrame, ask: Callable, answer: Callable, finish: Callable, sc
         return pa.table({"chunk": asked["chunk"], "bin": asked["bin"], "value": pa.array(values, pa.binary())}
                         | {f"sum{i}": pa.array(np.where(once, n, 0), pa.int64()) for i, n in enumerate(numbers)})
 
-    chunks = stored(df.mapInArrow(cut, "chunk long, rows binary"), "chunks")
-    answers = stored(
-        chunks.mapInArrow(send, "chunk long, bin int, value binary").groupBy("bin")
-        .applyInArrow(reply, ", ".join(["chunk long", "bin int", "value binary", *(f"sum{i} long" for i in range(sums))])), "answers")
-    totals = [n or 0 for n in answers.agg(*(F.sum(f"sum{i}") for i in range(sums))).first()] if sums else []
+    return stored(asked.groupBy("bin").applyInArrow(reply, ", ".join([ASKED, *(f"sum{i} long" for i in range(sums))])), "answers")
+
+
+def with_answers(chunks: DataFrame, answers: DataFrame, run: Callable, schema: str) -> DataFrame:
+    """``run(number, rows, answers by bin)`` gives a table of ``schema`` for each chunk."""
 
-    def complete(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-        return finish(unpack_rows(chunk["rows"][0]), bins, dict(zip(answered["bin"].to_pylist(), answered["value"].to_pylist())), totals)
+    def complete(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        return run(chunk["chunk"][0].as_py(), unpack_rows(chunk["rows"][0]), dict(zip(found["bin"].to_pylist(), found["value"].to_pylist())))
 
     return chunks.groupBy("chunk").cogroup(answers.select("chunk", "bin", "value").groupBy("chunk")).applyInArrow(complete, schema)
+
+
+def bins_for(df: DataFrame, bins_per_partition: int) -> int:
+    return bins_per_partition * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def look_up(df: DataFrame, ask: Callable, answer: Callable, finish: Callable, schema: str,
+            sums: int = 0, chunk_bytes: int = 8_000_000, bins_per_partition: int = 4) -> DataFrame:
+    """Finish every row of ``df`` with what the bins answer.
+
+    ``df`` has a binary column ``text``. It is read once: every chunk is stored as one row, so what is asked and
+    what is finished are the same rows in the same order. For a chunk,
+    ``ask(rows, bins)`` gives a packed value for each bin, or None. For a bin, ``answer(values)`` gives as many packed values and ``sums`` numbers,
+    which are summed over all bins. ``finish(rows, bins, answers, totals)`` turns the chunk's rows, a dict
+    of its answers by bin and the summed numbers into a table of ``schema``.
+    """
+    bins = bins_for(df, bins_per_partition)
+    chunks = stored_chunks(df, chunk_bytes)
+    answers = answered(ask_bins(chunks, ask, bins), answer, sums)
+    totals = [n or 0 for n in answers.agg(*(F.sum(f"sum{i}") for i in range(sums))).first()] if sums else []
+    return with_answers(chunks, answers, lambda _, rows, found: finish(rows, bins, found, totals), schema)
