@@ -63,7 +63,7 @@ def test_scores(spark, tmp_path):
         tokens = split(text)
         score = sum(math.log10((two[p, w] + weight * chance(w)) / (states[p] + weight)) for p, w in zip(["start", *tokens], tokens))
         want.append((str(i), len(tokens), sum(one[w] > 0 for w in tokens), total, sum(math.log10(chance(w)) for w in tokens), score))
-    got = sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in language_model.score_texts(df).collect())
+    got = sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in language_model.score_texts(df, order=2).collect())
     for a, b in zip(got, sorted(want), strict=True):
         assert a[:4] == b[:4] and a[4:] == pytest.approx(b[4:])
     assert language_model.score_texts(df.where("false")).collect() == []
@@ -94,6 +94,43 @@ def test_other_file_splits_between_reads(spark, tmp_path):
     assert again == pytest.approx(want)
 
 
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_scores_follow_the_automaton(spark, order):
+    """A plain traversal with dictionaries: longest known state first, at a price for each word given up."""
+    rng = random.Random(order)
+    rows = [(i, " ".join(rng.choices("a a a b b c d".split() + [f"x{i % 9}"], k=rng.randint(0, 12))), i % 4 > 0) for i in range(150)]
+    grams, weight = collections.Counter(), 12.0
+    tokens = lambda text: ["<", *text.split(), ">"]
+    for _, text, train in rows:
+        if train:
+            words = tokens(text)
+            grams.update(tuple(words[i:j]) for j in range(len(words) + 1) for i in range(max(0, j - order), j))
+    known = [g[0] for g in grams if len(g) == 1 and g != ("<",)]
+    total = sum(grams[w,] for w in known)
+
+    def chance(state, word):
+        """Probability of a word and the state after it."""
+        if not state:
+            return (grams[word,] + 1) / (total + len(known) + 1)
+        return (grams[*state, word] + weight * chance(state[1:], word)) / (grams[state] + weight)
+
+    def score(text):
+        state, log = ("<",) if order > 1 else (), 0.0
+        for word in tokens(text)[1:]:
+            while state and not grams[*state, word]:
+                log += math.log10(weight / (grams[state] + weight))
+                state = state[1:]
+            log += math.log10(chance(state, word))
+            state = (*state, word)[-(order - 1):] if order > 1 and grams[word,] else ()
+        return log
+
+    df = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    got = {r.doc_id: r.score for r in language_model.score_texts(df, order=order).collect()}
+    assert got == pytest.approx({i: score(text) for i, text, _ in rows})
+    for state in [(), *(g for g in grams if len(g) < order and g[-1] != ">")]:
+        assert sum(chance(state, word) for word in [*known, "never seen"]) == pytest.approx(1)
+
+
 def test_equal_snippets_of_a_chunk_are_sent_once():
     texts = [b"The same words stand at the end of each of these letters, as always."] * 50
     cut = repeats.Snippets(texts, np.arange(50, 0, -1), 50, 8)

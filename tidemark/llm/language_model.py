@@ -5,8 +5,8 @@ an arc; any other word takes the failure arc to the state of the shorter sequenc
 smoothed so that those of all next words add up to one. A text is read once from left to right, and the
 log-probabilities of its arcs add up.
 
-The automaton is never in one place: each chunk of texts gets the counts of the n-grams that it
-contains, which are all the arcs that its texts can take.
+The whole automaton is never in one place: each chunk of texts gets the counts of the n-grams that it
+contains. From these the states and arcs are built that its texts can come to.
 """
 
 from __future__ import annotations
@@ -44,14 +44,73 @@ def ngram_keys(rows: pa.Table, order: int) -> tuple[list[np.ndarray], np.ndarray
     return keys, lengths
 
 
-def score_texts(df: DataFrame, order: int = 2, weight: float = 12.0) -> DataFrame:
+class Automaton:
+    """States and arcs for the n-grams of a chunk, whose tokens are numbered through.
+
+    ``keys`` and ``lengths`` are those of :func:`ngram_keys`; ``counts`` has, for each length of n-gram, how often the distinct ones were
+    seen in training. State 0 knows nothing of what came before, state 1 is the start of a text.
+    """
+
+    def __init__(self, keys: list[np.ndarray], lengths: np.ndarray, counts: list[np.ndarray], texts: int, unseen: float, weight: float):
+        first = np.cumsum(lengths) - lengths
+        begins = np.zeros(len(keys[0]), bool)
+        begins[first] = True
+        self.bounds = [*first.tolist(), len(begins)]
+        place = np.arange(len(begins)) - np.repeat(first, lengths)
+        base, states, seen = 2, [], []
+        for n, (each, found) in enumerate(zip(keys, counts), 1):
+            _, at = np.unique(each, return_inverse=True)
+            seen.append(found[at])
+            # After each token the state of this length, if there is one. The start of the text counts as a token.
+            states.append(np.where((seen[-1] > 0) & (place + 2 >= n), at + base, 0))
+            base += len(found)
+        order = len(keys)
+        size = base - len(counts[-1]) if order > 1 else 2
+        times, self.shorter, self.length = np.zeros(size), np.zeros(size, np.int64), np.zeros(size, np.int64)
+        times[1], self.length[1] = texts, 1
+        for n, (after, count) in enumerate(zip(states[:-1], seen), 1):
+            times[after], self.length[after] = count, n
+            self.shorter[after] = states[n - 2] if n > 1 else 0
+        times[0] = self.length[0] = self.shorter[0] = 0
+        # What the failure arc of each state costs.
+        self.failure = np.log10(weight / (times + weight))
+        # For each length of state and each token: the weight of its arc and where it leads; no arc leads to -1.
+        chance = (seen[0] + 1) * unseen
+        self.weights, self.targets = [np.log10(chance)], [states[0] if order > 1 else np.zeros(len(begins), np.int64)]
+        for n in range(1, order):
+            before = np.roll(states[n - 1], 1)
+            before[begins] = 1 if n == 1 else 0
+            chance = np.where(before > 0, (seen[n] + weight * chance) / (times[before] + weight), chance)
+            self.weights.append(np.log10(chance))
+            self.targets.append(np.where((seen[n] > 0) & (before > 0), states[min(n, order - 2)], -1))
+
+    def read(self) -> list[float]:
+        """Log10 probability of each text."""
+        weights, targets = ([x.tolist() for x in each] for each in (self.weights, self.targets))
+        length, failure, shorter = self.length.tolist(), self.failure.tolist(), self.shorter.tolist()
+        scores, start = [], min(1, len(weights) - 1)
+        for begin, end in zip(self.bounds, self.bounds[1:]):
+            state, total = start, 0.0
+            for token in range(begin, end):
+                n = length[state]
+                while (target := targets[n][token]) < 0:
+                    total += failure[state]
+                    state = shorter[state]
+                    n = length[state]
+                total += weights[n][token]
+                state = target
+            scores.append(total)
+        return scores
+
+
+def score_texts(df: DataFrame, order: int = 3, weight: float = 12.0) -> DataFrame:
     """Score the texts of ``df``: doc_id, text and train (whether the model may learn from the row).
 
     Returns doc_id, train, n_tokens, n_known, train_tokens, base_score and score. Tokens are the lower-cased words
     and one end. ``base_score`` is the log10 probability of single tokens with one added to
     each count, ``score`` that of the automaton over up to ``order`` tokens. A state seen n times gives its
-    failure arc weight / (n + weight). Null and empty texts have the end alone. With nothing to learn
-    from, every token is unseen.
+    failure arc weight / (n + weight). Null and empty texts have the end alone; repeated rows are learned from and scored one by
+    one; a text is read by one task, however long it is. With nothing to learn from, every token is unseen.
     """
 
     def ask(rows: pa.Table, bins: int) -> list[bytes | None]:
@@ -83,23 +142,14 @@ def score_texts(df: DataFrame, order: int = 2, weight: float = 12.0) -> DataFram
         distinct, all_tokens, texts = totals
         keys, lengths = ngram_keys(rows, order)
         parts = [unpack(answers[b]) for b in sorted(answers)]
-        first = np.cumsum(lengths) - lengths
-        chance = before = known = None
-        for k, each in enumerate(keys):
-            counts = np.concatenate([np.frombuffer(p[k], np.int64) for p in parts])
-            seen = counts[np.unique(each, return_inverse=True)[1]]
-            if k == 0:
-                chance, known = (seen + 1) / (all_tokens + distinct + 1), seen > 0
-                base = np.log10(chance)
-            else:
-                state = np.roll(before, 1)
-                state[first] = texts
-                chance = (seen + weight * chance) / (state + weight)  # without an arc, the failure arc's share alone
-            before = seen
-        add = lambda x: np.add.reduceat(x, first)
+        counts = [np.concatenate([np.frombuffer(p[k], np.int64) for p in parts]) for k in range(order)]
+        seen = counts[0][np.unique(keys[0], return_inverse=True)[1]]
+        unseen = 1 / (all_tokens + distinct + 1)
+        add = lambda x: np.add.reduceat(x, np.cumsum(lengths) - lengths)
         return pa.table({
-            "doc_id": rows["doc_id"], "train": rows["train"], "n_tokens": lengths, "n_known": add(known.astype(np.int64)),
-            "train_tokens": np.full(len(rows), all_tokens, np.int64), "base_score": add(base), "score": add(np.log10(chance))})
+            "doc_id": rows["doc_id"], "train": rows["train"], "n_tokens": lengths, "n_known": add((seen > 0).astype(np.int64)),
+            "train_tokens": np.full(len(rows), all_tokens, np.int64), "base_score": add(np.log10((seen + 1) * unseen)),
+            "score": Automaton(keys, lengths, counts, texts, unseen, weight).read()})
 
     schema = f"doc_id {dict(df.dtypes)['doc_id']}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return look_up(df.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce("train", F.lit(False)).alias("train")),
