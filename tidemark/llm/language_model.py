@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.lookup import bins_of, look_up, pack, unpack
+from tidemark.llm.lookup import bins_of, look_up, pack, pack_keys, unpack, unpack_keys
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END, START = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
@@ -86,12 +86,12 @@ class Automaton:
 
     def read(self) -> list[float]:
         """Log10 probability of each text."""
-        weights, targets = ([x.tolist() for x in each] for each in (self.weights, self.targets))
         length, failure, shorter = self.length.tolist(), self.failure.tolist(), self.shorter.tolist()
-        scores, start = [], min(1, len(weights) - 1)
+        scores, start = [], min(1, len(self.weights) - 1)
         for begin, end in zip(self.bounds, self.bounds[1:]):
             state, total = start, 0.0
-            for token in range(begin, end):
+            weights, targets = ([x[begin:end].tolist() for x in each] for each in (self.weights, self.targets))
+            for token in range(end - begin):
                 n = length[state]
                 while (target := targets[n][token]) < 0:
                     total += failure[state]
@@ -123,13 +123,13 @@ def score_texts(df: DataFrame, order: int = 3, weight: float = 12.0) -> DataFram
             edges = np.searchsorted(bins_of(found, bins), np.arange(bins + 1))
             for b in range(bins):
                 part = slice(edges[b], edges[b + 1])
-                out[b] += [found[part], counts[part]]
+                out[b] += [pack_keys(found[part]), counts[part]]
         return [pack(*parts) if sum(map(len, parts)) else None for parts in out]
 
     def answer(values: list[bytes]) -> tuple[list[bytes], list[int]]:
         asked, numbers, replies = [unpack(v) for v in values], [], [[] for _ in values]
         for k in range(order):
-            keys = [np.frombuffer(a[2 * k], np.uint64) for a in asked]
+            keys = [unpack_keys(a[2 * k]) for a in asked]
             every, at = np.unique(np.concatenate(keys), return_inverse=True)
             counts = np.bincount(at, np.concatenate([np.frombuffer(a[2 * k + 1], np.int32) for a in asked]), len(every)).astype(np.int64)
             if k == 0:

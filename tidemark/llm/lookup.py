@@ -36,6 +36,15 @@ def unpack(value: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip([8 * (n + 1), *ends], ends)]
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ordered 64-bit keys as their differences, byte by byte: the upper bytes are mostly zero and compress away."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def bins_of(keys: np.ndarray, bins: int) -> np.ndarray:
     """Bin of each uniformly distributed 64-bit key, in the order of the keys."""
     return ((keys >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
