@@ -153,4 +153,4 @@ def score_texts(df: DataFrame, order: int = 3, weight: float = 12.0) -> DataFram
 
     schema = f"doc_id {dict(df.dtypes)['doc_id']}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return look_up(df.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce("train", F.lit(False)).alias("train")),
-                   ask, answer, finish, schema, sums=3)
+                   ask, answer, finish, schema, sums=3, chunk_bytes=10_000_000)

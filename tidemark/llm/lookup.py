@@ -53,7 +53,7 @@ def bins_of(keys: np.ndarray, bins: int) -> np.ndarray:
 def pack_rows(rows: pa.Table) -> bytes:
     """Rows as one compressed value; their order and types are kept."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=4))) as writer:
         writer.write_table(rows)
     return sink.getvalue().to_pybytes()
 
