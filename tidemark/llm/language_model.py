@@ -24,6 +24,8 @@ from tidemark.llm.lookup import bins_of, look_up, pack, pack_keys, unpack, unpac
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END, START = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
+#: Keys of several words keep 56 bits, which saves a sixth of what travels. Of a trillion n-grams one in 70,000 shares its key.
+LONGER = np.uint64(0xFFFFFFFFFFFFFF00)
 
 
 def ngram_keys(rows: pa.Table, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -40,7 +42,7 @@ def ngram_keys(rows: pa.Table, order: int) -> tuple[list[np.ndarray], np.ndarray
         before = np.roll(keys[-1], 1)
         before[first] = START
         mixed = (before ^ before >> np.uint64(29)) * MIX + tokens
-        keys.append((mixed ^ mixed >> np.uint64(32)) * MIX)
+        keys.append((mixed ^ mixed >> np.uint64(32)) * MIX & LONGER)
     return keys, lengths
 
 
@@ -153,4 +155,4 @@ def score_texts(df: DataFrame, order: int = 3, weight: float = 12.0) -> DataFram
 
     schema = f"doc_id {dict(df.dtypes)['doc_id']}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return look_up(df.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce("train", F.lit(False)).alias("train")),
-                   ask, answer, finish, schema, sums=3, chunk_bytes=10_000_000)
+                   ask, answer, finish, schema, sums=3)
