@@ -19,6 +19,8 @@ time.tzset()
 TABLES = ("cdc_messages", "consumer_offsets", "dead_letters", "catalog_feed", "product_catalog", "customer_accounts")
 
 CASES = [
+    ("stock_outages", inventory.STOCK_OUTAGES_SQL),
+    ("rows_to_refetch", monitoring.ROWS_TO_REFETCH_SQL),
     ("item_price_at_sale", sales.ITEM_PRICES_SQL),
     ("densest_failure_windows", analytics.DENSEST_WINDOWS_SQL),
     ("order_path_faults", quality.ORDER_PATH_FAULTS_SQL),

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import analytics, catalog, decode, inventory, monitoring, quality, rollups, sales, skew, state
-from tidemark.plans import dashboards
+from tidemark.plans import dashboards, reports
 from tidemark.plans.ingest import run_ingest
+from tidemark.plans.reports import current_rows
 from tidemark.plans.shop import ShopLog
 from tidemark.plans.store import Store, append_new, scan_months
 from tidemark.session import prepare, run_dir
@@ -131,6 +132,35 @@ def snapshot_backfill_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def export_net_changes(spark: SparkSession, data_dir: str, since=PAST, until=AS_OF) -> DataFrame:
+    """Write what changed in each shop table between two moments, to bring a downstream copy up to date.
+
+    Each table's changes are written in a folder for each kind: new and changed rows with all their columns,
+    deleted rows with their id. Returns one row for each changed row.
+    """
+    log = _kept_log(spark, data_dir)
+    store = _store(spark, "net-changes")
+    exports = {"customers": log.accounts, "products": log.catalog}
+    parts = []
+    for name, spec in SHOP_TABLES.items():
+        rank, always, columns = (*state.RANK, "op"), F.lit(False), spec.data_columns[1:]
+        if name in exports:
+            versions = state.with_export(exports[name], log.table(spec.target), spec.key, columns)
+            rank, always = (*state.RANK, "_src"), F.col("_src") == 0
+        elif spec.versioned:
+            versions = log.table(spec.target)
+        else:
+            versions = decode.event_inserts(log.changes).select(
+                *decode.data_columns(spec), F.col("is_deleted"), F.col("event_time"), *[F.col(c) for c in decode.FIRST_RECEIVED])
+            rank = decode.FIRST_RECEIVED
+        changed = state.net_changes(versions.withColumn("always", always), spec.key, columns, rank, since, until, first=not spec.versioned)
+        store.write_batch(changed, name, 0, sort_by=[spec.key], split_by=["change"])
+        parts.append(store.one_batch(name, 0, changed.schema).select(
+            F.lit(name).alias("table_name"), F.col(spec.key).alias("id"), "change", "changed_columns"))
+    store.commit(0)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite all stored customer versions without the personal data of deleted customers."""
     log = _log(spark, data_dir)
@@ -375,36 +405,21 @@ def _heavy_references(log: ShopLog) -> dict[str, list]:
     return skew.heavy_keys(log.changes, {k: F.col(f"image.{k}").try_cast("bigint") for k in ("customer_id", "product_id", "order_id")})
 
 
-def _current(log: ShopLog, as_of=None, heavy: dict[str, list] | None = None) -> quality.CurrentRows:
-    def keyed(df: DataFrame, key: str) -> DataFrame:
-        return df.withColumnRenamed(key, "id")
-
-    return quality.CurrentRows(
-        customers=log.current_customers(as_of),
-        products=log.current_products(as_of),
-        orders=keyed(log.live_orders(as_of), "order_id"),
-        order_items=keyed(log.current_items(as_of), "order_item_id"),
-        payments=keyed(log.current_payments(as_of), "payment_id"),
-        inventory_events=keyed(log.inventory(), "event_id"),
-        heavy=heavy or {},
-    )
-
-
 def constraint_violations(spark, data_dir):
-    return quality.constraint_violations(_current(_kept_log(spark, data_dir)))
+    return quality.constraint_violations(current_rows(_kept_log(spark, data_dir)))
 
 
 def orphan_rows(spark, data_dir):
     log = _kept_log(spark, data_dir)
-    return quality.orphan_rows(_current(log, heavy=_heavy_references(log)))
+    return quality.orphan_rows(current_rows(log, heavy=_heavy_references(log)))
 
 
 def purge_cancelled_orders(spark, data_dir, as_of=AS_OF, older_than_seconds: float = 10):
-    return quality.purge_cancelled_orders(_current(_log(spark, data_dir), as_of), as_of, older_than_seconds)
+    return quality.purge_cancelled_orders(current_rows(_log(spark, data_dir), as_of), as_of, older_than_seconds)
 
 
 def work_backlog(spark, data_dir, as_of=AS_OF, n: int = 5, m: int = 3):
-    return quality.work_backlog(_current(_log(spark, data_dir), as_of), n, m)
+    return quality.work_backlog(current_rows(_log(spark, data_dir), as_of), n, m)
 
 
 def status_transitions(spark, data_dir):
@@ -421,16 +436,16 @@ def duplicate_customers(spark, data_dir):
 
 
 def order_total_mismatch(spark, data_dir, as_of=AS_OF):
-    return quality.order_total_mismatch(_current(_log(spark, data_dir), as_of))
+    return quality.order_total_mismatch(current_rows(_log(spark, data_dir), as_of))
 
 
 def payment_amount_mismatch(spark, data_dir, as_of=AS_OF):
-    return quality.payment_amount_mismatch(_current(_log(spark, data_dir), as_of))
+    return quality.payment_amount_mismatch(current_rows(_log(spark, data_dir), as_of))
 
 
 def order_wide_snapshot(spark, data_dir, as_of=AS_OF):
     log = _kept_log(spark, data_dir, "customers", "products", "orders", "order_items", "payments")
-    snap = quality.order_wide_snapshot(_current(log, as_of, _heavy_references(log)))
+    snap = quality.order_wide_snapshot(current_rows(log, as_of, _heavy_references(log)))
     return _stored(spark, snap, "order_wide_snapshot", sort_by=("order_id",))
 
 
@@ -464,6 +479,12 @@ def stock_balance(spark, data_dir):
     return inventory.stock_balance(log.catalog, log.inventory())
 
 
+def stock_outages(spark, data_dir):
+    log = _log(spark, data_dir)
+    levels = inventory.stock_levels(log.catalog, log.inventory())
+    return inventory.stock_outages(log.catalog, _stored(spark, levels, "stock_levels"))
+
+
 def stock_drift(spark, data_dir):
     log = _log(spark, data_dir)
     return inventory.stock_drift(log.catalog, log.dim_products(), log.inventory())
@@ -573,6 +594,12 @@ def recent_errors(spark, data_dir, n: int = 20):
     return monitoring.recent_errors(log.dead_letter, read_table(spark, data_dir, "dead_letters"), n)
 
 
+def rows_to_refetch(spark, data_dir):
+    prepare(spark)
+    env = decode.envelope(decode.route(read_table(spark, data_dir, "cdc_messages")), keep_key=True)
+    return monitoring.rows_to_refetch(_stored(spark, monitoring.record_outcomes(env), "outcomes"))
+
+
 def ingest_change_topics(spark, data_dir):
     """Whole batch ingest into a fresh store; returns one row per written target."""
     prepare(spark)
@@ -625,9 +652,15 @@ def products_bought_together(spark, data_dir, as_of=AS_OF):
 def sales_mart_daily(spark, data_dir, as_of=AS_OF):
     """Orders, units and revenue by day, country and category, written as a table."""
     log = _kept_log(spark, data_dir, "customers", "products", "orders", "order_items")
-    mart = sales.daily_mart(log.live_orders(as_of), log.current_items(as_of), log.current_customers(as_of, live_only=True),
-                            log.current_products(as_of, live_only=True), _heavy_references(log))
-    return _stored(spark, mart, "sales_mart_daily", sort_by=("day",))
+    return _stored(spark, reports.sales_mart(log, as_of, _heavy_references(log)), "sales_mart_daily", sort_by=("day",))
+
+
+def refresh_report_tables(spark: SparkSession, data_dir: str, as_of=AS_OF, folder: str | None = None) -> DataFrame:
+    """Load what no earlier run has loaded into the stored tables in ``folder`` (new by default), then write the reports from them."""
+    prepare(spark)
+    records, accounts, catalog_rows = (read_table(spark, data_dir, name) for name in ("cdc_messages", "customer_accounts", "product_catalog"))
+    store = Store(spark, folder) if folder else _store(spark, "reports")
+    return reports.refresh(spark, store, records, accounts, catalog_rows, as_of)
 
 
 def item_price_at_sale(spark, data_dir, as_of=AS_OF):

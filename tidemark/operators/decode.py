@@ -125,12 +125,19 @@ def _is_text(message: Column, wrapped: Column, op: Column, name: str) -> Column:
     return F.coalesce(F.when(wrapped, side("payload.")).otherwise(side("")) == "STRING", F.lit(True))
 
 
-def envelope(records: DataFrame, keep_message: bool = False) -> DataFrame:
+def key_id(key: Column) -> Column:
+    """The number ``id`` of a record's key; null unless the key is one complete JSON object that has it."""
+    parts = F.from_json(F.concat(F.lit("["), key, F.lit(',{"_end":1}]')), "array<struct<id: long, _end: long>>", STRICT)
+    return F.when((F.size(parts) == 2) & (F.get(parts, F.lit(1))["_end"] == 1), F.get(parts, F.lit(0))["id"])
+
+
+def envelope(records: DataFrame, keep_message: bool = False, keep_key: bool = False) -> DataFrame:
     """Parse every record once and classify it as 'good', 'dead' (with a reason) or 'skipped'.
 
     Input columns: topic, partition, offset, received_at, message (msg_key optional). The raw
     message is kept only on records that are not decodable, which is all the dead-letter table
     needs; decoded records carry the parsed row image instead (``keep_message`` keeps it on all).
+    ``keep_key`` adds ``key_id``, the row id that the record's own key names.
     """
     msg = F.col("message")
     # Read as the first of two array elements: a message that is not exactly one complete JSON
@@ -192,6 +199,7 @@ def envelope(records: DataFrame, keep_message: bool = False) -> DataFrame:
         F.when(op == "d", 1).otherwise(0).alias("is_deleted"),
         _key_only(F.col("table_name"), F.col("image")).alias("key_only"),
         "image",
+        *([key_id(F.col("msg_key")).alias("key_id")] if keep_key else []),
     )
 
 
@@ -278,11 +286,16 @@ def decode_table(changes: DataFrame, spec: TableSpec, *more: Column) -> DataFram
     )
 
 
+def event_inserts(changes: DataFrame) -> DataFrame:
+    """Inserts of inventory events, which may be there more than once."""
+    return changes.filter((F.col("topic") == TOPIC_PREFIX + "inventory_events") & F.col("op").isin("c", "r"))
+
+
 def inserted_events(changes: DataFrame) -> DataFrame:
     """The first received insert of each inventory event."""
     w = Window.partitionBy("row_id").orderBy(*FIRST_RECEIVED)
     return (
-        changes.filter((F.col("topic") == TOPIC_PREFIX + "inventory_events") & F.col("op").isin("c", "r"))
+        event_inserts(changes)
         .withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
         .drop("_rn")

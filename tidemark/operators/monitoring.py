@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.decode import RAW_KEY, table_name
+from tidemark.operators.skew import heavy_keys, join_spread
+from tidemark.operators.state import RANK
 from tidemark.specs import SHOP_TABLES
 
 CONNECT_TOPIC = "__connect.errors.topic"
@@ -336,6 +338,40 @@ def recent_errors(dead: DataFrame, dead_letters: DataFrame, n: int = 20) -> Data
     )
 
 
+def record_outcomes(env: DataFrame) -> DataFrame:
+    """One narrow row for each record that is a row change or was quarantined, with the row it is about.
+
+    ``env`` has the row ids that the records' keys name. A quarantined record is known by that id alone.
+    """
+    lost = F.col("outcome") == "dead"
+    return env.filter("outcome != 'skipped'").select(
+        *RAW_KEY, "table_name", "received_at", lost.alias("lost"),
+        F.when(lost, F.col("key_id")).otherwise(F.col("row_id")).alias("row_id"), *RANK)
+
+
+def rows_to_refetch(outcomes: DataFrame) -> DataFrame:
+    """Rows that may be stale or missing because a change of theirs was quarantined.
+
+    ``outcomes`` comes from :func:`record_outcomes`. It is read more than once, so store it first. A quarantined
+    record does no harm any more once its row's current version was committed after the record arrived.
+    Records whose key names no row are counted together for each table.
+    """
+    row = F.concat_ws(" ", "table_name", "row_id")
+    # Records that name no row match nothing; a value of their own keeps them from meeting in one task.
+    lost = outcomes.filter("lost").dropDuplicates(list(RAW_KEY)).select(
+        F.when(F.col("row_id").isNull(), F.concat_ws(" ", "topic", "partition", "offset", F.lit("?"))).otherwise(row).alias("row"),
+        "table_name", "row_id", "received_at")
+    newest = outcomes.filter("not lost").groupBy(row.alias("row")).agg(F.max(F.struct(*RANK)).alias("w")).select(
+        "row", F.col("w.event_time").alias("newest"))
+    heavy = heavy_keys(lost, {"row": F.when(F.col("row_id").isNotNull(), F.col("row"))})["row"]
+    return (
+        join_spread(lost, newest, "row", "left", heavy)
+        .filter(~F.coalesce(F.col("newest") > F.col("received_at"), F.lit(False)))
+        .groupBy("table_name", "row_id")
+        .agg(F.count(F.lit(1)).alias("lost_records"), F.max("received_at").alias("last_lost"))
+    )
+
+
 def storage_stats(files: dict[str, DataFrame]) -> DataFrame:
     """Rows, data files and readable size per stored table, largest first.
 
@@ -515,3 +551,28 @@ FROM ch LEFT JOIN sfx USING (table_name, row_id, _version) GROUP BY 1 ORDER BY 1
 
 # DuckDB SQL for changes overtaken by newer versions and the worst delivery delay per table.
 LATE_ARRIVALS_SQL = _late_arrivals_sql()
+
+
+def _rows_to_refetch_sql() -> str:
+    from tidemark.operators.decode import PARSE_ENVELOPE_SQL, VERSION_SQL
+
+    return f"""
+WITH lost AS (
+    SELECT DISTINCT d.topic, d."partition", d."offset", d.received_at, split_part(d.topic, '.', -1) AS table_name,
+           CASE WHEN json_valid(m.msg_key) AND json_type(m.msg_key, '$.id') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(m.msg_key ->> '$.id' AS BIGINT) END AS row_id
+    FROM ({_dead_letter_sql()}) d JOIN cdc_messages m USING (topic, "partition", "offset")
+), winners AS (
+    SELECT table_name, row_id, arg_max_null(event_time, (
+        coalesce(_version, -9223372036854775808), CASE WHEN op = 'd' THEN 1 ELSE 0 END, coalesce(event_time, TIMESTAMP '0001-01-01'))) AS newest
+    FROM ({PARSE_ENVELOPE_SQL}) JOIN ({VERSION_SQL}) USING (topic, "partition", "offset") GROUP BY ALL
+)
+SELECT l.table_name, l.row_id, count(*) AS lost_records, max(l.received_at) AS last_lost
+FROM lost l LEFT JOIN winners w ON w.table_name = l.table_name AND w.row_id = l.row_id
+WHERE w.newest IS NULL OR w.newest <= l.received_at
+GROUP BY l.table_name, l.row_id
+"""
+
+
+# DuckDB SQL for rows whose newest version is not surely newer than a quarantined change of theirs.
+ROWS_TO_REFETCH_SQL = _rows_to_refetch_sql()

@@ -160,6 +160,34 @@ def current_products(catalog: DataFrame, dim_products: DataFrame, live_only: boo
     return current_with_export(catalog, dim_products, "id", PRODUCT_COLUMNS, live_only)
 
 
+def net_changes(versions: DataFrame, key: str, columns: Sequence[str], rank: Sequence[str], since, until,
+                first: bool = False) -> DataFrame:
+    """What became of each row between two moments: change, changed_columns and the later ``columns``.
+
+    At either moment a row is its greatest version by ``rank`` (the least with ``first``) among those committed by
+    then; versions with ``always`` count at every moment. Rows that are the same at both are left out, however often
+    they changed in between. One pass over the versions gives both moments.
+    """
+    version = F.struct(*rank, *[c for c in ("is_deleted", *columns) if c not in rank])
+    winner = F.min if first else F.max
+    at = lambda moment: winner(F.when(F.col("always") | (F.col("event_time") <= ts_lit(moment)), version))
+    both = versions.groupBy(key).agg(at(since).alias("earlier"), at(until).alias("later"))
+
+    def value(side: str, name: str) -> Column:
+        column = F.col(f"{side}.{name}")
+        return F.date_trunc("millisecond", column) if versions.schema[name].dataType.typeName() == "timestamp" else column
+
+    was, stays = (F.coalesce(F.col(f"{side}.is_deleted") == 0, F.lit(False)) for side in ("earlier", "later"))
+    differing = F.array_compact(F.array(*[
+        F.when(~value("earlier", c).eqNullSafe(value("later", c)), F.lit(c)) for c in sorted(columns)]))
+    change = F.when(stays & ~was, "insert").when(was & ~stays, "delete").when(was & stays & (F.size(differing) > 0), "update")
+    return (
+        both.withColumn("change", change).filter("change is not null")
+        .select(key, "change", F.when(F.col("change") == "update", differing).alias("changed_columns"),
+                *[F.when(stays, F.col(f"later.{c}")).alias(c) for c in columns])
+    )
+
+
 def without_erased(accounts: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """All versions of all customers, without email and name where the customer is deleted for good.
 

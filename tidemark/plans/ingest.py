@@ -138,8 +138,11 @@ def _write_ledger(store: Store, batch_id: int, changes: DataFrame, earlier: Data
 
 
 def stored_log(spark: SparkSession, store: Store, accounts: DataFrame | None = None,
-               catalog: DataFrame | None = None) -> ShopLog:
-    """A :class:`ShopLog` over the committed tables of a store (rollups as stored partials)."""
+               catalog: DataFrame | None = None, raw: DataFrame | None = None) -> ShopLog:
+    """A :class:`ShopLog` over the committed tables of a store (rollups as stored partials).
+
+    Tables that no batch has written yet are decoded from ``raw``, which may be empty.
+    """
     stored = {}
     for name in TARGETS:
         df = store.read(name)
@@ -147,7 +150,7 @@ def stored_log(spark: SparkSession, store: Store, accounts: DataFrame | None = N
             continue
         # The history keeps its month-of-commit partition column so time travel can prune by it.
         stored[name] = df.drop("batch_id") if name == "order_status_history" else df.drop("batch_id", "yyyymm")
-    return ShopLog(spark, accounts=accounts, catalog=catalog, stored=stored)
+    return ShopLog(spark, raw=raw, accounts=accounts, catalog=catalog, stored=stored)
 
 
 def target_counts(spark: SparkSession, store: Store) -> DataFrame:
