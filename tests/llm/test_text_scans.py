@@ -46,6 +46,19 @@ def test_learned_format_tells_credentials_from_other_tokens():
     assert good > 1 > max(map(automaton.score, ["pk-internationalisation1", "7f3kQz81LmNw02xYbV5t", "20 1 2 3 4 5 6"]))
 
 
+def test_bare_credentials_stand_out_from_ordinary_words(spark):
+    rng = random.Random(4)  # made-up credentials of 12 random characters, and made-up long words
+    letters = "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789"
+    credential = lambda: "".join(rng.choices(letters, k=12))
+    word = lambda: "".join(rng.choices(["ation", "inter", "ment", "con", "able", "under", "stand", "ing"], k=4))
+    texts = [f"password={credential()} for {word()} and {word()}." for _ in range(300)]
+    bare = [credential() for _ in range(40)]
+    texts += [f"{word()} {b}. {word()}" for b in bare]
+    out = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = [texts[r.doc_id][s.start:s.end] for r in out for s in r.secrets if s.kind == "format"]
+    assert len(set(found) & set(bare)) >= 36 and set(found) <= set(bare)
+
+
 def brute_contamination(text, items, window=13):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
     hit, found = set(), set()

@@ -2,14 +2,14 @@
 
 Credentials found by pattern are labelled examples. For each kind of them a prefix tree is built and
 its statistically compatible states are merged, which leaves a probabilistic automaton of the format.
-Every other long token is then scored by its likelihood under the automata, so that credentials
-without a telling keyword or prefix are found too.
+Every other long token is then scored by how much likelier it is under the automata than as an ordinary
+word, so that credentials without a telling keyword or prefix are found too.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from math import log, sqrt
 
 import pyarrow as pa
@@ -25,9 +25,10 @@ ASSIGN = re.compile(
 # A run that is long enough starts where the run of any length starts, so the length can be asked for here.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Equally likely symbols of a token without a format: 64 characters, padding, and its end.
-SYMBOLS = 66
+#: As long as an assigned credential, of the same characters; a full stop at the end belongs to the sentence.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{11,}[A-Za-z0-9+/_=-]")
+#: Equally likely symbols of a token without a format: 68 characters, and its end.
+SYMBOLS = 69
 END = ""
 
 
@@ -108,6 +109,25 @@ class Automaton:
         return total / (len(token) + 1)
 
 
+class Words:
+    """How often characters follow each other in ordinary long tokens. A line break stands for either end."""
+
+    def __init__(self, pairs: dict[str, int]):
+        self.pairs, self.total = pairs, sum(pairs.values())
+
+    def score(self, token: str, learned: bool = False) -> float:
+        """Log-likelihood of ``token`` for each character, above that of random characters.
+
+        If it is one of the tokens that were ``learned``, its own pairs are left out of the counts.
+        """
+        marked = f"\n{token}\n"
+        own = Counter(map("".join, zip(marked, marked[1:])))
+        n = len(token) + 1
+        rest = self.total - n * learned + SYMBOLS ** 2
+        # The likelihood of a pair covers two characters.
+        return sum(times * log((self.pairs.get(pair, 0) - times * learned + 1) / rest * SYMBOLS ** 2) for pair, times in own.items()) / (2 * n)
+
+
 def base_spans(text: str) -> list[tuple[str, int, int, str]]:
     """Kind, start, end and credential of every pattern match in ``text``."""
     found = [("assign", m.start(), m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
@@ -116,16 +136,20 @@ def base_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def candidates(text: str, known: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
-    """Long tokens with a digit and a letter that no known span touches."""
-    return [
-        ("format", m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)
-        if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-        and all(m.end() <= start or end <= m.start() for _, start, end, _ in known)
-    ]
+    """Long tokens that no known span touches."""
+    return [("format", m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)
+            if all(m.end() <= start or end <= m.start() for _, start, end, _ in known)]
+
 
+def learn_words(tokens: DataFrame) -> Words:
+    """Pairs of neighbouring characters in all distinct ``tokens`` (column value); there are few different pairs."""
+    pairs = tokens.distinct().select(F.explode(F.expr(
+        r"transform(sequence(1, length(value) + 1), i -> substring(concat('\n', value, '\n'), i, 2))")).alias("pair"))
+    return Words({r["pair"]: r["count"] for r in pairs.groupBy("pair").count().collect()})
 
-def learn_formats(found: DataFrame, examples: int = 1_000, longest: int = 200, least: int = 20) -> dict[str, tuple[Automaton, float]]:
-    """An automaton for each kind with ``least`` distinct credentials, and the score that 95% of them reach.
+
+def learn_formats(found: DataFrame, words: Words, examples: int = 1_000, longest: int = 200, least: int = 20) -> dict[str, tuple[Automaton, float]]:
+    """An automaton for each kind with ``least`` distinct credentials, and the score above ``words`` that 95% of them reach.
 
     ``found`` has columns kind and value. At most ``examples`` distinct credentials of a kind, none
     over ``longest`` characters, are chosen by hash.
@@ -141,7 +165,8 @@ def learn_formats(found: DataFrame, examples: int = 1_000, longest: int = 200, l
         values = [r["value"] for r in rows if r["kind"] == kind]
         if len(values) >= least:
             automaton = Automaton(values)
-            formats[kind] = automaton, max(0.0, sorted(map(automaton.score, values))[len(values) // 20])
+            above = sorted(automaton.score(v) - words.score(v) for v in values)
+            formats[kind] = automaton, max(0.0, above[len(values) // 20])
     return formats
 
 
@@ -149,8 +174,9 @@ def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     """Replace the text of every row by ``secrets``: kind, start and end of each span, in order.
 
     Offsets count code points; the end is exclusive. Pattern matches of the kinds assign, access and
-    hex are always there; "format" spans are tokens that score as high as labelled credentials do.
-    Null and empty texts have no spans. A column of ``df`` named secrets is replaced.
+    hex are always there; "format" spans are tokens that stand out from ordinary words as much as labelled
+    credentials do. Null and empty texts have no spans; a text of any length is searched whole by one task; a row that
+    is there twice is returned twice. A column of ``df`` named secrets is replaced.
 
     The texts are read once. What the patterns and the candidate rule find is written, without the
     texts, and the formats are learned from that.
@@ -168,11 +194,17 @@ def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
 
     rest = names_besides(df, "secrets", text.lower())
     found = stored(df.select(*rest, scan.asNondeterministic()(F.col(text)).alias("secrets")), "secrets")
-    formats = learn_formats(found.select(F.explode("secrets").alias("s")).where("s.kind != 'format'").select("s.kind", "s.value"))
+    spans = found.select(F.explode("secrets").alias("s")).select("s.kind", "s.value")
+    words = learn_words(spans.where("kind = 'format'").select("value"))
+    formats = learn_formats(spans.where("kind != 'format'"), words)
+
+    def stands_out(token: str) -> bool:
+        ordinary = words.score(token, learned=True)
+        return any(a.score(token) - ordinary >= least for a, least in formats.values())
 
     @F.arrow_udf("array<boolean>")
     def fits(tokens: pa.Array) -> pa.Array:
-        return pa.array([[any(a.score(v) >= least for a, least in formats.values()) for v in t.as_py()] for t in tokens], pa.list_(pa.bool_()))
+        return pa.array([[stands_out(v) for v in t.as_py()] for t in tokens], pa.list_(pa.bool_()))
 
     tokens = F.expr("transform(filter(secrets, s -> s.kind = 'format'), s -> s.value)")
     rank = "array_position(array('assign', 'access', 'hex', 'format'), s.kind)"
